@@ -16,8 +16,10 @@ BK = ["backup_id", "topic", "partition"]
 
 
 def manifest_rows(segments: DataFrame) -> DataFrame:
-    """Archive segment rows, one per object key."""
-    return segments.dropDuplicates(["object_key"])
+    """Archive segment rows, one per object key (exact copies once when keys are not carried)."""
+    if "object_key" in segments.columns:
+        return segments.dropDuplicates(["object_key"])
+    return segments.dropDuplicates()
 
 
 def segment_records(log: DataFrame, segments: DataFrame, columns: list[str], width: int | None = None) -> DataFrame:
@@ -247,13 +249,17 @@ TIER_PRICES = [
 ]
 
 
-def archive_cost(segments: DataFrame, prices: DataFrame) -> DataFrame:
+def archive_cost(segments: DataFrame, tiers: list[tuple] = TIER_PRICES) -> DataFrame:
     """Per backup and tier: tiering, monthly, minimum-duration and read-back cost of its segments."""
     seg = manifest_rows(segments)
     size = seg.groupBy("backup_id").agg(
         F.count("*").alias("objects"),
         (F.coalesce(F.sum("compressed_size"), F.lit(0)) / F.lit(1024 ** 3)).alias("stored_gib"))
-    j = size.crossJoin(F.broadcast(prices))
+    price = F.array(*[F.struct(F.lit(n).alias("tier"), F.lit(float(st)).alias("store"), F.lit(float(w)).alias("write"),
+                               F.lit(float(r)).alias("read"), F.lit(float(rt)).alias("retrieval"),
+                               F.lit(d).alias("min_days"))
+                      for n, st, w, r, rt, d in tiers])
+    j = size.withColumn("p", F.explode(price)).select("backup_id", "objects", "stored_gib", "p.*")
     monthly = F.col("stored_gib") * F.col("store")
     return j.select(
         "backup_id", "tier", F.col("objects").cast("long"), F.col("stored_gib").cast("double"),

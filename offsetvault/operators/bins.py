@@ -72,43 +72,86 @@ def members(records: DataFrame, segments: DataFrame, start: str, end: str, width
     return joined.select(*[F.col(f"r.{c}") for c in rec_cols], *[F.col(f"s.{c}") for c in seg_cols])
 
 
-def _summary(df: DataFrame, aggs: list[Column]) -> DataFrame:
-    return df.groupBy(*TPB).agg(*aggs)
+def _summary(df: DataFrame, aggs: list[Column], keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys, "_bin").agg(*aggs)
 
 
 def with_previous_offset(df: DataFrame, order: str = "offset", value: str = "offset",
-                         out: str = "prev") -> DataFrame:
+                         out: str = "prev", keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
     """``out`` = ``value`` of the previous row of the partition in ``order`` order, null for the
     first. Rows carry ``_bin`` by ``order``."""
-    w = Window.partitionBy(*TPB).orderBy(order)
+    kb = [*keys, "_bin"]
+    w = Window.partitionBy(*kb).orderBy(order)
     inner = df.withColumn("_lag", F.lag(value).over(w))
-    summ = _summary(df, [F.max_by(value, order).alias("_last")])
-    ws = Window.partitionBy("topic", "partition").orderBy("_bin")
-    carry = summ.withColumn("_carry", F.lag("_last").over(ws)).select(*TPB, "_carry")
-    return (inner.join(carry, TPB, "left")
+    summ = _summary(df, [F.max_by(value, order).alias("_last")], list(keys))
+    ws = Window.partitionBy(*keys).orderBy("_bin")
+    carry = summ.withColumn("_carry", F.lag("_last").over(ws)).select(*kb, "_carry")
+    return (inner.join(carry, kb, "left")
             .withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry")))
             .drop("_lag", "_carry"))
 
 
-def with_running_max_before(df: DataFrame, value: str, out: str, order: str = "offset") -> DataFrame:
+def with_running_max_before(df: DataFrame, value: str, out: str, order: str = "offset",
+                            keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
     """``out`` = max of ``value`` over all earlier rows of the partition, null for the first."""
-    w = Window.partitionBy(*TPB).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    kb = [*keys, "_bin"]
+    w = Window.partitionBy(*kb).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = df.withColumn("_rm", F.max(value).over(w))
-    summ = _summary(df, [F.max(value).alias("_bmax")])
-    ws = Window.partitionBy("topic", "partition").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summ.withColumn("_carry", F.max("_bmax").over(ws)).select(*TPB, "_carry")
-    return (inner.join(carry, TPB, "left")
+    summ = _summary(df, [F.max(value).alias("_bmax")], list(keys))
+    ws = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summ.withColumn("_carry", F.max("_bmax").over(ws)).select(*kb, "_carry")
+    return (inner.join(carry, kb, "left")
             .withColumn(out, F.greatest(F.col("_rm"), F.col("_carry")))
             .drop("_rm", "_carry"))
 
 
-def with_running_sum_before(df: DataFrame, value: str, out: str, order: str = "offset") -> DataFrame:
+def with_running_sum_before(df: DataFrame, value: str, out: str, order: str = "offset",
+                            keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
     """``out`` = sum of ``value`` over all earlier rows of the partition (0 for the first)."""
-    w = Window.partitionBy(*TPB).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    kb = [*keys, "_bin"]
+    w = Window.partitionBy(*kb).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = df.withColumn("_rs", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    summ = _summary(df, [F.sum(value).alias("_bsum")])
-    ws = Window.partitionBy("topic", "partition").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summ.withColumn("_carry", F.coalesce(F.sum("_bsum").over(ws), F.lit(0))).select(*TPB, "_carry")
-    return (inner.join(carry, TPB, "left")
+    summ = _summary(df, [F.sum(value).alias("_bsum")], list(keys))
+    ws = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summ.withColumn("_carry", F.coalesce(F.sum("_bsum").over(ws), F.lit(0))).select(*kb, "_carry")
+    return (inner.join(carry, kb, "left")
             .withColumn(out, (F.col("_rs") + F.coalesce(F.col("_carry"), F.lit(0))).cast("long"))
             .drop("_rs", "_carry"))
+
+
+def dense_numbering(df: DataFrame, order: str, out: str, keys: tuple[str, ...]) -> DataFrame:
+    """``out`` = 0-based position of each row within ``keys`` in ``order`` order (ties broken
+    arbitrarily but consistently). Rows carry ``_bin`` by ``order``."""
+    df = df.withColumn("_one", F.lit(1))
+    return with_running_sum_before(df, "_one", out, order=order, keys=keys).drop("_one")
+
+
+def forward_asof(rows: DataFrame, probes: DataFrame, keys: list[str], src: str, target: str,
+                 probe: str, width: int) -> DataFrame:
+    """For each probe value: the smallest ``target`` among ``rows`` of the same keys whose
+    ``src`` >= the probe, or null.
+
+    Exact without pairing every probe with every row: bins wholly above the probe contribute
+    through a suffix minimum over the per-bin summary, and only the probe's own bin is joined
+    row by row.
+    """
+    r = rows.withColumn("_bin", offset_bin(F.col(src), width))
+    p = probes.withColumn("_bin", offset_bin(F.col(probe), width))
+    summ = r.groupBy(*keys, "_bin").agg(F.min(target).alias("_bmin")).withColumn("_kind", F.lit(1))
+    probe_bins = (p.select(*keys, "_bin").distinct()
+                  .withColumn("_bmin", F.lit(None).cast(summ.schema["_bmin"].dataType)).withColumn("_kind", F.lit(0)))
+    # Ordered by bin descending with a probe's own bin row first, the rows before a probe row
+    # are exactly the bins above it.
+    above = (Window.partitionBy(*keys).orderBy(F.col("_bin").desc(), F.col("_kind").asc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    nearest = (summ.unionByName(probe_bins).withColumn("_higher", F.min("_bmin").over(above))
+               .filter(F.col("_kind") == 0).select(*keys, "_bin", "_higher"))
+    own = (p.select(*keys, "_bin", probe).distinct().alias("p")
+           .join(r.alias("r"), [F.col(f"p.{k}") == F.col(f"r.{k}") for k in keys]
+                 + [F.col("p._bin") == F.col("r._bin"), F.col(f"r.{src}") >= F.col(f"p.{probe}")], "inner")
+           .groupBy(*[F.col(f"p.{k}").alias(k) for k in keys], F.col("p._bin").alias("_bin"),
+                    F.col(f"p.{probe}").alias(probe))
+           .agg(F.min(f"r.{target}").alias("_own")))
+    return (p.join(nearest, [*keys, "_bin"], "left").join(own, [*keys, "_bin", probe], "left")
+            .withColumn("asof_target", F.least("_own", "_higher"))
+            .drop("_bin", "_own", "_higher"))

@@ -47,24 +47,31 @@ def largest_lateness(late: DataFrame) -> DataFrame:
     return late.filter(F.col("kind") == "late").groupBy("topic").agg(F.max("lateness").alias("max_lateness"))
 
 
-def offset_breaks(log: DataFrame, restored: DataFrame | None = None,
-                  width: int = bins.DEFAULT_WIDTH) -> DataFrame:
-    """Log records whose offset is not the previous + 1, and restored rows whose source offset
-    does not increase over the previous row in target order."""
+def log_breaks(log: DataFrame, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
+    """Log records whose offset is not the previous offset of the partition + 1."""
     b = bins.with_previous_offset(bins.binned(log, width, []))
-    out = (b.filter(F.col("prev").isNotNull() & (F.col("offset") != F.col("prev") + 1))
-           .select(F.lit("log").alias("kind"), *TP, F.col("prev").alias("prev_offset"), "offset"))
-    if restored is None:
-        return out
+    return (b.filter(F.col("prev").isNotNull() & (F.col("offset") != F.col("prev") + 1))
+            .select(F.lit("log").alias("kind"), *TP, F.col("prev").alias("prev_offset"), "offset"))
+
+
+def restore_breaks(restored: DataFrame, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
+    """Restored rows, in target offset order, whose source offset does not exceed the previous
+    row's; rows without a readable source offset are skipped."""
     src = provenance_columns(F.col("headers"))["source_offset"]
     r = (restored.select(*TP, "offset", src.alias("src"))
          .filter(F.col("src").isNotNull())
          .withColumn("_bin", bins.offset_bin(F.col("offset"), width)))
     r = bins.with_previous_offset(r, order="offset", value="src", out="prev_src")
-    rb = (r.filter(F.col("prev_src").isNotNull() & (F.col("src") <= F.col("prev_src")))
-          .select(F.lit("restore").alias("kind"), *TP, F.col("prev_src").alias("prev_offset"),
-                  F.col("src").alias("offset")))
-    return out.unionByName(rb)
+    return (r.filter(F.col("prev_src").isNotNull() & (F.col("src") <= F.col("prev_src")))
+            .select(F.lit("restore").alias("kind"), *TP, F.col("prev_src").alias("prev_offset"),
+                    F.col("src").alias("offset")))
+
+
+def offset_breaks(log: DataFrame, restored: DataFrame | None = None,
+                  width: int = bins.DEFAULT_WIDTH) -> DataFrame:
+    """Breaks in the log's offsets and, given a restored topic, in its source offsets."""
+    out = log_breaks(log, width)
+    return out if restored is None else out.unionByName(restore_breaks(restored, width))
 
 
 def partition_profile(log: DataFrame, offsets: DataFrame, width: int = bins.DEFAULT_WIDTH) -> DataFrame:

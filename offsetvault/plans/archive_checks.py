@@ -69,9 +69,7 @@ def lock_coverage(spark: SparkSession, folder: str, now: int = NOW_MS) -> DataFr
 
 
 def archive_cost(spark: SparkSession, folder: str) -> DataFrame:
-    prices = spark.createDataFrame(A.TIER_PRICES, "tier string, store double, write double, read double, "
-                                                  "retrieval double, min_days int")
-    return A.archive_cost(Tables(spark, folder).archive_segments, prices)
+    return A.archive_cost(Tables(spark, folder).archive_segments)
 
 
 def archive_prune_age(spark: SparkSession, folder: str, cutoff: int = SINCE_MS, keep_segments: int = 3) -> DataFrame:
