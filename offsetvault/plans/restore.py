@@ -189,3 +189,90 @@ def verify_restore(spark: SparkSession, folder: str, out_dir: str | None = None)
         g = g.unionByName(x)
     g.withColumn("phase", F.lit("verify-restore")).write.mode("errorifexists").parquet(f"{out}/gates")
     return written
+
+
+# DuckDB statements of the same results over views named after the tables.
+WINDOWS_SQL = '''
+SELECT request_id, backup_id, source_topic, target_topic, bounds,
+  CASE WHEN kind = 'audit' THEN fl - coalesce(pad_ms, 259200000) ELSE anchor_ms - range_ms END AS window_start,
+  CASE WHEN kind = 'audit' THEN anchor_ms + coalesce(pad_ms, 259200000) ELSE anchor_ms - 1 END AS window_end,
+  CASE WHEN kind = 'audit' THEN fl ELSE anchor_ms - range_ms END AS exact_start,
+  CASE WHEN kind = 'audit' THEN anchor_ms ELSE anchor_ms - 1 END AS exact_end
+FROM (SELECT *, (anchor_ms - months::BIGINT * 2592000000) - ((anchor_ms - months::BIGINT * 2592000000) % 86400000 + 86400000) % 86400000 AS fl
+      FROM restore_requests WHERE kind IN ('audit', 'as_at'))'''
+
+RESTORE_WINDOWS_SQL = f'SELECT request_id, window_start, window_end, exact_start, exact_end FROM ({WINDOWS_SQL})'
+
+SELECTED_SEGMENTS_SQL = f'''
+SELECT w.request_id, s.object_key, s."partition", s.start_offset
+FROM ({WINDOWS_SQL}) w JOIN (SELECT DISTINCT * FROM archive_segments) s ON s.backup_id = w.backup_id AND s.topic = w.source_topic
+WHERE NOT coalesce(s.end_timestamp < w.window_start, false) AND NOT coalesce(s.start_timestamp > w.window_end, false)'''
+
+ARCHIVE_WINDOW_RECORDS = f'''
+SELECT w.*, l."partition", l."offset", l.ts_ms, s.start_timestamp, s.end_timestamp,
+  min(l.ts_ms) OVER (PARTITION BY s.object_key) AS seg_min, max(l.ts_ms) OVER (PARTITION BY s.object_key) AS seg_max
+FROM ({WINDOWS_SQL}) w JOIN (SELECT DISTINCT * FROM archive_segments) s ON s.backup_id = w.backup_id AND s.topic = w.source_topic
+JOIN (SELECT DISTINCT topic, "partition", "offset", ts_ms FROM log_records) l
+  ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" BETWEEN s.start_offset AND s.end_offset'''
+
+WINDOW_LOSS_SQL = f'''
+WITH a AS ({ARCHIVE_WINDOW_RECORDS}),
+d AS (SELECT request_id, "partition", CAST(to_days(CAST(floor(ts_ms / 86400000) AS INTEGER)) + DATE '1970-01-01' AS DATE) AS day, count(*) AS lost
+  FROM a WHERE bounds = 'first_last' AND ts_ms BETWEEN window_start AND window_end
+  AND (coalesce(end_timestamp < window_start, false) OR coalesce(start_timestamp > window_end, false)) GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY lost DESC, day, "partition")::INTEGER AS rank FROM d'''
+
+LOSS_FORECAST_SQL = f'''
+WITH a AS (SELECT * FROM ({ARCHIVE_WINDOW_RECORDS}) WHERE ts_ms BETWEEN window_start AND window_end),
+g AS (SELECT request_id, count(*) AS in_window,
+  count(*) FILTER (WHERE coalesce(end_timestamp < window_start, false) OR coalesce(start_timestamp > window_end, false)) AS lost_first_last,
+  count(*) FILTER (WHERE coalesce(end_timestamp < window_start - 259200000, false) OR coalesce(start_timestamp > window_end + 259200000, false)) AS lost_padded
+  FROM a GROUP BY ALL)
+SELECT w.request_id, coalesce(in_window, 0) AS in_window, coalesce(lost_first_last, 0) AS lost_first_last,
+  coalesce(lost_padded, 0) AS lost_padded FROM ({WINDOWS_SQL}) w LEFT JOIN g USING (request_id)'''
+
+WINDOW_RESTORE_ROWS_SQL = f'''
+WITH a AS ({ARCHIVE_WINDOW_RECORDS}),
+s AS (SELECT DISTINCT request_id, "partition", "offset", ts_ms FROM a WHERE ts_ms BETWEEN window_start AND window_end
+  AND CASE WHEN bounds = 'min_max' THEN NOT coalesce(seg_max < window_start, false) AND NOT coalesce(seg_min > window_end, false)
+      ELSE NOT coalesce(end_timestamp < window_start, false) AND NOT coalesce(start_timestamp > window_end, false) END)
+SELECT request_id, "partition", "offset" AS source_offset, ts_ms,
+  row_number() OVER (PARTITION BY request_id, "partition" ORDER BY "offset") - 1 AS "offset" FROM s'''
+
+FULL_RESTORE_ROWS_SQL = '''
+WITH s AS (SELECT DISTINCT * FROM archive_segments WHERE backup_id LIKE '%-full' AND topic LIKE 'plant-telemetry-%'),
+r AS (SELECT DISTINCT l.topic, l."partition", l."offset", l.ts_ms FROM (SELECT DISTINCT topic, "partition", "offset", ts_ms FROM log_records) l
+  JOIN s ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" BETWEEN s.start_offset AND s.end_offset)
+SELECT "partition", "offset" AS source_offset, ts_ms,
+  row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS "offset" FROM r'''
+
+
+def _prov_sql(name: str, width: int) -> str:
+    from offsetvault.plans.profile import last_header_sql, le_signed_sql
+
+    return le_signed_sql(last_header_sql("headers", name), width)
+
+
+PROVENANCE_SQL = f'''
+SELECT topic, "partition", "offset", ({_prov_sql("x-source-partition", 4)})::INTEGER AS source_partition,
+  {_prov_sql("x-original-offset", 8)} AS source_offset, {_prov_sql("x-original-timestamp", 8)} AS source_ts,
+  decode(list_filter(headers, lambda h: h.key = 'x-source-cluster')[-1].value) AS source_cluster
+FROM restored_records'''
+
+TRANSLATED_OFFSETS_SQL = f'''
+WITH p AS (SELECT * FROM ({PROVENANCE_SQL}) WHERE source_offset IS NOT NULL),
+g AS (SELECT DISTINCT group_id, topic, "partition", committed FROM group_offsets
+  WHERE source = 'snapshot' AND committed >= 0 AND topic IN (SELECT DISTINCT regexp_replace(topic, '-asat$', '') FROM restored_records))
+SELECT g.group_id, g."partition", g.committed,
+  coalesce((SELECT min(p."offset") FROM p WHERE p."partition" = g."partition" AND p.source_offset >= g.committed),
+           (SELECT max(p."offset") + 1 FROM p WHERE p."partition" = g."partition"), 0) AS target_offset
+FROM g'''
+
+OFFSET_MAPPING_SQL = f'''
+WITH e AS ({TRANSLATED_OFFSETS_SQL}),
+o AS (SELECT DISTINCT group_id, "partition", committed FROM group_offsets WHERE source = 'target')
+SELECT coalesce(e.group_id, o.group_id) AS group_id, coalesce(e."partition", o."partition") AS "partition",
+  e.target_offset AS expected_offset, o.committed AS observed_offset,
+  CASE WHEN o.group_id IS NULL THEN 'missing_target' WHEN e.group_id IS NULL THEN 'unexpected'
+       WHEN e.target_offset = o.committed THEN 'ok' ELSE 'wrong' END AS status
+FROM e FULL JOIN o ON e.group_id = o.group_id AND e."partition" = o."partition"'''
