@@ -314,3 +314,97 @@ def size_prune_plan(segments: DataFrame, keep_segments: int, cap: DataFrame | No
           .rowsBetween(Window.unboundedPreceding, -1))
     cand = cand.withColumn("_before", F.coalesce(F.sum("_size").over(wo), F.lit(0)))
     return cand.filter(F.col("_total") - F.col("_before") > F.col("_cap")).drop("_size", "_age", "_cand", "_total", "_cap", "_before")
+
+
+def backup_coverage(log: DataFrame, segments: DataFrame, ranges: DataFrame, topics: DataFrame,
+                    offsets: DataFrame) -> DataFrame:
+    """Per backup partition of the reading: expected range, records left uncovered, overlaps.
+
+    The expected range starts at the log start, or at the backup's own first offset for a
+    backup taken from an instant ('-since'), and ends at the high watermark - 1. Offsets the log
+    never held (transaction markers) may be missing; offsets holding records may not.
+    """
+    seg = manifest_rows(segments)
+    first = seg.groupBy(*BK).agg(F.min("start_offset").alias("_first"))
+    exp = (backup_partitions(topics, offsets).join(first, BK, "left")
+           .select(*BK, F.when(F.col("backup_id").endswith("-since"), F.coalesce("_first", "log_start"))
+                   .otherwise(F.col("log_start")).alias("lo"), (F.col("high_watermark") - 1).alias("hi")))
+    holes = uncovered_ranges(seg, exp)
+    lost = held_in_ranges(log, holes)
+    w = Window.partitionBy(*BK).orderBy("start_offset", "end_offset")
+    overlaps = (seg.withColumn("_prev", F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+                .groupBy(*BK).agg(F.count_if(F.col("start_offset") <= F.col("_prev")).alias("overlaps")))
+    nranges = ranges.dropDuplicates().groupBy(*BK).agg(F.count("*").alias("ranges"))
+    return (exp.join(lost, BK, "left").join(overlaps, BK, "left").join(nranges, BK, "left")
+            .select(*BK, "lo", "hi", F.coalesce("records", F.lit(0)).alias("uncovered_records"),
+                    F.coalesce("overlaps", F.lit(0)).alias("overlaps"), F.coalesce("ranges", F.lit(0)).alias("ranges")))
+
+
+def backup_gates(coverage: DataFrame, segments: DataFrame, objects: DataFrame, topics: DataFrame,
+                 offsets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Hash-only checks per backup: coverage, captured configuration, stored objects, group snapshot."""
+    backups = topics.select("backup_id").distinct()
+    cov = coverage.groupBy("backup_id").agg(
+        F.bool_and((F.col("uncovered_records") == 0) & (F.col("overlaps") == 0) & (F.col("ranges") == 0)).alias("ok"),
+        F.sum("uncovered_records").alias("n"), F.sum("ranges").alias("r"))
+    g_cov = backups.join(cov, "backup_id", "left").select(
+        "backup_id", F.lit("coverage").alias("gate"), F.coalesce("ok", F.lit(False)).alias("passed"),
+        F.format_string("%d records uncovered, %d recorded ranges", F.coalesce("n", F.lit(0)),
+                        F.coalesce("r", F.lit(0))).alias("detail"))
+    parts = offsets.groupBy("topic").agg(F.countDistinct("partition").alias("_n"))
+    retention = F.filter("configurations", lambda c: c["name"] == "retention.ms")
+    cfg = (topics.dropDuplicates(["backup_id", "topic"]).join(parts, "topic", "left")
+           .withColumn("_ok", F.coalesce((F.element_at(retention, -1)["value"] == "-1")
+                                         & (F.col("original_partition_count") == F.col("_n")), F.lit(False)))
+           .groupBy("backup_id").agg(F.bool_and("_ok").alias("passed"), F.count_if(~F.col("_ok")).alias("bad")))
+    g_cfg = cfg.select("backup_id", F.lit("config").alias("gate"), "passed",
+                       F.format_string("%d topics without retention.ms -1 or with another partition count", "bad").alias("detail"))
+    status = verify_objects(segments, objects)
+    obj = status.groupBy("backup_id").agg(F.count_if(F.col("status") != "ok").alias("bad"), F.count("*").alias("n"))
+    g_obj = backups.join(obj, "backup_id", "left").select(
+        "backup_id", F.lit("objects").alias("gate"), (F.coalesce("bad", F.lit(0)) == 0).alias("passed"),
+        F.format_string("%d of %d objects missing or different", F.coalesce("bad", F.lit(0)),
+                        F.coalesce("n", F.lit(0))).alias("detail"))
+    snap = groups.filter(F.col("source") == "snapshot").select("topic").distinct()
+    has_snap = topics.select("backup_id", "topic").distinct().join(snap, "topic", "left_semi").select("backup_id").distinct()
+    g_grp = (backups.join(has_snap.withColumn("_s", F.lit(True)), "backup_id", "left")
+             .select("backup_id", F.lit("groups").alias("gate"),
+                     (F.col("backup_id").endswith("-full") & F.coalesce("_s", F.lit(False))).alias("passed"),
+                     F.lit("consumer group snapshot taken with a full backup").alias("detail")))
+    return g_cov.unionByName(g_cfg).unionByName(g_obj).unionByName(g_grp)
+
+
+def manifest_documents(topics: DataFrame, segments: DataFrame, ranges: DataFrame) -> DataFrame:
+    """One JSON manifest per backup, assembled level by level (partition, topic, backup) so no
+    step collects more than one level's children."""
+    seg = manifest_rows(segments)
+    rng = ranges.dropDuplicates()
+    s = seg.groupBy(*BK).agg(F.array_sort(F.collect_list(F.struct(
+        "start_offset", F.col("object_key").alias("key"), "end_offset", "record_count", "start_timestamp",
+        "end_timestamp", "uncompressed_size", "compressed_size"))).alias("segments"))
+    gaps = rng.filter(F.col("kind") == "gap").groupBy(*BK).agg(F.array_sort(F.collect_list(F.struct(
+        "start_offset", "end_offset", "reason"))).alias("gaps"))
+    pruned = rng.filter(F.col("kind") == "pruned").groupBy(*BK).agg(F.array_sort(F.collect_list(F.struct(
+        "start_offset", "end_offset", "segments", "bytes", "cutoff_timestamp"))).alias("pruned"))
+    empty = F.array()
+    parts = (seg.select(*BK).union(rng.select(*BK)).distinct()
+             .join(s, BK, "left").join(gaps, BK, "left").join(pruned, BK, "left")
+             .select("backup_id", "topic", F.struct(
+                 F.col("partition").alias("partition_id"),
+                 F.coalesce("segments", empty.cast(s.schema["segments"].dataType)).alias("segments"),
+                 F.coalesce("gaps", empty.cast(gaps.schema["gaps"].dataType)).alias("gaps"),
+                 F.coalesce("pruned", empty.cast(pruned.schema["pruned"].dataType)).alias("pruned")).alias("p")))
+    per_topic = parts.groupBy("backup_id", "topic").agg(F.array_sort(F.collect_list("p")).alias("partitions"))
+    t = topics.dropDuplicates(["backup_id", "topic"])
+    tdoc = (t.join(per_topic, ["backup_id", "topic"], "left")
+            .select("backup_id", "created_at", F.struct(
+                F.col("topic").alias("name"), "original_partition_count",
+                F.map_from_entries(F.transform("configurations", lambda c: F.struct(c["name"], c["value"]))).alias("configurations"),
+                F.coalesce("partitions", empty.cast(per_topic.schema["partitions"].dataType)).alias("partitions")).alias("t")))
+    def by_name(a, b):
+        return F.when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1).otherwise(0)
+
+    doc = tdoc.groupBy("backup_id").agg(F.min("created_at").alias("created_at"),
+                                        F.array_sort(F.collect_list("t"), by_name).alias("topics"))
+    manifest = F.to_json(F.struct(F.unix_millis("created_at").alias("created_at"), "topics"), {"ignoreNullFields": "false"})
+    return doc.select("backup_id", "created_at", manifest.alias("manifest"))

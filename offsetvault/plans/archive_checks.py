@@ -202,3 +202,21 @@ a AS (SELECT s.object_key, min(ts_ms) AS min_ts, max(ts_ms) AS max_ts,
   any_value(start_timestamp) AS st, any_value(end_timestamp) AS et
   FROM ({SEGMENTS}) s JOIN l ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" BETWEEN s.start_offset AND s.end_offset GROUP BY ALL)
 SELECT object_key, min_ts, max_ts, outside, st > et AS inverted FROM a WHERE min_ts <> st OR max_ts <> et'''
+
+
+def verify_backup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hash-only verification of every backup; writes per-partition coverage and the gates."""
+    t = Tables(spark, folder)
+    offsets = reading(t.partition_offsets, "earliest")
+    coverage = A.backup_coverage(t.log_records, t.archive_segments, t.archive_ranges, t.archive_topics, offsets)
+    out = out_dir or fresh_dir(spark, "verify-backup")
+    coverage.write.mode("errorifexists").parquet(f"{out}/coverage")
+    cov = spark.read.parquet(f"{out}/coverage")
+    gates = A.backup_gates(cov, t.archive_segments, t.store_objects, t.archive_topics, offsets, t.group_offsets)
+    gates.write.mode("errorifexists").parquet(f"{out}/gates")
+    return spark.read.parquet(f"{out}/gates")
+
+
+def manifest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.manifest_documents(t.archive_topics, t.archive_segments, t.archive_ranges)
