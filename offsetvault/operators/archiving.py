@@ -11,28 +11,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.storagelevel import StorageLevel
+
 from offsetvault.functions.paths import path_exists
-from offsetvault.functions.records import provenance_entries, record_size
+from offsetvault.functions.records import canonical_bytes, provenance_entries, record_size
 from offsetvault.operators import bins
+from offsetvault.operators.digest import ordered_digest
 
 SEGMENT_COLUMNS = ["topic", "partition", "start_offset", "end_offset", "record_count", "start_timestamp",
                    "end_timestamp", "min_ts", "max_ts"]
 RECORD_COLUMNS = ["ts_ms", "ts_type", "key", "value", "headers"]
 
 
-def roll_segments(records: DataFrame, segment_max_bytes: int, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
-    """Each de-duplicated record with ``segment_start`` (first offset of its segment) and ``size``."""
+def segments_per_object(segment_max_bytes: int, min_object_bytes: int) -> int:
+    """Whole segments stored together so that no object is smaller than ``min_object_bytes``."""
+    return max(1, -(-min_object_bytes // segment_max_bytes))
+
+
+def roll_segments(records: DataFrame, segment_max_bytes: int, width: int = bins.DEFAULT_WIDTH,
+                  per_object: int = 1) -> DataFrame:
+    """Each de-duplicated record with ``size``, ``segment_start`` (first offset of its segment)
+    and ``object_start`` (first offset of the object holding its segment: ``per_object``
+    consecutive segments share one object, so object boundaries are segment boundaries)."""
     b = bins.binned(records, width, RECORD_COLUMNS)
     b = b.withColumn("size", record_size(F.col("key"), F.col("value"), F.col("headers")))
     b = bins.with_running_sum_before(b, "size", "_before")
     b = b.withColumn("_run", F.floor(F.col("_before") / F.lit(segment_max_bytes)).cast("long"))
+    b = b.withColumn("_obj", F.floor(F.col("_run") / F.lit(per_object)).cast("long"))
     run = Window.partitionBy("topic", "partition", "_run")
-    return b.withColumn("segment_start", F.min("offset").over(run)).drop("_bin", "_before", "_run")
+    obj = Window.partitionBy("topic", "partition", "_obj")
+    return (b.withColumn("segment_start", F.min("offset").over(run))
+            .withColumn("object_start", F.min("offset").over(obj)).drop("_bin", "_before", "_run", "_obj"))
 
 
 def segment_rows(rolled: DataFrame) -> DataFrame:
     """One manifest row per segment: offsets, count, first/last and min/max times, record bytes."""
-    return rolled.groupBy("topic", "partition", "segment_start").agg(
+    keys = ["topic", "partition", "segment_start"] + (["object_start"] if "object_start" in rolled.columns else [])
+    return rolled.groupBy(*keys).agg(
         F.min("offset").alias("start_offset"), F.max("offset").alias("end_offset"),
         F.count("*").alias("record_count"),
         F.min_by("ts_ms", "offset").alias("start_timestamp"), F.max_by("ts_ms", "offset").alias("end_timestamp"),
@@ -42,44 +57,53 @@ def segment_rows(rolled: DataFrame) -> DataFrame:
 
 def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_id: str, segment_max_bytes: int,
                   topics: DataFrame, groups: DataFrame, cluster: str = "source",
-                  created_at_ms: int | None = None) -> DataFrame:
+                  created_at_ms: int | None = None, min_object_bytes: int = 8 << 20) -> DataFrame:
     """Archive ``records`` under ``target`` and return the manifest rows.
 
-    Layout: ``segments/topic=/partition=/segment=<start>`` objects, ``topics`` (captured
-    configuration), ``consumer-groups-snapshot`` and, last, ``manifest``. Refuses a target
-    that already exists.
+    Layout: ``segments/topic=/partition=/object=<first offset>`` Parquet objects holding whole
+    segments (one segment per object once segments reach ``min_object_bytes``), ``topics``
+    (captured configuration), ``consumer-groups-snapshot`` and, last, ``manifest``: one row
+    per segment with its object, offsets, times, sizes and content hash. Refuses a target that
+    already exists.
     """
     if path_exists(spark, target):
         raise FileExistsError(f"archive target {target} is not empty")
-    rolled = roll_segments(records, segment_max_bytes)
+    per_object = segments_per_object(segment_max_bytes, min_object_bytes)
+    rolled = roll_segments(records, segment_max_bytes, per_object=per_object).persist(StorageLevel.MEMORY_AND_DISK)
     stored = rolled.select(
-        "topic", "partition", F.col("segment_start").alias("segment"), "offset", "ts_ms", "ts_type", "key", "value",
+        "topic", "partition", F.col("object_start").alias("object"), F.col("segment_start").alias("segment"),
+        "offset", "ts_ms", "ts_type", "key", "value",
         F.concat("headers", provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                F.lit(cluster))).alias("headers"))
-    (stored.repartition("topic", "partition", "segment").sortWithinPartitions("topic", "partition", "segment", "offset")
-     .write.option("compression", "zstd").partitionBy("topic", "partition", "segment").parquet(f"{target}/segments"))
+    (stored.repartition("topic", "partition", "object").sortWithinPartitions("topic", "partition", "object", "offset")
+     .write.option("compression", "zstd").partitionBy("topic", "partition", "object").parquet(f"{target}/segments"))
     topics.write.parquet(f"{target}/topics")
     groups.write.parquet(f"{target}/consumer-groups-snapshot")
-    objects = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-               .option("recursiveFileLookup", "true").load(f"{target}/segments")
-               .select(F.regexp_extract("path", r"topic=([^/]+)/partition=(-?[0-9]+)/segment=(-?[0-9]+)/", 1).alias("topic"),
-                       F.regexp_extract("path", r"partition=(-?[0-9]+)/", 1).cast("int").alias("partition"),
-                       F.regexp_extract("path", r"segment=(-?[0-9]+)/", 1).cast("long").alias("start_offset"),
-                       F.length("content").alias("_size"), F.sha2("content", 256).alias("_sha"))
-               .groupBy("topic", "partition", "start_offset")
-               .agg(F.sum("_size").alias("compressed_size"), F.sort_array(F.collect_list("_sha")).alias("_shas")))
-    seg = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start"))
+    # Object sizes from a listing (file contents are not read) and a content hash per segment:
+    # the ordered SHA-256 of its records' canonical bytes, which a reader recomputes from rows.
+    sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(f"{target}/segments")
+             .select(F.regexp_extract("path", r"topic=([^/]+)/partition=", 1).alias("topic"),
+                     F.regexp_extract("path", r"partition=(-?[0-9]+)/", 1).cast("int").alias("partition"),
+                     F.regexp_extract("path", r"object=(-?[0-9]+)/", 1).cast("long").alias("object_start"), "length")
+             .groupBy("topic", "partition", "object_start").agg(F.sum("length").alias("object_size")))
+    fp = rolled.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
+                                                     F.col("key"), F.col("value"), F.col("headers")))
+    hashes = ordered_digest(fp, ["topic", "partition", "segment_start"], ["offset"], "cbytes", "ts_ms", "offset").select(
+        "topic", "partition", F.col("segment_start").alias("start_offset"), "sha256")
+    seg = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start", "object_start"))
     created = F.lit(created_at_ms).cast("long") if created_at_ms is not None else F.unix_millis(F.current_timestamp())
-    manifest = (seg.join(objects, ["topic", "partition", "start_offset"], "left")
+    manifest = (seg.join(sizes, ["topic", "partition", "object_start"], "left")
+                .join(hashes, ["topic", "partition", "start_offset"], "left")
                 .select(F.lit(backup_id).alias("backup_id"), "topic", "partition",
-                        F.format_string(f"{backup_id}/segments/topic=%s/partition=%d/segment=%d", "topic", "partition",
-                                        "start_offset").alias("object_key"),
+                        F.format_string(f"{backup_id}/segments/topic=%s/partition=%d/object=%d", "topic", "partition",
+                                        "object_start").alias("object_key"),
                         *SEGMENT_COLUMNS[2:], F.col("uncompressed_size").cast("long"),
-                        F.col("compressed_size").cast("long"),
-                        F.when(F.size("_shas") == 1, F.element_at("_shas", 1))
-                        .otherwise(F.sha2(F.concat_ws("", "_shas"), 256)).alias("sha256"),
+                        F.when(F.lit(per_object == 1), F.col("object_size")).cast("long").alias("compressed_size"),
+                        F.col("object_size").cast("long"), "sha256",
                         F.timestamp_millis(created).alias("uploaded_at")))
     manifest.write.parquet(f"{target}/manifest")
+    rolled.unpersist()
     return spark.read.parquet(f"{target}/manifest")
 
 

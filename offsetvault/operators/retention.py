@@ -143,3 +143,24 @@ def retention_check(plan: DataFrame, after_offsets: DataFrame, before_segments:
                & (F.coalesce(F.col("_after"), F.array().cast("array<long>")) == F.col("_survivors")))
     return out.select(*TP, "predicted_log_start", "observed_log_start", F.col("predicted_bytes").cast("long"),
                       "observed_bytes", matches.alias("matches"))
+
+
+def compare_group_snapshot(groups: DataFrame) -> DataFrame:
+    """Snapshot offsets against the latest live reading, ignoring negative offsets (no commit)
+    and so groups left empty; one row per position on one side only or with another offset."""
+    snap = (groups.filter((F.col("source") == "snapshot") & (F.col("committed") >= 0))
+            .select("group_id", *TP, F.col("committed").alias("snapshot_offset")).dropDuplicates())
+    live_rows = groups.filter(F.col("source") == "live")
+    last = live_rows.agg(F.max("observed_at").alias("_m"))
+    live = (live_rows.join(F.broadcast(last), F.col("observed_at") == F.col("_m"))
+            .filter(F.col("committed") >= 0)
+            .select("group_id", *TP, F.col("committed").alias("live_offset")).dropDuplicates())
+    j = snap.join(live, ["group_id", *TP], "full_outer")
+    return j.filter(~F.col("snapshot_offset").eqNullSafe(F.col("live_offset")))
+
+
+def required_group_gate(groups: DataFrame, required: str) -> DataFrame:
+    """Gate row: the required group is in the snapshot."""
+    n = groups.filter((F.col("source") == "snapshot") & (F.col("group_id") == required)).agg(F.count("*").alias("n"))
+    return n.select(F.lit("backup").alias("phase"), F.lit("group_snapshot_has_required").alias("name"),
+                    (F.col("n") > 0).alias("passed"), F.format_string(f"{required}: %d positions", "n").alias("detail"))

@@ -147,3 +147,23 @@ st AS (SELECT topic, "partition", coalesce(min(base_offset) FILTER (WHERE NOT de
 SELECT group_id, topic, "partition", committed, pls AS predicted_log_start, pls - committed AS records_lost,
   group_id IN ('grid-analytics') AS acknowledged
 FROM ({LIVE_LATEST}) JOIN st USING (topic, "partition") WHERE committed >= 0 AND committed < pls'''
+
+
+def compare_group_snapshot(spark: SparkSession, folder: str, required: str = ACKNOWLEDGED[0],
+                           out_dir: str | None = None) -> DataFrame:
+    """Snapshot against live offsets; writes the gate that the required group was snapshotted."""
+    g = Tables(spark, folder).group_offsets
+    out = out_dir or fresh_dir(spark, "groups")
+    R.required_group_gate(g, required).write.mode("errorifexists").parquet(f"{out}/gates")
+    return R.compare_group_snapshot(g)
+
+
+GROUP_SNAPSHOT_DIFF_SQL = '''
+WITH s AS (SELECT DISTINCT group_id, topic, "partition", committed AS snapshot_offset FROM group_offsets
+  WHERE source = 'snapshot' AND committed >= 0),
+l AS (SELECT DISTINCT group_id, topic, "partition", committed AS live_offset FROM group_offsets
+  WHERE source = 'live' AND committed >= 0 AND observed_at = (SELECT max(observed_at) FROM group_offsets WHERE source = 'live'))
+SELECT coalesce(s.group_id, l.group_id) AS group_id, coalesce(s.topic, l.topic) AS topic,
+  coalesce(s."partition", l."partition") AS "partition", snapshot_offset, live_offset
+FROM s FULL JOIN l ON s.group_id = l.group_id AND s.topic = l.topic AND s."partition" = l."partition"
+WHERE snapshot_offset IS DISTINCT FROM live_offset'''

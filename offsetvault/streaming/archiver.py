@@ -74,7 +74,8 @@ def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source")
             (stored.repartition("topic", "partition", "segment").sortWithinPartitions("topic", "partition", "segment", "offset")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
              .partitionBy("topic", "partition", "segment").parquet(f"{archive}/segments"))
-            manifest = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start"))
+            manifest = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start")).drop(
+                "segment_start")
             (manifest.withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{archive}/manifest"))

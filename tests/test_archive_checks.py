@@ -25,3 +25,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_archive_and_retention_jobs_match_oracle(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_group_snapshot_diff_matches_oracle(spark, sf001):
+    assert_same(R.compare_group_snapshot(spark, sf001), sf001, R.GROUP_SNAPSHOT_DIFF_SQL)
