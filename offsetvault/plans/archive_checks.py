@@ -220,3 +220,93 @@ def verify_backup(spark: SparkSession, folder: str, out_dir: str | None = None)
 def manifest_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.manifest_documents(t.archive_topics, t.archive_segments, t.archive_ranges)
+
+EARLIEST = '''SELECT DISTINCT topic, "partition", log_start, high_watermark FROM (
+  SELECT *, min(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM partition_offsets) WHERE observed_at = m'''
+LATEST = EARLIEST.replace("min(observed_at)", "max(observed_at)")
+
+ARCHIVE_SPAN_SQL = f'''
+WITH s AS (SELECT backup_id, topic, "partition", min(start_offset) AS af, max(end_offset) AS ato FROM ({SEGMENTS}) GROUP BY ALL),
+g AS (SELECT backup_id, topic, "partition", count(*) AS gr FROM (SELECT DISTINCT * FROM archive_ranges) WHERE kind = 'gap' GROUP BY ALL),
+e AS ({EARLIEST}), l AS ({LATEST})
+SELECT s.backup_id, s.topic, s."partition", af AS archived_from, ato AS archived_to, coalesce(gr, 0) AS gap_rows,
+  coalesce(af <= e.log_start AND ato >= e.high_watermark - 1 AND coalesce(gr, 0) = 0, false) AS live_covered,
+  coalesce(coalesce(l.log_start, e.log_start) <= e.log_start OR (af <= e.log_start AND coalesce(gr, 0) = 0), false) AS deleted_covered
+FROM s LEFT JOIN e USING (topic, "partition") LEFT JOIN l USING (topic, "partition") LEFT JOIN g USING (backup_id, topic, "partition")'''
+
+COVERAGE_ROLLUP_SQL = f'''
+WITH s AS ({SEGMENTS}), r AS (SELECT DISTINCT * FROM archive_ranges),
+k AS (SELECT backup_id, topic, "partition" FROM s UNION SELECT backup_id, topic, "partition" FROM r),
+f AS (SELECT backup_id, topic, "partition", min(start_offset) AS fo, max(end_offset) AS lo, min(start_timestamp) AS ft,
+  max(end_timestamp) AS lt, count(*) AS n, sum(record_count) AS rc, sum(compressed_size) AS c FROM s GROUP BY ALL),
+kd AS (SELECT backup_id, topic, "partition", count(*) FILTER (WHERE kind = 'gap') AS gaps, count(*) FILTER (WHERE kind = 'pruned') AS pruned FROM r GROUP BY ALL),
+per AS (SELECT k.backup_id, k.topic, k."partition", fo AS first_offset, lo AS last_offset, ft AS first_ts, lt AS last_ts,
+  coalesce(n, 0) AS segments, rc::BIGINT AS records, c::BIGINT AS compressed, coalesce(gaps, 0) AS gaps, coalesce(pruned, 0) AS pruned
+  FROM k LEFT JOIN f USING (backup_id, topic, "partition") LEFT JOIN kd USING (backup_id, topic, "partition")),
+ft AS (SELECT backup_id, min(start_offset) AS fo, max(end_offset) AS lo, min(start_timestamp) AS ft, max(end_timestamp) AS lt,
+  count(*) AS n, sum(record_count) AS rc, sum(compressed_size) AS c FROM s GROUP BY ALL),
+kt AS (SELECT backup_id, sum(gaps) AS gaps, sum(pruned) AS pruned FROM kd GROUP BY ALL)
+SELECT * FROM per
+UNION ALL
+SELECT b.backup_id, NULL, NULL, fo, lo, ft, lt, coalesce(n, 0), rc::BIGINT, c::BIGINT, coalesce(gaps, 0)::BIGINT, coalesce(pruned, 0)::BIGINT
+FROM (SELECT DISTINCT backup_id FROM k) b LEFT JOIN ft USING (backup_id) LEFT JOIN kt USING (backup_id)'''
+
+UNCOVERED_RANGES_SQL = f'''
+WITH s AS ({SEGMENTS}),
+e AS (SELECT t.backup_id, o.topic, o."partition", o.log_start AS lo, o.high_watermark - 1 AS hi
+  FROM (SELECT DISTINCT backup_id, topic FROM archive_topics) t JOIN ({EARLIEST}) o USING (topic)),
+sp AS (SELECT backup_id, topic, "partition", min(start_offset) AS f, max(end_offset) AS l FROM s GROUP BY ALL),
+inner_gaps AS (SELECT backup_id, topic, "partition", pe + 1 AS start_offset, start_offset - 1 AS end_offset FROM (
+  SELECT *, max(end_offset) OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset, end_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM s) WHERE start_offset > pe + 1)
+SELECT * FROM (
+  SELECT e.backup_id, e.topic, e."partition", lo AS start_offset, hi AS end_offset FROM e LEFT JOIN sp USING (backup_id, topic, "partition")
+    WHERE f IS NULL AND hi >= lo
+  UNION ALL SELECT e.backup_id, e.topic, e."partition", lo, least(f - 1, hi) FROM e JOIN sp USING (backup_id, topic, "partition") WHERE f > lo
+  UNION ALL SELECT i.* FROM inner_gaps i JOIN e USING (backup_id, topic, "partition")
+  UNION ALL SELECT e.backup_id, e.topic, e."partition", greatest(l + 1, lo), hi FROM e JOIN sp USING (backup_id, topic, "partition") WHERE l < hi)
+WHERE end_offset >= start_offset'''
+
+AGE_PRUNE_RANGES_SQL = f'''
+WITH s AS (SELECT *, coalesce(epoch_ms(uploaded_at), end_timestamp) AS age,
+  row_number() OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset DESC) AS newest FROM ({SEGMENTS})),
+d AS (SELECT * FROM (SELECT *, bool_and(coalesce(age < {SINCE_MS} AND newest > 3, false)) OVER (
+  PARTITION BY backup_id, topic, "partition" ORDER BY start_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dropped FROM s) WHERE dropped),
+d2 AS (SELECT *, CASE WHEN start_offset = lag(end_offset) OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset) + 1
+  THEN 0 ELSE 1 END AS fresh FROM d),
+i AS (SELECT *, sum(fresh) OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset) AS island FROM d2)
+SELECT backup_id, topic, "partition", min(start_offset) AS start_offset, max(end_offset) AS end_offset, count(*) AS segments,
+  sum(coalesce(compressed_size, 0))::BIGINT AS bytes FROM i GROUP BY backup_id, topic, "partition", island'''
+
+SIZE_PRUNE_SQL = f'''
+WITH s AS (SELECT *, coalesce(compressed_size, 0) AS sz,
+  max(end_timestamp) OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS age,
+  row_number() OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset DESC) AS newest FROM ({SEGMENTS})),
+t AS (SELECT backup_id, sum(sz) AS total FROM s GROUP BY ALL),
+c AS (SELECT s.*, total, coalesce(sum(sz) OVER (PARTITION BY s.backup_id ORDER BY age, "partition", start_offset, topic
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM s JOIN t USING (backup_id) WHERE newest > 3)
+SELECT backup_id, object_key, compressed_size FROM c WHERE total - before > total / 2'''
+
+
+def _reconcile_sql() -> str:
+    from offsetvault.plans.baseline import DAY_FINGERPRINTS_SQL, day_buckets_sql
+
+    arch_src = f'''SELECT DISTINCT s.backup_id, l.* FROM (SELECT DISTINCT * FROM log_records) l JOIN ({SEGMENTS}) s
+      ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" BETWEEN s.start_offset AND s.end_offset'''
+    arch = day_buckets_sql(arch_src, keys='backup_id, topic, "partition"')
+    return f'''
+WITH base AS ({DAY_FINGERPRINTS_SQL}),
+st AS (SELECT backup_id, topic, "partition", min(start_offset) AS fr FROM ({SEGMENTS}) GROUP BY ALL),
+b AS (SELECT st.backup_id, base.*, fr FROM base JOIN st USING (topic, "partition")),
+a AS ({arch})
+SELECT coalesce(b.backup_id, a.backup_id) AS backup_id, coalesce(b.topic, a.topic) AS topic,
+  coalesce(b."partition", a."partition") AS "partition", coalesce(b.day, a.day) AS day,
+  CASE WHEN b.day IS NULL THEN 'unknown_day'
+       WHEN b.first_offset >= b.fr AND a.day IS NOT NULL AND a.count = b.count AND a.min_ts = b.min_ts AND a.max_ts = b.max_ts
+            AND a.first_offset = b.first_offset AND a.last_offset = b.last_offset AND a.sha256 = b.sha256 THEN 'match'
+       WHEN b.first_offset < b.fr AND coalesce(a.count, 0) <= b.count THEN 'partial_ok'
+       WHEN a.day IS NULL THEN 'missing' ELSE 'mismatch' END AS status
+FROM b FULL JOIN a ON a.backup_id = b.backup_id AND a.topic = b.topic AND a."partition" = b."partition" AND a.day = b.day'''
+
+
+RECONCILE_DAYS_SQL = _reconcile_sql()

@@ -51,33 +51,43 @@ def baseline_fingerprint(spark: SparkSession, folder: str, out_dir: str | None =
     return written
 
 
-# DuckDB statement of the baseline buckets over views named after the tables; canonical bytes
-# are built as hex text and hashed once per bucket in offset order.
-DAY_FINGERPRINTS_SQL = r"""
-WITH log AS (SELECT DISTINCT * FROM log_records),
-rng AS (
-  SELECT topic, "partition", log_start, high_watermark FROM (
+# DuckDB statements: canonical bytes as hex text, hashed once per bucket in order.
+def canonical_hex_sql(partition: str = '"partition"', offset: str = '"offset"', headers: str = "headers") -> str:
+    """DuckDB expression of a record's canonical bytes as hex (user headers only)."""
+    hs = (f"list_filter({headers}, lambda h: h.key NOT IN "
+          "('x-original-offset', 'x-original-timestamp', 'x-source-partition', 'x-source-cluster'))")
+
+    def be32(x: str) -> str:
+        return f"right(lpad(hex(({x})::BIGINT), 16, '0'), 8)"
+
+    def lp(b: str) -> str:
+        return f"CASE WHEN {b} IS NULL THEN 'FFFFFFFF' ELSE {be32(f'octet_length({b})')} || hex({b}) END"
+
+    return (f"{be32(partition)} || lpad(hex(({offset})::BIGINT), 16, '0') || lpad(hex(ts_ms::BIGINT), 16, '0') || "
+            f"{lp('key')} || {lp('value')} || {be32(f'len({hs})')} || "
+            f"coalesce(array_to_string(list_transform({hs}, lambda h: {lp('encode(h.key)')} || {lp('h.value')}), ''), '')")
+
+
+def day_buckets_sql(source: str, keys: str = 'topic, "partition"', order: str = '"offset"',
+                    partition: str = '"partition"', offset: str = '"offset"', first_last: str = '"offset"') -> str:
+    """DuckDB: day buckets of the rows of ``source`` grouped by ``keys`` and day."""
+    return f"""
+SELECT {keys}, CAST(to_days(CAST(floor(ts_ms / 86400000) AS INTEGER)) + DATE '1970-01-01' AS DATE) AS day,
+  count(*) AS count, min(ts_ms) AS min_ts, max(ts_ms) AS max_ts, min({first_last}) AS first_offset,
+  max({first_last}) AS last_offset,
+  sha256(unhex(string_agg({canonical_hex_sql(partition, offset)}, '' ORDER BY {order}))) AS sha256
+FROM ({source}) GROUP BY {keys}, CAST(floor(ts_ms / 86400000) AS INTEGER)"""
+
+
+BASELINE_RECORDS_SQL = """
+SELECT l.* FROM (SELECT DISTINCT * FROM log_records) l JOIN (
+  SELECT DISTINCT topic, "partition", log_start, high_watermark FROM (
     SELECT *, min(observed_at) OVER (PARTITION BY topic, "partition") AS first_at FROM partition_offsets)
-  WHERE observed_at = first_at GROUP BY ALL),
-rec AS (
-  SELECT l.*, list_filter(l.headers, lambda h: h.key NOT IN
-           ('x-original-offset', 'x-original-timestamp', 'x-source-partition', 'x-source-cluster')) AS hs
-  FROM log l JOIN rng r USING (topic, "partition")
-  WHERE l."offset" >= r.log_start AND l."offset" < r.high_watermark),
-hexed AS (
-  SELECT topic, "partition", "offset", ts_ms,
-    CAST(floor(ts_ms / 86400000) AS INTEGER) AS day_num,
-    right(lpad(hex("partition"::BIGINT), 16, '0'), 8)
-    || lpad(hex("offset"::BIGINT), 16, '0') || lpad(hex(ts_ms::BIGINT), 16, '0')
-    || CASE WHEN key IS NULL THEN 'FFFFFFFF' ELSE right(lpad(hex(octet_length(key)::BIGINT), 16, '0'), 8) || hex(key) END
-    || CASE WHEN value IS NULL THEN 'FFFFFFFF' ELSE right(lpad(hex(octet_length(value)::BIGINT), 16, '0'), 8) || hex(value) END
-    || right(lpad(hex(len(hs)::BIGINT), 16, '0'), 8)
-    || coalesce(array_to_string(list_transform(hs, lambda h:
-         CASE WHEN h.key IS NULL THEN 'FFFFFFFF' ELSE right(lpad(hex(octet_length(encode(h.key))::BIGINT), 16, '0'), 8) || hex(encode(h.key)) END
-         || CASE WHEN h.value IS NULL THEN 'FFFFFFFF' ELSE right(lpad(hex(octet_length(h.value)::BIGINT), 16, '0'), 8) || hex(h.value) END), ''), '') AS hx
-  FROM rec)
-SELECT topic, "partition", CAST(to_days(day_num) + DATE '1970-01-01' AS DATE) AS day, count(*) AS count,
-  min(ts_ms) AS min_ts, max(ts_ms) AS max_ts, min("offset") AS first_offset, max("offset") AS last_offset,
-  sha256(unhex(string_agg(hx, '' ORDER BY "offset"))) AS sha256
-FROM hexed GROUP BY topic, "partition", day_num
-"""
+  WHERE observed_at = first_at) r USING (topic, "partition")
+WHERE l."offset" >= r.log_start AND l."offset" < r.high_watermark"""
+
+DAY_FINGERPRINTS_SQL = day_buckets_sql(BASELINE_RECORDS_SQL)
+
+WHOLE_LOG_DAY_FINGERPRINTS_SQL = (
+    "SELECT topic, \"partition\", day, count, first_offset, last_offset, sha256 FROM ("
+    + day_buckets_sql("SELECT DISTINCT * FROM log_records") + ")")

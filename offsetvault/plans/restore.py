@@ -276,3 +276,56 @@ SELECT coalesce(e.group_id, o.group_id) AS group_id, coalesce(e."partition", o."
   CASE WHEN o.group_id IS NULL THEN 'missing_target' WHEN e.group_id IS NULL THEN 'unexpected'
        WHEN e.target_offset = o.committed THEN 'ok' ELSE 'wrong' END AS status
 FROM e FULL JOIN o ON e.group_id = o.group_id AND e."partition" = o."partition"'''
+
+
+def _restored_sql() -> str:
+    return f'''SELECT *, ({_prov_sql("x-source-partition", 4)})::INTEGER AS sp, {_prov_sql("x-original-offset", 8)} AS so,
+  {_prov_sql("x-original-timestamp", 8)} AS sts FROM restored_records'''
+
+
+def _restored_buckets_sql() -> str:
+    from offsetvault.plans.baseline import day_buckets_sql
+
+    src = f"SELECT * FROM ({_restored_sql()}) WHERE so IS NOT NULL AND sp IS NOT NULL"
+    inner = day_buckets_sql(src, keys="sp", order='"offset", "partition"', partition="sp", offset="so", first_last="so")
+    return f'SELECT sp AS "partition", day, count, min_ts, max_ts, first_offset, last_offset, sha256 FROM ({inner})'
+
+
+RESTORED_BUCKETS_SQL = _restored_buckets_sql()
+
+PROVENANCE_DEFECTS_SQL = f'''
+WITH r AS (SELECT *, len(list_filter(headers, lambda h: h.key = 'x-original-offset')) > 0 AS has_off,
+  octet_length(list_filter(headers, lambda h: h.key = 'x-original-offset')[-1].value) = 8 AS off8,
+  len(headers) <> len(list_distinct(list_transform(headers, lambda h: h.key))) AS rep FROM ({_restored_sql()})),
+l AS (SELECT DISTINCT topic, "partition", "offset", key, value, ts_ms FROM log_records)
+SELECT r.topic, r."partition", count(*) AS records, count(*) FILTER (WHERE NOT has_off) AS missing_offset,
+  count(*) FILTER (WHERE has_off AND NOT coalesce(off8, false)) AS bad_offset,
+  count(*) FILTER (WHERE so IS NOT NULL AND (l."offset" IS NULL OR l.key IS DISTINCT FROM r.key OR l.value IS DISTINCT FROM r.value
+    OR l.ts_ms <> r.ts_ms)) AS offset_mismatch,
+  count(*) FILTER (WHERE sts IS NOT NULL AND sts <> r.ts_ms) AS time_mismatch,
+  count(*) FILTER (WHERE sp IS NOT NULL AND sp <> r."partition") AS partition_mismatch,
+  count(*) FILTER (WHERE rep) AS repeated_names, count(*) FILTER (WHERE r.ts_type <> 0) AS not_create_time
+FROM r LEFT JOIN l ON l.topic = regexp_replace(r.topic, '-asat$', '') AND l."partition" = coalesce(r.sp, r."partition")
+  AND l."offset" = r.so
+GROUP BY ALL'''
+
+RESTORE_DAYS_SQL = f'''
+WITH w AS (SELECT * FROM ({WINDOWS_SQL}) WHERE target_topic IN (SELECT DISTINCT topic FROM restored_records)
+  AND request_id IN (SELECT request_id FROM restore_requests WHERE kind = 'as_at') ORDER BY request_id LIMIT 1),
+rr AS (SELECT sp AS "partition", so, CAST(floor(ts_ms / 86400000) AS BIGINT) AS d FROM ({_restored_sql()}) WHERE so IS NOT NULL),
+inside AS (SELECT d FROM (SELECT DISTINCT d FROM (SELECT d FROM rr UNION ALL
+  SELECT CAST(floor(ts_ms / 86400000) AS BIGINT) FROM log_records)) , w WHERE d * 86400000 >= w.window_start AND d * 86400000 + 86399999 <= w.window_end),
+rd AS (SELECT "partition", d, count(DISTINCT so) AS rc FROM rr WHERE d IN (SELECT d FROM inside) GROUP BY ALL),
+bd AS (SELECT l."partition", CAST(floor(ts_ms / 86400000) AS BIGINT) AS d, count(*) AS bc
+  FROM (SELECT DISTINCT topic, "partition", "offset", ts_ms FROM log_records) l, w
+  WHERE l.topic = w.source_topic AND ts_ms BETWEEN w.window_start AND w.window_end GROUP BY ALL),
+a AS (SELECT * FROM ({ARCHIVE_WINDOW_RECORDS}) WHERE request_id = (SELECT request_id FROM w)),
+lo AS (SELECT "partition", CAST(floor(ts_ms / 86400000) AS BIGINT) AS d, count(DISTINCT "offset") AS pl FROM a
+  WHERE ts_ms BETWEEN window_start AND window_end AND NOT CASE WHEN bounds = 'min_max'
+    THEN NOT coalesce(seg_max < window_start, false) AND NOT coalesce(seg_min > window_end, false)
+    ELSE NOT coalesce(end_timestamp < window_start, false) AND NOT coalesce(start_timestamp > window_end, false) END GROUP BY ALL),
+j AS (SELECT coalesce(bd."partition", rd."partition") AS "partition", coalesce(bd.d, rd.d) AS d, coalesce(bc, 0) AS b, coalesce(rc, 0) AS r
+  FROM (SELECT * FROM bd WHERE d IN (SELECT d FROM inside)) bd FULL JOIN rd ON bd."partition" = rd."partition" AND bd.d = rd.d)
+SELECT j."partition", CAST(to_days(CAST(j.d AS INTEGER)) + DATE '1970-01-01' AS DATE) AS day, b AS baseline_count, r AS restored_count,
+  coalesce(pl, 0) AS predicted_loss, b = r OR (b - r = coalesce(pl, 0) AND coalesce(pl, 0) > 0) AS explained
+FROM j LEFT JOIN lo ON lo."partition" = j."partition" AND lo.d = j.d'''

@@ -167,3 +167,72 @@ SELECT coalesce(s.group_id, l.group_id) AS group_id, coalesce(s.topic, l.topic)
   coalesce(s."partition", l."partition") AS "partition", snapshot_offset, live_offset
 FROM s FULL JOIN l ON s.group_id = l.group_id AND s.topic = l.topic AND s."partition" = l."partition"
 WHERE snapshot_offset IS DISTINCT FROM live_offset'''
+
+
+def _plan_detail_sql(which: str) -> str:
+    fn = "min" if which == "earliest" else "max"
+    return f'''
+WITH s AS (SELECT DISTINCT topic, "partition", base_offset, log_bytes, index_max_ts FROM (
+  SELECT *, {fn}(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM broker_segments) WHERE observed_at = m),
+o AS (SELECT DISTINCT topic, "partition", log_start, high_watermark FROM (
+  SELECT *, {fn}(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM partition_offsets) WHERE observed_at = m),
+f AS (SELECT s.*, o.log_start, o.high_watermark, lead(base_offset) OVER (PARTITION BY s.topic, s."partition" ORDER BY base_offset) AS nx
+  FROM s LEFT JOIN o USING (topic, "partition")),
+g AS (SELECT *, coalesce(nx, high_watermark) AS next_base, coalesce(index_max_ts IS NOT NULL AND {NOW_MS} - index_max_ts > {RETENTION_MS}
+     AND coalesce(nx, high_watermark) <= high_watermark AND NOT (nx IS NULL AND base_offset >= high_watermark), false) AS ok FROM f)
+SELECT *, bool_and(ok) OVER (PARTITION BY topic, "partition" ORDER BY base_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS deleted
+FROM g'''
+
+
+PLAN_DETAIL_EARLIEST_SQL = _plan_detail_sql("earliest")
+PLAN_DETAIL_LATEST_SQL = _plan_detail_sql("latest")
+
+
+def _starts_sql(plan: str) -> str:
+    return f'''SELECT topic, "partition", coalesce(min(base_offset) FILTER (WHERE NOT deleted), any_value(high_watermark)) AS pls,
+  any_value(high_watermark) AS hw FROM ({plan}) GROUP BY ALL'''
+
+
+RETENTION_FORECAST_SQL = f'''
+WITH p AS ({PLAN_DETAIL_EARLIEST_SQL}),
+b AS (SELECT topic, "partition", min(base_offset) AS fb, min(base_offset) FILTER (WHERE NOT deleted) AS k0,
+  max(next_base) FILTER (WHERE NOT deleted) AS k1, count(*) FILTER (WHERE deleted) AS ds, count(*) FILTER (WHERE NOT deleted) AS ks,
+  coalesce(sum(log_bytes) FILTER (WHERE deleted), 0) AS db, max(index_max_ts) FILTER (WHERE deleted) AS nd,
+  coalesce(min(base_offset) FILTER (WHERE NOT deleted), any_value(high_watermark)) AS pls FROM p GROUP BY ALL),
+c AS (SELECT b.topic, b."partition", count(*) FILTER (WHERE l."offset" >= fb AND l."offset" < pls) AS dr,
+  count(*) FILTER (WHERE l."offset" >= k0 AND l."offset" < k1) AS kh
+  FROM b JOIN (SELECT DISTINCT topic, "partition", "offset" FROM log_records) l USING (topic, "partition") GROUP BY ALL),
+per AS (SELECT topic, "partition", pls AS new_log_start, ds AS deleted_segments, ks AS kept_segments, db::BIGINT AS deleted_bytes,
+  coalesce(dr, 0) AS deleted_records, nd AS newest_deleted_ts, coalesce(kh, 0) = 0 AS emptied FROM b LEFT JOIN c USING (topic, "partition"))
+SELECT * FROM per
+UNION ALL
+SELECT topic, NULL, NULL, sum(deleted_segments)::BIGINT, sum(kept_segments)::BIGINT, sum(deleted_bytes)::BIGINT,
+  sum(deleted_records)::BIGINT, max(newest_deleted_ts), bool_or(emptied) FROM per GROUP BY topic'''
+
+RETENTION_OUTCOME_SQL = f'''
+WITH p AS ({PLAN_DETAIL_EARLIEST_SQL}),
+st AS ({_starts_sql(PLAN_DETAIL_EARLIEST_SQL)}),
+pr AS (SELECT topic, "partition", coalesce(sum(log_bytes) FILTER (WHERE deleted), 0) AS pb,
+  list_sort(list(base_offset) FILTER (WHERE NOT deleted)) AS surv FROM p GROUP BY ALL),
+s AS (SELECT DISTINCT * FROM broker_segments),
+s0 AS (SELECT * FROM s WHERE observed_at = (SELECT min(observed_at) FROM s x WHERE x.topic = s.topic AND x."partition" = s."partition")),
+s1 AS (SELECT * FROM s WHERE observed_at = (SELECT max(observed_at) FROM s x WHERE x.topic = s.topic AND x."partition" = s."partition")),
+o1 AS (SELECT DISTINCT topic, "partition", log_start FROM (
+  SELECT *, max(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM partition_offsets) WHERE observed_at = m),
+gone AS (SELECT topic, "partition", sum(log_bytes) AS ob FROM s0 WHERE NOT EXISTS (
+  SELECT 1 FROM s1 WHERE s1.topic = s0.topic AND s1."partition" = s0."partition" AND s1.base_offset = s0.base_offset) GROUP BY ALL),
+kept AS (SELECT topic, "partition", list_sort(list(DISTINCT base_offset)) AS after FROM s1 GROUP BY ALL)
+SELECT st.topic, st."partition", pls AS predicted_log_start, o1.log_start AS observed_log_start, pb::BIGINT AS predicted_bytes,
+  coalesce(ob, 0)::BIGINT AS observed_bytes,
+  coalesce(pls = o1.log_start, false) AND pb = coalesce(ob, 0) AND coalesce(after, []) = coalesce(surv, []) AS matches
+FROM st JOIN pr USING (topic, "partition") LEFT JOIN o1 USING (topic, "partition") LEFT JOIN gone USING (topic, "partition")
+LEFT JOIN kept USING (topic, "partition")'''
+
+HEADROOM_SQL = f'''
+WITH st AS ({_starts_sql(PLAN_DETAIL_LATEST_SQL)}),
+n AS (SELECT topic, "partition", max(end_offset) AS na FROM (SELECT DISTINCT * FROM archive_segments) GROUP BY ALL),
+parts AS (SELECT DISTINCT topic, "partition" FROM (
+  SELECT *, max(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM partition_offsets) WHERE observed_at = m)
+SELECT parts.topic, parts."partition", na AS newest_archived, pls AS predicted_log_start,
+  coalesce(na IS NULL OR na + 1 < pls, true) AS behind
+FROM parts LEFT JOIN st USING (topic, "partition") LEFT JOIN n USING (topic, "partition")'''

@@ -29,3 +29,22 @@ def test_archive_and_retention_jobs_match_oracle(spark, sf001, job, sql):
 
 def test_group_snapshot_diff_matches_oracle(spark, sf001):
     assert_same(R.compare_group_snapshot(spark, sf001), sf001, R.GROUP_SNAPSHOT_DIFF_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [(R.retention_forecast, R.RETENTION_FORECAST_SQL),
+                                     (R.retention_check, R.RETENTION_OUTCOME_SQL),
+                                     (R.backup_headroom, R.HEADROOM_SQL)],
+                         ids=["retention_forecast", "retention_check", "backup_headroom"])
+def test_retention_outcomes_match_oracle(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", [(C.archive_covers, C.ARCHIVE_SPAN_SQL),
+                                     (C.archive_coverage, C.COVERAGE_ROLLUP_SQL),
+                                     (C.manifest_continuity, C.UNCOVERED_RANGES_SQL),
+                                     (C.archive_prune_age, C.AGE_PRUNE_RANGES_SQL),
+                                     (C.archive_prune_size, C.SIZE_PRUNE_SQL)],
+                         ids=["archive_covers", "archive_coverage", "manifest_continuity", "archive_prune_age",
+                              "archive_prune_size"])
+def test_archive_spans_match_oracle(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)

@@ -33,3 +33,15 @@ def test_published_audit_window(spark):
     assert w["window_start"] == 1765929600000
     assert w["exact_start"] == 1765929600000 + 259200000
     assert w["window_end"] == 1789531200000 + 259200000
+
+
+def test_reconcile_and_restore_checks_match_oracle(spark, sf001):
+    from offsetvault.plans import archive_checks as C
+    from offsetvault.plans import streaming as S
+    from offsetvault.plans.baseline import WHOLE_LOG_DAY_FINGERPRINTS_SQL
+
+    assert_same(R.restored_day_digests(spark, sf001), sf001, R.RESTORED_BUCKETS_SQL)
+    assert_same(R.provenance_audit(spark, sf001), sf001, R.PROVENANCE_DEFECTS_SQL)
+    assert_same(R.verify_restore(spark, sf001), sf001, R.RESTORE_DAYS_SQL)
+    assert_same(C.reconcile_archive(spark, sf001), sf001, C.RECONCILE_DAYS_SQL)
+    assert_same(S.incremental_archive(spark, sf001), sf001, WHOLE_LOG_DAY_FINGERPRINTS_SQL)
