@@ -1,70 +1,74 @@
-"""The producer's murmur2 key hash as Spark expressions, to check where keyed records belong.
+"""The producer's murmur2 key hash, to check where keyed records belong.
 
-Spark's built-in ``hash`` is Murmur3 and gives other values, so the 32-bit murmur2 with seed
-0x9747b28c is spelt out over 4-byte little-endian words. Every product of two 32-bit values
-fits in a signed long, so masking after each step keeps exact 32-bit arithmetic.
+Spark's built-in ``hash`` is Murmur3 and gives other values. murmur2 (32-bit, seed
+0x9747b28c) runs here as a vectorised numpy routine inside an Arrow-batched pandas UDF: keys
+of a batch are padded into one byte matrix and mixed a 4-byte word column at a time with
+uint32 arithmetic, so Python does work per word position, not per key.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEED = 0x9747B28C
 MULTIPLIER = 0x5BD1E995
-MASK32 = 0xFFFFFFFF
 
 
-def _byte(hexstr: Column, index: Column) -> Column:
-    """Unsigned byte at 0-based ``index`` of a value given as its hex string."""
-    return F.conv(F.substring(hexstr, index * 2 + 1, 2), 16, 10).cast("long")
-
-
-def _mul(a: Column) -> Column:
-    return (a * F.lit(MULTIPLIER)).bitwiseAND(F.lit(MASK32))
-
-
-def murmur2_unsigned(key: Column) -> Column:
-    """murmur2 of a binary key as an unsigned 32-bit value in a long; null for a null key."""
-    hx = F.hex(key)
-    n = F.octet_length(key).cast("long")
-    words = F.sequence(F.lit(0), (n / 4).cast("long").cast("int") - 1)
-
-    def word(i: Column) -> Column:
-        return (_byte(hx, i * 4)
-                .bitwiseOR(F.shiftleft(_byte(hx, i * 4 + 1), 8))
-                .bitwiseOR(F.shiftleft(_byte(hx, i * 4 + 2), 16))
-                .bitwiseOR(F.shiftleft(_byte(hx, i * 4 + 3), 24)))
-
-    def mix(h: Column, i: Column) -> Column:
-        k = _mul(word(i))
-        k = k.bitwiseXOR(F.shiftright(k, 24))
-        k = _mul(k)
-        return _mul(h).bitwiseXOR(k)
-
-    start = F.lit(SEED).cast("long").bitwiseXOR(n).bitwiseAND(F.lit(MASK32))
-    h = F.aggregate(F.when(n >= 4, words).otherwise(F.array().cast("array<int>")), start, mix)
-
-    tail_at = (n - n % 4).cast("int")
-    rem = n % 4
-    t2 = F.when(rem >= 3, F.shiftleft(_byte(hx, tail_at + 2), 16)).otherwise(F.lit(0).cast("long"))
-    t1 = F.when(rem >= 2, F.shiftleft(_byte(hx, tail_at + 1), 8)).otherwise(F.lit(0).cast("long"))
-    t0 = F.when(rem >= 1, _byte(hx, tail_at)).otherwise(F.lit(0).cast("long"))
-    tailed = h.bitwiseXOR(t2).bitwiseXOR(t1).bitwiseXOR(t0)
-    h = F.when(rem > 0, _mul(tailed)).otherwise(h)
-
-    h = h.bitwiseXOR(F.shiftright(h, 13))
-    h = _mul(h)
-    h = h.bitwiseXOR(F.shiftright(h, 15))
-    return F.when(key.isNotNull(), h)
+def murmur2_array(keys: list) -> np.ndarray:
+    """Signed 32-bit murmur2 of each key (bytes); entries for None keys are 0."""
+    n = len(keys)
+    if n == 0:
+        return np.zeros(0, dtype=np.int32)
+    lens = np.fromiter((0 if k is None else len(k) for k in keys), dtype=np.int64, count=n)
+    width = max(4, int(-(-int(lens.max()) // 4) * 4))
+    raw = b"".join((b"" if k is None else bytes(k)).ljust(width, b"\0") for k in keys)
+    buf = np.frombuffer(raw, dtype=np.uint8).reshape(n, width)
+    words = buf.view("<u4")
+    m = np.uint32(MULTIPLIER)
+    with np.errstate(over="ignore"):
+        h = np.uint32(SEED) ^ lens.astype(np.uint32)
+        full = lens // 4
+        for j in range(words.shape[1]):
+            k = words[:, j] * m
+            k ^= k >> np.uint32(24)
+            k *= m
+            mixed = (h * m) ^ k
+            h = np.where(j < full, mixed, h)
+        rem = lens % 4
+        at = (lens - rem).astype(np.int64)
+        rows = np.arange(n)
+
+        def byte(off: int) -> np.ndarray:
+            idx = np.minimum(at + off, width - 1)
+            return buf[rows, idx].astype(np.uint32)
+
+        h = h ^ np.where(rem >= 3, byte(2) << np.uint32(16), np.uint32(0))
+        h = h ^ np.where(rem >= 2, byte(1) << np.uint32(8), np.uint32(0))
+        h = h ^ np.where(rem >= 1, byte(0), np.uint32(0))
+        h = np.where(rem > 0, h * m, h)
+        h ^= h >> np.uint32(13)
+        h *= m
+        h ^= h >> np.uint32(15)
+    return h.astype(np.uint32).view(np.int32)
+
+
+@F.pandas_udf(T.IntegerType())
+def _murmur2_udf(keys: pd.Series) -> pd.Series:
+    values = keys.tolist()
+    out = pd.Series(murmur2_array(values), dtype="Int32")
+    out[keys.isna().to_numpy()] = pd.NA
+    return out
 
 
 def murmur2(key: Column) -> Column:
-    """murmur2 as the signed 32-bit int producers report."""
-    u = murmur2_unsigned(key)
-    return F.when(u >= F.lit(1 << 31), u - F.lit(1 << 32)).otherwise(u).cast("int")
+    """murmur2 of a binary key as the signed 32-bit int producers report; null for a null key."""
+    return _murmur2_udf(key)
 
 
 def key_partition(key: Column, partitions: Column) -> Column:
     """Partition a keyed producer picks: positive murmur2 modulo the partition count."""
-    return F.pmod(murmur2_unsigned(key).bitwiseAND(F.lit(0x7FFFFFFF)), partitions.cast("long")).cast("int")
+    return F.pmod(murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF)), partitions.cast("int")).cast("int")

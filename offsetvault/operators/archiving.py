@@ -30,29 +30,30 @@ def segments_per_object(segment_max_bytes: int, min_object_bytes: int) -> int:
 
 def roll_segments(records: DataFrame, segment_max_bytes: int, width: int = bins.DEFAULT_WIDTH,
                   per_object: int = 1) -> DataFrame:
-    """Each de-duplicated record with ``size``, ``segment_start`` (first offset of its segment)
-    and ``object_start`` (first offset of the object holding its segment: ``per_object``
-    consecutive segments share one object, so object boundaries are segment boundaries)."""
+    """Each de-duplicated record with ``size``, its segment number ``run`` and object number
+    ``obj`` within the partition: ``per_object`` consecutive segments share one object, so
+    object boundaries are segment boundaries. No window over segments is needed."""
     b = bins.binned(records, width, RECORD_COLUMNS)
     b = b.withColumn("size", record_size(F.col("key"), F.col("value"), F.col("headers")))
     b = bins.with_running_sum_before(b, "size", "_before")
-    b = b.withColumn("_run", F.floor(F.col("_before") / F.lit(segment_max_bytes)).cast("long"))
-    b = b.withColumn("_obj", F.floor(F.col("_run") / F.lit(per_object)).cast("long"))
-    run = Window.partitionBy("topic", "partition", "_run")
-    obj = Window.partitionBy("topic", "partition", "_obj")
-    return (b.withColumn("segment_start", F.min("offset").over(run))
-            .withColumn("object_start", F.min("offset").over(obj)).drop("_bin", "_before", "_run", "_obj"))
+    b = b.withColumn("run", F.floor(F.col("_before") / F.lit(segment_max_bytes)).cast("long"))
+    return b.withColumn("obj", F.floor(F.col("run") / F.lit(per_object)).cast("long")).drop("_bin", "_before")
 
 
-def segment_rows(rolled: DataFrame) -> DataFrame:
+def with_segment_start(rolled: DataFrame) -> DataFrame:
+    """Adds ``segment_start``, the first offset of each record's segment (for naming segments by
+    start offset, as an append-only archive does)."""
+    return rolled.withColumn("segment_start", F.min("offset").over(Window.partitionBy("topic", "partition", "run")))
+
+
+def segment_rows(rolled: DataFrame, keys: tuple[str, ...] = ("run", "obj")) -> DataFrame:
     """One manifest row per segment: offsets, count, first/last and min/max times, record bytes."""
-    keys = ["topic", "partition", "segment_start"] + (["object_start"] if "object_start" in rolled.columns else [])
-    return rolled.groupBy(*keys).agg(
+    return rolled.groupBy("topic", "partition", *keys).agg(
         F.min("offset").alias("start_offset"), F.max("offset").alias("end_offset"),
         F.count("*").alias("record_count"),
         F.min_by("ts_ms", "offset").alias("start_timestamp"), F.max_by("ts_ms", "offset").alias("end_timestamp"),
         F.min("ts_ms").alias("min_ts"), F.max("ts_ms").alias("max_ts"),
-        F.sum("size").alias("uncompressed_size")).drop("segment_start")
+        F.sum("size").alias("uncompressed_size"))
 
 
 def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_id: str, segment_max_bytes: int,
@@ -60,7 +61,7 @@ def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_i
                   created_at_ms: int | None = None, min_object_bytes: int = 8 << 20) -> DataFrame:
     """Archive ``records`` under ``target`` and return the manifest rows.
 
-    Layout: ``segments/topic=/partition=/object=<first offset>`` Parquet objects holding whole
+    Layout: ``segments/topic=/partition=/object=<number>`` Parquet objects holding whole
     segments (one segment per object once segments reach ``min_object_bytes``), ``topics``
     (captured configuration), ``consumer-groups-snapshot`` and, last, ``manifest``: one row
     per segment with its object, offsets, times, sizes and content hash. Refuses a target that
@@ -69,14 +70,18 @@ def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_i
     if path_exists(spark, target):
         raise FileExistsError(f"archive target {target} is not empty")
     per_object = segments_per_object(segment_max_bytes, min_object_bytes)
-    rolled = roll_segments(records, segment_max_bytes, per_object=per_object).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = rolled.select(
-        "topic", "partition", F.col("object_start").alias("object"), F.col("segment_start").alias("segment"),
+    rolled = roll_segments(records, segment_max_bytes, per_object=per_object)
+    # One exchange: objects are written from this partitioning, and since each segment is a
+    # contiguous run inside its object, segment hashes are taken from the same sorted rows.
+    placed = (rolled.repartition("topic", "partition", "obj").sortWithinPartitions("topic", "partition", "obj", "offset")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    stored = placed.select(
+        "topic", "partition", F.col("obj").alias("object"), F.col("run").alias("segment"),
         "offset", "ts_ms", "ts_type", "key", "value",
         F.concat("headers", provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                F.lit(cluster))).alias("headers"))
-    (stored.repartition("topic", "partition", "object").sortWithinPartitions("topic", "partition", "object", "offset")
-     .write.option("compression", "zstd").partitionBy("topic", "partition", "object").parquet(f"{target}/segments"))
+    (stored.write.option("compression", "zstd").partitionBy("topic", "partition", "object")
+     .parquet(f"{target}/segments"))
     topics.write.parquet(f"{target}/topics")
     groups.write.parquet(f"{target}/consumer-groups-snapshot")
     # Object sizes from a listing (file contents are not read) and a content hash per segment:
@@ -85,25 +90,25 @@ def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_i
              .option("recursiveFileLookup", "true").load(f"{target}/segments")
              .select(F.regexp_extract("path", r"topic=([^/]+)/partition=", 1).alias("topic"),
                      F.regexp_extract("path", r"partition=(-?[0-9]+)/", 1).cast("int").alias("partition"),
-                     F.regexp_extract("path", r"object=(-?[0-9]+)/", 1).cast("long").alias("object_start"), "length")
-             .groupBy("topic", "partition", "object_start").agg(F.sum("length").alias("object_size")))
-    fp = rolled.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
+                     F.regexp_extract("path", r"object=(-?[0-9]+)/", 1).cast("long").alias("obj"), "length")
+             .groupBy("topic", "partition", "obj").agg(F.sum("length").alias("object_size")))
+    fp = placed.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                      F.col("key"), F.col("value"), F.col("headers")))
-    hashes = ordered_digest(fp, ["topic", "partition", "segment_start"], ["offset"], "cbytes", "ts_ms", "offset").select(
-        "topic", "partition", F.col("segment_start").alias("start_offset"), "sha256")
-    seg = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start", "object_start"))
+    hashes = ordered_digest(fp, ["topic", "partition", "run"], ["offset"], "cbytes", "ts_ms", "offset",
+                            presorted=True).select("topic", "partition", "run", "sha256")
+    seg = segment_rows(placed.select("topic", "partition", "offset", "ts_ms", "size", "run", "obj"))
     created = F.lit(created_at_ms).cast("long") if created_at_ms is not None else F.unix_millis(F.current_timestamp())
-    manifest = (seg.join(sizes, ["topic", "partition", "object_start"], "left")
-                .join(hashes, ["topic", "partition", "start_offset"], "left")
+    manifest = (seg.join(sizes, ["topic", "partition", "obj"], "left")
+                .join(hashes, ["topic", "partition", "run"], "left")
                 .select(F.lit(backup_id).alias("backup_id"), "topic", "partition",
                         F.format_string(f"{backup_id}/segments/topic=%s/partition=%d/object=%d", "topic", "partition",
-                                        "object_start").alias("object_key"),
+                                        "obj").alias("object_key"),
                         *SEGMENT_COLUMNS[2:], F.col("uncompressed_size").cast("long"),
                         F.when(F.lit(per_object == 1), F.col("object_size")).cast("long").alias("compressed_size"),
                         F.col("object_size").cast("long"), "sha256",
                         F.timestamp_millis(created).alias("uploaded_at")))
     manifest.write.parquet(f"{target}/manifest")
-    rolled.unpersist()
+    placed.unpersist()
     return spark.read.parquet(f"{target}/manifest")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offsetvault.functions.paths import path_exists
 from offsetvault.functions.records import provenance_entries
-from offsetvault.operators.archiving import RECORD_COLUMNS, roll_segments, segment_rows
+from offsetvault.operators.archiving import RECORD_COLUMNS, roll_segments, segment_rows, with_segment_start
 
 KEY = ["topic", "partition", "offset"]
 
@@ -66,7 +66,7 @@ def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source")
                               "left_semi")
                         .select(*KEY))
                 fresh = records.join(held, KEY, "left_anti")
-            rolled = roll_segments(fresh, segment_max_bytes).persist()
+            rolled = with_segment_start(roll_segments(fresh, segment_max_bytes)).persist()
             stored = rolled.select(
                 "topic", "partition", F.col("segment_start").alias("segment"), "offset", "ts_ms", "ts_type", "key",
                 "value", F.concat("headers", provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"),
@@ -74,8 +74,8 @@ def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source")
             (stored.repartition("topic", "partition", "segment").sortWithinPartitions("topic", "partition", "segment", "offset")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
              .partitionBy("topic", "partition", "segment").parquet(f"{archive}/segments"))
-            manifest = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start")).drop(
-                "segment_start")
+            manifest = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start"),
+                                    keys=("segment_start",)).drop("segment_start")
             (manifest.withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{archive}/manifest"))
