@@ -22,12 +22,13 @@ def manifest_rows(segments: DataFrame) -> DataFrame:
     return segments.dropDuplicates()
 
 
-def segment_records(log: DataFrame, segments: DataFrame, columns: list[str], width: int | None = None) -> DataFrame:
+def segment_records(log: DataFrame, segments: DataFrame, columns: list[str], width: int | None = None,
+                    keep_bin: bool = False) -> DataFrame:
     """Each de-duplicated log record joined to every archive segment whose offset range holds it."""
     seg = manifest_rows(segments)
     width = width or bins.width_for_spans(seg, "start_offset", "end_offset")
     recs = bins.binned(log, width, columns)
-    return bins.members(recs, seg, "start_offset", "end_offset", width)
+    return bins.members(recs, seg, "start_offset", "end_offset", width, keep_bin=keep_bin)
 
 
 def backup_partitions(topics: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -54,11 +54,13 @@ def explode_bins(segments: DataFrame, start: str, end: str, width: int) -> DataF
 
 
 def members(records: DataFrame, segments: DataFrame, start: str, end: str, width: int,
-            how: str = "inner") -> DataFrame:
+            how: str = "inner", keep_bin: bool = False) -> DataFrame:
     """Records joined to every segment whose inclusive ``[start, end]`` holds their offset.
 
     ``records`` carry ``_bin`` at this width (see ``binned``); ``segments`` carry topic and
     partition. The join is an equi-join on (topic, partition, bin) plus the range condition.
+    With ``keep_bin`` the record's ``_bin`` is kept, so later steps keyed by it reuse the join's
+    partitioning.
     """
     seg = explode_bins(segments, start, end, width)
     r = records.alias("r")
@@ -68,7 +70,7 @@ def members(records: DataFrame, segments: DataFrame, start: str, end: str, width
             & (F.col("r.offset") >= F.col(f"s.{start}")) & (F.col("r.offset") <= F.col(f"s.{end}")))
     joined = r.join(s, cond, how)
     seg_cols = [c for c in segments.columns if c not in ("topic", "partition")]
-    rec_cols = [c for c in records.columns if c != "_bin"]
+    rec_cols = [c for c in records.columns if keep_bin or c != "_bin"]
     return joined.select(*[F.col(f"r.{c}") for c in rec_cols], *[F.col(f"s.{c}") for c in seg_cols])
 
 

@@ -89,10 +89,9 @@ def full_restore(spark: SparkSession, folder: str, out_dir: str | None = None, b
     for row in targets:
         refuse_existing(spark, f"{out}/topics/topic={row['topic']}{target_suffix}", "target topic")
     recs = segment_records(t.log_records, seg.select("backup_id", "topic", "partition", "start_offset", "end_offset"),
-                           RECORD_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
+                           RECORD_COLUMNS, keep_bin=True).dropDuplicates(["topic", "partition", "_bin", "offset"])
     width = bins.DEFAULT_WIDTH
-    recs = (recs.withColumnRenamed("offset", "source_offset")
-            .withColumn("_bin", bins.offset_bin(F.col("source_offset"), width)))
+    recs = recs.withColumnRenamed("offset", "source_offset")
     numbered = bins.dense_numbering(recs, "source_offset", "offset", keys=("topic", "partition")).drop("_bin")
     restored = numbered.select(
         F.concat(F.col("topic"), F.lit(target_suffix)).alias("target"), "topic", "partition", "offset", "ts_ms",
