@@ -185,19 +185,19 @@ def schema_migration(used: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def table_to_log(events: DataFrame, partitions: int, first_id: int, second_id: int, share_first: float = 0.7,
-                 day_ms: int = 86_400_000) -> DataFrame:
+                 bucket_ms: int = 3_600_000) -> DataFrame:
     """Keyed log of a table of events: murmur2 partition of the key, dense offsets per partition
     in (time, id) order, values framed with a schema ID (``first_id`` for the first share of
     each partition, ``second_id`` after).
 
-    Offsets are numbered within (partition, day) and shifted by the counts of earlier days, so no
-    task has to hold a whole partition.
+    Offsets are numbered within (partition, hour) and shifted by the counts of earlier hours, so
+    no task has to hold a whole partition, even one a hot key fills.
     """
     ts_ms = F.floor(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)") / 1000).cast("long")
     key = F.encode(F.format_string("dev-%05d", F.col("user_id")), "UTF-8")
     e = (events.select("event_id", "props", ts_ms.alias("ts_ms"), key.alias("key"))
          .withColumn("partition", key_partition(F.col("key"), F.lit(partitions)))
-         .withColumn("_bin", F.floor(F.col("ts_ms") / F.lit(day_ms)).cast("long")))
+         .withColumn("_bin", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long")))
     w = Window.partitionBy("partition", "_bin").orderBy("ts_ms", "event_id")
     inner = e.withColumn("_r", F.row_number().over(w) - 1)
     summ = e.groupBy("partition", "_bin").agg(F.count("*").alias("_c"))
