@@ -409,3 +409,14 @@ def manifest_documents(topics: DataFrame, segments: DataFrame, ranges: DataFrame
                                         F.array_sort(F.collect_list("t"), by_name).alias("topics"))
     manifest = F.to_json(F.struct(F.unix_millis("created_at").alias("created_at"), "topics"), {"ignoreNullFields": "false"})
     return doc.select("backup_id", "created_at", manifest.alias("manifest"))
+
+
+def apply_prune(segments: DataFrame, dropped: DataFrame, cutoff: int, pruned_at_ms: int,
+                reason: str = "age") -> tuple[DataFrame, DataFrame]:
+    """The manifest without the dropped segments, and the pruned ranges to record (inclusive
+    ends, with segment and byte counts, the cutoff and the time of the prune)."""
+    kept = manifest_rows(segments).join(dropped.select("object_key"), "object_key", "left_anti")
+    ranges = merge_ranges(dropped).select(
+        *BK, F.lit("pruned").alias("kind"), "start_offset", "end_offset", F.lit(reason).alias("reason"), "segments",
+        "bytes", F.lit(cutoff).cast("long").alias("cutoff_timestamp"), F.lit(pruned_at_ms).cast("long").alias("recorded_at"))
+    return kept, ranges

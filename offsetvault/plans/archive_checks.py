@@ -72,10 +72,22 @@ def archive_cost(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_cost(Tables(spark, folder).archive_segments)
 
 
-def archive_prune_age(spark: SparkSession, folder: str, cutoff: int = SINCE_MS, keep_segments: int = 3) -> DataFrame:
-    """Merged ranges an age-based prune drops (a plan: nothing is deleted)."""
-    plan = A.age_prune_plan(Tables(spark, folder).archive_segments, cutoff, keep_segments)
-    return A.merge_ranges(plan)
+def archive_prune_age(spark: SparkSession, folder: str, cutoff: int = SINCE_MS, keep_segments: int = 3,
+                      out_dir: str | None = None, pruned_at_ms: int = NOW_MS) -> DataFrame:
+    """Plan and apply an age-based prune: writes the rewritten manifest first, then the pruned
+    ranges (with cutoff and time), then the list of objects the store may delete; returns the
+    merged ranges. Objects themselves are deleted by the store, after the manifest."""
+    t = Tables(spark, folder)
+    out = out_dir or fresh_dir(spark, "prune")
+    t.archive_segments.transform(lambda s: A.age_prune_plan(s, cutoff, keep_segments)).write.parquet(f"{out}/dropped")
+    dropped = spark.read.parquet(f"{out}/dropped")
+    kept, ranges = A.apply_prune(t.archive_segments, dropped, cutoff, pruned_at_ms)
+    kept.write.parquet(f"{out}/manifest")
+    ranges.write.parquet(f"{out}/pruned_ranges")
+    added = spark.read.parquet(f"{out}/pruned_ranges")
+    t.archive_ranges.dropDuplicates().unionByName(added).write.parquet(f"{out}/archive_ranges")
+    dropped.select("backup_id", "object_key").write.parquet(f"{out}/objects_to_delete")
+    return added.select(*A.BK, "start_offset", "end_offset", "segments", "bytes")
 
 
 def archive_prune_size(spark: SparkSession, folder: str, keep_segments: int = 3) -> DataFrame:
