@@ -322,3 +322,18 @@ FROM b FULL JOIN a ON a.backup_id = b.backup_id AND a.topic = b.topic AND a."par
 
 
 RECONCILE_DAYS_SQL = _reconcile_sql()
+
+
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest documents assembled from the archive tables, parsed back into segment rows."""
+    from offsetvault.sources.manifests import manifest_segments, parse_documents
+
+    t = Tables(spark, folder)
+    docs = A.manifest_documents(t.archive_topics, t.archive_segments, t.archive_ranges)
+    return manifest_segments(parse_documents(docs))
+
+
+MANIFEST_SEGMENT_ROWS_SQL = '''
+SELECT DISTINCT backup_id, topic, "partition", object_key, start_offset, end_offset, record_count, start_timestamp,
+  end_timestamp, uncompressed_size, compressed_size FROM archive_segments
+WHERE backup_id IN (SELECT backup_id FROM archive_topics)'''

@@ -127,3 +127,21 @@ def test_manifest_documents_hold_the_tables(spark, sf001):
                 pruned = [r for r in ranges if r["backup_id"] == b and r["topic"] == t["name"]
                           and r["partition"] == p["partition_id"] and r["kind"] == "pruned"]
                 assert len(p["pruned"]) == len(pruned)
+
+
+def test_manifest_documents_round_trip(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from offsetvault.sources.manifests import manifest_ranges, manifest_topics, parse_documents
+    from tests.conftest import assert_same
+
+    assert_same(C.read_manifests(spark, sf001), sf001, C.MANIFEST_SEGMENT_ROWS_SQL)
+    t = spark.read.parquet(f"{sf001}/archive_topics.parquet")
+    docs = parse_documents(C.manifest_documents(spark, sf001))
+    back = manifest_ranges(docs)
+    assert back.count() == spark.read.parquet(f"{sf001}/archive_ranges.parquet").dropDuplicates().count()
+    tops = manifest_topics(docs).select("backup_id", "topic", "original_partition_count",
+                                        F.to_json("configurations").alias("c"))
+    want = t.select("backup_id", "topic", "original_partition_count",
+                    F.to_json(F.array_sort("configurations")).alias("c"))
+    assert sorted(tops.collect()) == sorted(want.collect())
