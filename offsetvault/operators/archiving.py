@@ -127,3 +127,52 @@ def captured_topics(topics: DataFrame, offsets: DataFrame, backup_id: str, overr
                     "original_partition_count",
                     F.concat(F.coalesce(kept, F.array().cast("array<struct<name:string,value:string>>")), added)
                     .alias("configurations")))
+
+
+def stored_records(spark: SparkSession, target: str) -> DataFrame:
+    """Records of an archive written by ``write_archive``, with their object and segment numbers."""
+    return spark.read.parquet(f"{target}/segments")
+
+
+def verify_archive_content(spark: SparkSession, target: str) -> DataFrame:
+    """Per manifest segment: whether the stored rows give back its count, offsets and content hash.
+
+    Status is 'ok', 'missing' (no stored rows), or 'count_mismatch', 'offset_mismatch',
+    'hash_mismatch' in that order. Rows whose segment the manifest lacks are reported as
+    'unlisted'. One exchange per check: the ordered hash of each segment's rows.
+    """
+    manifest = spark.read.parquet(f"{target}/manifest")
+    rows = stored_records(spark, target).withColumnRenamed("object", "obj").withColumnRenamed("segment", "run")
+    fp = rows.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
+                                                   F.col("key"), F.col("value"), F.col("headers")))
+    got = ordered_digest(fp, ["topic", "partition", "obj", "run"], ["offset"], "cbytes", "ts_ms", "offset")
+    key = F.regexp_extract("object_key", r"object=(-?[0-9]+)$", 1).cast("long")
+    m = manifest.withColumn("obj", key).alias("m")
+    g = got.alias("g")
+    j = m.join(g, (F.col("m.topic") == F.col("g.topic")) & (F.col("m.partition") == F.col("g.partition"))
+               & (F.col("m.obj") == F.col("g.obj")) & (F.col("m.start_offset") == F.col("g.first_offset")), "full_outer")
+    status = (F.when(F.col("m.object_key").isNull(), "unlisted").when(F.col("g.count").isNull(), "missing")
+              .when(F.col("g.count") != F.col("m.record_count"), "count_mismatch")
+              .when(F.col("g.last_offset") != F.col("m.end_offset"), "offset_mismatch")
+              .when(~F.col("g.sha256").eqNullSafe(F.col("m.sha256")), "hash_mismatch").otherwise("ok"))
+    return j.select(F.coalesce("m.topic", "g.topic").alias("topic"), F.coalesce("m.partition", "g.partition").alias("partition"),
+                    F.coalesce("m.start_offset", "g.first_offset").alias("start_offset"),
+                    F.col("m.object_key").alias("object_key"), status.alias("status"))
+
+
+def replicate_archive(spark: SparkSession, source: str, replica: str) -> DataFrame:
+    """Copy an archive to ``replica``: only objects the replica lacks are copied, then the
+    metadata, and the replica's manifest last. Returns the replica's content check."""
+    from offsetvault.functions.paths import path_exists as exists
+
+    src = stored_records(spark, source)
+    have = (stored_records(spark, replica).select("topic", "partition", "object").distinct()
+            if exists(spark, f"{replica}/segments") else None)
+    todo = src if have is None else src.join(have, ["topic", "partition", "object"], "left_anti")
+    (todo.repartition("topic", "partition", "object").sortWithinPartitions("topic", "partition", "object", "offset")
+     .write.mode("append").option("compression", "zstd").partitionBy("topic", "partition", "object")
+     .parquet(f"{replica}/segments"))
+    for part in ("topics", "consumer-groups-snapshot", "manifest"):
+        if not exists(spark, f"{replica}/{part}"):
+            spark.read.parquet(f"{source}/{part}").write.parquet(f"{replica}/{part}")
+    return verify_archive_content(spark, replica)

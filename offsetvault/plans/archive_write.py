@@ -71,3 +71,21 @@ FROM b GROUP BY topic, "partition", run'''
 
 ROLLED_SEGMENTS_SQL = _segments_sql(False)
 ROLLED_SEGMENTS_SINCE_SQL = _segments_sql(True)
+
+
+def verify_archive_content(spark: SparkSession, folder: str, out_dir: str | None = None,
+                           segment_max_bytes: int = SEGMENT_MAX_BYTES) -> DataFrame:
+    """Archive the log, then check every segment against the rows read back from its object."""
+    out = out_dir or fresh_dir(spark, "archive")
+    archive_backup(spark, folder, out_dir=out, backup_id="backup-full", segment_max_bytes=segment_max_bytes)
+    return AW.verify_archive_content(spark, f"{out}/backup-full")
+
+
+def replicate_archive(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      segment_max_bytes: int = SEGMENT_MAX_BYTES) -> DataFrame:
+    """Archive the log, copy the archive to a replica twice (the second copy finds nothing to
+    copy), and check the replica's content against its manifest."""
+    out = out_dir or fresh_dir(spark, "archive")
+    archive_backup(spark, folder, out_dir=out, backup_id="backup-full", segment_max_bytes=segment_max_bytes)
+    AW.replicate_archive(spark, f"{out}/backup-full", f"{out}/replica/backup-full")
+    return AW.replicate_archive(spark, f"{out}/backup-full", f"{out}/replica/backup-full")

@@ -35,3 +35,30 @@ def test_archive_round_trip_keeps_records(spark, sf001, tmp_path):
     assert manifest.agg(F.sum("record_count")).first()[0] == src.count()
     with pytest.raises(FileExistsError):
         AW.archive_backup(spark, sf001, out_dir=out, backup_id="b1")
+
+
+def test_written_archive_verifies_and_replicates(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from offsetvault.operators import archiving as W
+
+    out = str(tmp_path / "a")
+    manifest = AW.archive_backup(spark, sf001, out_dir=out, backup_id="b")
+    check = AW.verify_archive_content(spark, sf001, out_dir=str(tmp_path / "v"))
+    assert {r["status"] for r in check.collect()} == {"ok"} and check.count() == manifest.count()
+    rep = AW.replicate_archive(spark, sf001, out_dir=str(tmp_path / "r"))
+    assert {r["status"] for r in rep.collect()} == {"ok"} and rep.count() == manifest.count()
+    # A replica object damaged for the test: rows of one object rewritten with one record dropped.
+    src = W.stored_records(spark, f"{out}/b")
+    first = src.select("topic", "partition", "object").orderBy("topic", "partition", "object").first()
+    damaged = str(tmp_path / "damaged")
+    spark.read.parquet(f"{out}/b/manifest").write.parquet(f"{damaged}/manifest")
+    one = src.filter((F.col("topic") == first["topic"]) & (F.col("partition") == first["partition"])
+                     & (F.col("object") == first["object"]))
+    lowest = one.agg(F.min("offset")).first()[0]
+    rest = src.filter(~((F.col("topic") == first["topic"]) & (F.col("partition") == first["partition"])
+                        & (F.col("object") == first["object"])))
+    rest.unionByName(one.filter(F.col("offset") != lowest + 1)).write.partitionBy("topic", "partition", "object").parquet(
+        f"{damaged}/segments")
+    bad = [r for r in W.verify_archive_content(spark, damaged).collect() if r["status"] != "ok"]
+    assert len(bad) == 1 and bad[0]["status"] == "count_mismatch"
