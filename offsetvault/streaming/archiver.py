@@ -22,6 +22,8 @@ from offsetvault.functions.records import provenance_entries
 from offsetvault.operators.archiving import RECORD_COLUMNS, roll_segments, segment_rows, with_segment_start
 
 KEY = ["topic", "partition", "offset"]
+# Offset ranges turned into literal scan filters at most; larger batches join on the ranges.
+MAX_LITERAL_RANGES = 256
 
 
 def log_stream(spark: SparkSession, folder: str, table: str = "log_records", max_files_per_trigger: int | None = None):
@@ -50,17 +52,24 @@ def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source")
         spark = batch.sparkSession
         records = batch.select(*KEY, *RECORD_COLUMNS).dropDuplicates(KEY).persist()
         try:
-            bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+            spans = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+            bounds = spans.limit(MAX_LITERAL_RANGES + 1).collect()
             if not bounds:
                 return
             published = _published(spark, archive, batch_id)
             fresh = records
             if published is not None and path_exists(spark, f"{archive}/segments"):
-                cond = F.lit(False)
-                for b in bounds:
-                    cond = cond | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
-                                   & F.col("offset").between(b["lo"], b["hi"]))
-                held = (spark.read.parquet(f"{archive}/segments").filter(cond)
+                stored = spark.read.parquet(f"{archive}/segments")
+                if len(bounds) <= MAX_LITERAL_RANGES:
+                    cond = F.lit(False)
+                    for b in bounds:
+                        cond = cond | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
+                                       & F.col("offset").between(b["lo"], b["hi"]))
+                    stored = stored.filter(cond)
+                else:
+                    stored = (stored.join(F.broadcast(spans), ["topic", "partition"])
+                              .filter(F.col("offset").between(F.col("lo"), F.col("hi"))).drop("lo", "hi"))
+                held = (stored
                         .withColumnRenamed("segment", "start_offset")
                         .join(published.select("topic", "partition", "start_offset"), ["topic", "partition", "start_offset"],
                               "left_semi")

@@ -45,3 +45,35 @@ def test_reconcile_and_restore_checks_match_oracle(spark, sf001):
     assert_same(R.verify_restore(spark, sf001), sf001, R.RESTORE_DAYS_SQL)
     assert_same(C.reconcile_archive(spark, sf001), sf001, C.RECONCILE_DAYS_SQL)
     assert_same(S.incremental_archive(spark, sf001), sf001, WHOLE_LOG_DAY_FINGERPRINTS_SQL)
+
+
+def test_full_restore_keeps_every_day_fingerprint(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from offsetvault.operators.fingerprint import restored_day_digests
+    from offsetvault.operators.verify import archived_day_digests
+
+    out = str(tmp_path / "full")
+    R.full_restore(spark, sf001, out_dir=out)
+    restored = spark.read.parquet(f"{out}/topics").filter(F.col("topic") == "plant-telemetry-00-restored")
+    got = sorted(tuple(r) for r in restored_day_digests(restored).collect())
+    seg = spark.read.parquet(f"{sf001}/archive_segments.parquet").filter(
+        (F.col("backup_id") == "bk-00-full") & (F.col("topic") == "plant-telemetry-00"))
+    log = spark.read.parquet(f"{sf001}/log_records.parquet")
+    want = sorted(tuple(r) for r in archived_day_digests(log, seg).drop("backup_id", "topic").collect())
+    assert got == want
+    groups = spark.read.parquet(f"{out}/group_offsets").collect()
+    assert groups and all(g["target_offset"] >= 0 for g in groups)
+
+
+def test_observed_loss_equals_predicted_loss(spark, sf001):
+    restored = R.window_restore(spark, sf001).groupBy("request_id").count().collect()
+    forecast = {r["request_id"]: r for r in R.restore_loss_forecast(spark, sf001).collect()}
+    bounds = {r["request_id"]: r["bounds"] for r in spark.read.parquet(f"{sf001}/restore_requests.parquet")
+              .select("request_id", "bounds").collect()}
+    counts = {r["request_id"]: r["count"] for r in restored}
+    for rid, f in forecast.items():
+        if bounds[rid] == "first_last":
+            assert counts.get(rid, 0) == f["in_window"] - f["lost_first_last"]
+        else:
+            assert counts.get(rid, 0) == f["in_window"]
