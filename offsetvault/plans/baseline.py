@@ -91,3 +91,45 @@ DAY_FINGERPRINTS_SQL = day_buckets_sql(BASELINE_RECORDS_SQL)
 WHOLE_LOG_DAY_FINGERPRINTS_SQL = (
     "SELECT topic, \"partition\", day, count, first_offset, last_offset, sha256 FROM ("
     + day_buckets_sql("SELECT DISTINCT * FROM log_records") + ")")
+
+
+def baseline_checks(spark: SparkSession, folder: str, now: int = 1_767_225_600_000, out_dir: str | None = None) -> DataFrame:
+    """All baseline gates, one row per gate and topic partition: watermarks stable between the
+    readings, count equals high minus low, offsets contiguous, CreateTime only, every value
+    framed, closed segments agree with the broker's time index, nothing stamped after ``now``.
+    Written under ``out_dir`` and returned from the written rows."""
+    from offsetvault.operators.profile import late_records, partition_profile, segment_stats
+
+    t = Tables(spark, folder)
+    first = reading(t.partition_offsets, "earliest")
+    last = reading(t.partition_offsets, "latest").select(*TP, F.col("high_watermark").alias("hw1"))
+    prof = partition_profile(t.log_records, first).join(first.select(*TP, "high_watermark"), TP).join(last, TP, "left")
+    seg = (segment_stats(t.log_records, reading(t.broker_segments, "earliest"))
+           .groupBy(*TP).agg(F.count_if(~F.col("index_ok")).alias("index_bad")))
+    future = (late_records(t.log_records, now).filter(F.col("kind") == "future")
+              .groupBy(*TP).agg(F.count("*").alias("future")))
+    p = prof.join(seg, TP, "left").join(future, TP, "left")
+
+    def gate(name: str, ok, detail) -> DataFrame:
+        return p.select(F.lit("baseline").alias("phase"), F.lit(name).alias("gate"), *TP,
+                        F.coalesce(ok, F.lit(False)).alias("passed"), detail.alias("detail"))
+
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    rows = [
+        gate("watermarks_stable", F.col("high_watermark") == F.col("hw1"),
+             F.format_string("high watermark %d then %d", "high_watermark", F.coalesce("hw1", F.lit(-1)))),
+        gate("count_matches", F.col("count_ok"), F.format_string("%d records", "count")),
+        gate("contiguous", F.col("breaks") == 0, F.format_string("%d offset breaks", "breaks")),
+        gate("create_time", F.col("not_create_time") == 0, F.format_string("%d not CreateTime", "not_create_time")),
+        gate("framing", F.col("bad_magic") == 0, F.format_string("%d values without a schema frame", "bad_magic")),
+        gate("time_index", z("index_bad") == 0, F.format_string("%d closed segments disagree", z("index_bad"))),
+        gate("nothing_in_future", z("future") == 0, F.format_string("%d records after now", z("future"))),
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    target = out_dir or fresh_dir(spark, "baseline-gates")
+    out.write.mode("errorifexists").parquet(f"{target}/gates")
+    return spark.read.parquet(f"{target}/gates")

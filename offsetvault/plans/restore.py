@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offsetvault.functions.paths import refuse_existing
 from offsetvault.functions.records import provenance_entries
 from offsetvault.operators import bins
+from offsetvault.operators import payloads as PL
 from offsetvault.operators import restore as RS
 from offsetvault.operators.archive import manifest_rows, segment_records
 from offsetvault.operators.fingerprint import restored_day_digests as restored_buckets
@@ -182,6 +183,16 @@ def verify_restore(spark: SparkSession, folder: str, out_dir: str | None = None)
         written.agg(F.count("*").alias("days"), F.count_if(~F.col("explained")).alias("n")).select(
             F.lit("differences_explained").alias("name"), ((F.col("n") == 0) & (F.col("days") > 0)).alias("passed"),
             F.format_string("%d of %d days unexplained", "n", "days").alias("detail")),
+        PL.decode_sample_check(restored, PL.registry_schemas(t.schema_registry))
+        .agg(F.count("*").alias("n"), F.count_if(~(F.col("decoded") & F.col("time_ok"))).alias("bad")).select(
+            F.lit("decode_samples").alias("name"), ((F.col("bad") == 0) & (F.col("n") > 0)).alias("passed"),
+            F.format_string("%d of %d samples fail", "bad", "n").alias("detail")),
+        RS.verify_offset_mapping(RS.translate_offsets(_snapshot_for_restored(t), restored),
+                                 t.group_offsets.filter(F.col("source") == "target")
+                                 .select("group_id", "partition", "committed").dropDuplicates())
+        .agg(F.count("*").alias("n"), F.count_if(F.col("status") != "ok").alias("bad")).select(
+            F.lit("groups_mapped").alias("name"), (F.col("bad") == 0).alias("passed"),
+            F.format_string("%d of %d group positions not mapped", "bad", "n").alias("detail")),
     ]
     g = gates[0]
     for x in gates[1:]:

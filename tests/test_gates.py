@@ -145,3 +145,23 @@ def test_manifest_documents_round_trip(spark, sf001):
     want = t.select("backup_id", "topic", "original_partition_count",
                     F.to_json(F.array_sort("configurations")).alias("c"))
     assert sorted(tops.collect()) == sorted(want.collect())
+
+
+def test_baseline_checks_follow_the_profile(spark, sf001, tmp_path):
+    from offsetvault.plans import baseline as B
+    from offsetvault.plans import profile as P
+    from offsetvault.plans import restore as RS
+
+    gates = {(r["gate"], r["topic"], r["partition"]): r["passed"] for r in B.baseline_checks(spark, sf001).collect()}
+    prof = {(r["topic"], r["partition"]): r for r in P.partition_profile(spark, sf001).collect()}
+    for (topic, p), r in prof.items():
+        assert gates[("count_matches", topic, p)] == r["count_ok"]
+        assert gates[("contiguous", topic, p)] == (r["breaks"] == 0)
+        assert gates[("framing", topic, p)] == (r["bad_magic"] == 0)
+    future = {(r["topic"], r["partition"]) for r in P.late_records(spark, sf001).collect() if r["kind"] == "future"}
+    assert all(not gates[("nothing_in_future", t, p)] for t, p in future)
+    out = str(tmp_path / "vr")
+    RS.verify_restore(spark, sf001, out_dir=out)
+    names = {r["name"] for r in spark.read.parquet(f"{out}/gates").collect()}
+    assert {"source_order", "time_preserved", "inside_window", "differences_explained", "decode_samples",
+            "groups_mapped"} <= names
