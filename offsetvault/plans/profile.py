@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offsetvault.operators import profile as P
 from offsetvault.operators.readings import reading
+from offsetvault.session import fresh_dir
 from offsetvault.sources.tables import Tables
 
 # "Now" of the broker readings, and the instant archives start from, in epoch ms.
@@ -31,8 +32,14 @@ def offset_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return P.offset_breaks(t.log_records, t.restored_records)
 
 
-def late_records(spark: SparkSession, folder: str, as_of: int = NOW_MS) -> DataFrame:
-    return P.late_records(Tables(spark, folder).log_records, as_of)
+def late_records(spark: SparkSession, folder: str, as_of: int = NOW_MS, out_dir: str | None = None) -> DataFrame:
+    """Late and future records; also writes the largest lateness per topic (the pad a
+    time-window restore needs) next to them."""
+    out = out_dir or fresh_dir(spark, "late")
+    P.late_records(Tables(spark, folder).log_records, as_of).write.mode("errorifexists").parquet(f"{out}/records")
+    rows = spark.read.parquet(f"{out}/records")
+    P.largest_lateness(rows).write.mode("errorifexists").parquet(f"{out}/largest_lateness")
+    return rows
 
 
 def offsets_for_time(spark: SparkSession, folder: str, instant: int = SINCE_MS) -> DataFrame:

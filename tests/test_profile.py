@@ -58,3 +58,14 @@ def test_murmur2_spread_of_device_keys(spark):
     keys = spark.range(40000).select(F.encode(F.format_string("dev-%05d", "id"), "UTF-8").alias("k"))
     counts = dict(keys.groupBy(key_partition(F.col("k"), F.lit(6)).alias("p")).count().collect())
     assert [counts[i] for i in range(6)] == [6589, 6687, 6740, 6594, 6655, 6735]
+
+
+def test_late_records_report_largest_lateness(spark, sf001, tmp_path):
+    out = str(tmp_path / "late")
+    rows = P.late_records(spark, sf001, out_dir=out).collect()
+    pad = {r["topic"]: r["max_lateness"] for r in spark.read.parquet(f"{out}/largest_lateness").collect()}
+    want = {}
+    for r in rows:
+        if r["kind"] == "late":
+            want[r["topic"]] = max(want.get(r["topic"], 0), r["lateness"])
+    assert pad == want
