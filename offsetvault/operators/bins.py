@@ -157,3 +157,22 @@ def forward_asof(rows: DataFrame, probes: DataFrame, keys: list[str], src: str,
     return (p.join(nearest, [*keys, "_bin"], "left").join(own, [*keys, "_bin", probe], "left")
             .withColumn("asof_target", F.least("_own", "_higher"))
             .drop("_bin", "_own", "_higher"))
+
+
+def with_order_carries(df: DataFrame, ts: str = "ts_ms", order: str = "offset",
+                       keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
+    """Adds ``prev`` (the previous row's ``order`` value) and ``running_max`` (max ``ts`` of all
+    earlier rows) in one pass: one window inside bins, one per-bin summary, one carry join.
+    Rows carry ``_bin`` by ``order``."""
+    kb = [*keys, "_bin"]
+    w = Window.partitionBy(*kb).orderBy(order)
+    inner = (df.withColumn("_lag", F.lag(order).over(w))
+             .withColumn("_rm", F.max(ts).over(w.rowsBetween(Window.unboundedPreceding, -1))))
+    summ = _summary(df, [F.max(order).alias("_last"), F.max(ts).alias("_bmax")], list(keys))
+    ws = Window.partitionBy(*keys).orderBy("_bin")
+    carry = summ.select(*kb, F.lag("_last").over(ws).alias("_cprev"),
+                        F.max("_bmax").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_cmax"))
+    return (inner.join(carry, kb, "left")
+            .withColumn("prev", F.coalesce(F.col("_lag"), F.col("_cprev")))
+            .withColumn("running_max", F.greatest(F.col("_rm"), F.col("_cmax")))
+            .drop("_lag", "_rm", "_cprev", "_cmax"))

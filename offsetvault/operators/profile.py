@@ -25,9 +25,7 @@ def schema_usage(log: DataFrame) -> DataFrame:
 
 def late_flags(log: DataFrame, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
     """Narrow de-duplicated records with ``running_max`` (max ts of all earlier offsets) and ``prev``."""
-    b = bins.binned(log, width, ["ts_ms"])
-    b = bins.with_running_max_before(b, "ts_ms", "running_max")
-    return bins.with_previous_offset(b)
+    return bins.with_order_carries(bins.binned(log, width, ["ts_ms"]))
 
 
 def late_records(log: DataFrame, as_of: int, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
@@ -77,8 +75,7 @@ def offset_breaks(log: DataFrame, restored: DataFrame | None = None,
 def partition_profile(log: DataFrame, offsets: DataFrame, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
     """Per partition of one reading: count, time bounds, breaks, late, non-CreateTime, bad magic."""
     ranged = in_range(log.select(*TP, "offset", "ts_ms", "ts_type", "value"), offsets)
-    b = bins.binned(ranged, width, ["ts_ms", "ts_type", "value"])
-    b = bins.with_previous_offset(bins.with_running_max_before(b, "ts_ms", "running_max"))
+    b = bins.with_order_carries(bins.binned(ranged, width, ["ts_ms", "ts_type", "value"]))
     stats = b.groupBy(*TP).agg(
         F.count("*").alias("count"), F.min("ts_ms").alias("min_ts"), F.max("ts_ms").alias("max_ts"),
         F.count_if(F.col("prev").isNotNull() & (F.col("offset") != F.col("prev") + 1)).alias("breaks"),
