@@ -312,7 +312,8 @@ def size_prune_plan(segments: DataFrame, keep_segments: int, cap: DataFrame | No
 
     Order: running max of end_timestamp within the partition in offset order, then partition,
     then start offset. The newest ``keep_segments`` of each partition are never dropped. ``cap``
-    gives max_total_bytes per backup_id; by default half of the backup's total.
+    gives max_total_bytes per backup_id; by default half of the backup's total. The order runs
+    across one backup's manifest rows (one per segment object, metadata), in one window.
     """
     seg = manifest_rows(segments).withColumn("_size", F.coalesce("compressed_size", F.lit(0)))
     wp = Window.partitionBy(*BK).orderBy("start_offset")

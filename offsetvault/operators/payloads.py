@@ -176,6 +176,8 @@ def schema_migration(used: DataFrame, registry: DataFrame) -> DataFrame:
     j = j.withColumn("action", action)
     imports = (j.filter(F.col("action") == "import").select("id", "action", F.explode("subjects").alias("s"))
                .select("id", "action", F.col("s.subject").alias("subject"), F.col("s.version").alias("version")))
+    # Import rows number the registry's own entries (bounded by the registry), so one ordered
+    # window over all of them is fine.
     order = Window.orderBy("subject", "version", "id")
     imports = imports.withColumn("import_order", F.row_number().over(order))
     rest = j.filter(F.col("action") != "import").select(
