@@ -163,16 +163,14 @@ def verify_archive_content(spark: SparkSession, target: str) -> DataFrame:
 def replicate_archive(spark: SparkSession, source: str, replica: str) -> DataFrame:
     """Copy an archive to ``replica``: only objects the replica lacks are copied, then the
     metadata, and the replica's manifest last. Returns the replica's content check."""
-    from offsetvault.functions.paths import path_exists as exists
-
     src = stored_records(spark, source)
     have = (stored_records(spark, replica).select("topic", "partition", "object").distinct()
-            if exists(spark, f"{replica}/segments") else None)
+            if path_exists(spark, f"{replica}/segments") else None)
     todo = src if have is None else src.join(have, ["topic", "partition", "object"], "left_anti")
     (todo.repartition("topic", "partition", "object").sortWithinPartitions("topic", "partition", "object", "offset")
      .write.mode("append").option("compression", "zstd").partitionBy("topic", "partition", "object")
      .parquet(f"{replica}/segments"))
     for part in ("topics", "consumer-groups-snapshot", "manifest"):
-        if not exists(spark, f"{replica}/{part}"):
+        if not path_exists(spark, f"{replica}/{part}"):
             spark.read.parquet(f"{source}/{part}").write.parquet(f"{replica}/{part}")
     return verify_archive_content(spark, replica)

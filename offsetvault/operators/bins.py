@@ -16,7 +16,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TPB = ["topic", "partition", "_bin"]
 DEFAULT_WIDTH = 1 << 16
 
 
@@ -93,20 +92,6 @@ def with_previous_offset(df: DataFrame, order: str = "offset", value: str = "off
             .drop("_lag", "_carry"))
 
 
-def with_running_max_before(df: DataFrame, value: str, out: str, order: str = "offset",
-                            keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
-    """``out`` = max of ``value`` over all earlier rows of the partition, null for the first."""
-    kb = [*keys, "_bin"]
-    w = Window.partitionBy(*kb).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = df.withColumn("_rm", F.max(value).over(w))
-    summ = _summary(df, [F.max(value).alias("_bmax")], list(keys))
-    ws = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summ.withColumn("_carry", F.max("_bmax").over(ws)).select(*kb, "_carry")
-    return (inner.join(carry, kb, "left")
-            .withColumn(out, F.greatest(F.col("_rm"), F.col("_carry")))
-            .drop("_rm", "_carry"))
-
-
 def with_running_sum_before(df: DataFrame, value: str, out: str, order: str = "offset",
                             keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
     """``out`` = sum of ``value`` over all earlier rows of the partition (0 for the first)."""

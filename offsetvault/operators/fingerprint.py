@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offsetvault.functions.records import canonical_bytes, day_number
+from offsetvault.functions.records import canonical_bytes, day_number, provenance_columns
 from offsetvault.operators.digest import ordered_digest
 
 BUCKET_COLUMNS = ["topic", "partition", "day", "count", "min_ts", "max_ts",
@@ -44,8 +44,6 @@ def restored_day_digests(restored: DataFrame) -> DataFrame:
     when every record survives. Rows without a readable 8-byte offset header are skipped; a
     record restored twice is hashed twice.
     """
-    from offsetvault.functions.records import provenance_columns
-
     prov = provenance_columns(F.col("headers"))
     rows = (restored.select("partition", "offset", "ts_ms", "key", "value", "headers",
                             prov["source_partition"].alias("src_partition"),

@@ -1,7 +1,6 @@
 import hashlib
 import struct
 
-from pyspark.sql import functions as F
 
 from offsetvault.operators.fingerprint import day_digests
 from offsetvault.plans.baseline import DAY_FINGERPRINTS_SQL, baseline_fingerprint

@@ -6,8 +6,6 @@ import os
 import struct
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from offsetvault.operators import payloads as PL
 from offsetvault.plans import payloads as P
