@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offsetvault.session import ship_package
+
 SEED = 0x9747B28C
 MULTIPLIER = 0x5BD1E995
 
@@ -66,6 +68,9 @@ def _murmur2_udf(keys: pd.Series) -> pd.Series:
 
 def murmur2(key: Column) -> Column:
     """murmur2 of a binary key as the signed 32-bit int producers report; null for a null key."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
     return _murmur2_udf(key)
 
 

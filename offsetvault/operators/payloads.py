@@ -22,6 +22,7 @@ from offsetvault.functions.binary import be32
 from offsetvault.functions.murmur2 import key_partition
 from offsetvault.functions.records import schema_id
 from offsetvault.operators import bins
+from offsetvault.session import ship_package
 
 READING_FIELDS = [
     ("deviceId", T.StringType()), ("site", T.StringType()), ("readingTime", T.LongType()), ("seq", T.LongType()),
@@ -72,6 +73,7 @@ def _decode(df: DataFrame, schemas: dict, mode: str) -> DataFrame:
     extra = ([T.StructField("decoded", T.StringType())] if mode == "json"
              else [T.StructField(n, t) for n, t in READING_FIELDS])
     schema = T.StructType(keep + extra + [T.StructField("error", T.StringType())])
+    ship_package(df.sparkSession)
     return base.mapInArrow(_decoder(schemas, mode, to_arrow_schema(schema)), schema)
 
 
