@@ -129,6 +129,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     keys = stored(source.where("id is not null").mapInArrow(keyed, "id long, keys array<binary>"), "line-keys")
     suspects = stored(repeated_keys(keys, filter_bits).dropDuplicates(["key", "id"]), "line-suspects")
     last = suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")).where(F.col("n") >= min_docs)
+    last = stored(last, "line-repeats")  # both sides of the join have an exchange of their own, so a very common line's rows can be split
     goes = suspects.join(last, "key").where("id < last").groupBy("id").agg(F.collect_list("key").alias("keys"))
 
     names = docs.columns
