@@ -48,7 +48,12 @@ class SortedLists:
                 met[depth:reach] = True
             new = np.flatnonzero(met & ~seen)
             seen |= met
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ query])
+            # Many rows are scored faster in place than copied out.
+            more = self.vectors[new] @ query if len(new) * 16 < n else (self.vectors @ query)[new]
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, more])
+            if len(rows) > k:
+                top = scores >= np.partition(scores, -k)[-k]
+                rows, scores = rows[top], scores[top]
             best = np.lexsort((self.ids[rows], -scores))[:k]
             rows, scores = rows[best], scores[best]
             if len(rows) == k and reach < n and len(used):
@@ -108,7 +113,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     asks = queries.groupBy("id", "size").agg(F.max("vector").alias("vector")).withColumn("asks", F.lit(1))
     rows = vectors.select("id", "vector", "size", F.pmod(F.xxhash64("id"), F.lit(count)).alias("block"), F.lit(0).alias("asks"))
     rows = rows.unionByName(asks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))))
-    found = rows.repartition(count, "block").sortWithinPartitions("block", "size", "asks").mapInArrow(_searched(k), _FOUND)
+    found = rows.repartitionByRange(count, "block").sortWithinPartitions("block", "size", "asks").mapInArrow(_searched(k), _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
