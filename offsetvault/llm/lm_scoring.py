@@ -172,7 +172,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), as_bytes(text_column).alias("text"))
     training = source.where("not held_out").select("text")
     words = stored(training.mapInArrow(_counted, "word long, shape int, n long").groupBy("word").agg(F.sum("n").alias("n"), F.min("shape").alias("shape")), "lm-words")
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()  # ``frequent`` rows at most
+    # The least count that at most ``frequent`` words reach, to a sixteenth of a doubling.
+    step, room = F.floor(F.log2("n") * 16), frequent
+    least = None
+    for r in sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True):  # 16 rows for each doubling
+        if r["count"] > room:
+            break
+        room, least = room - r["count"], r.step
+    top = words.where(step >= least if least is not None else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     own = top[top.word != 0].head(CLASSES - SHAPES - 1)
     class_of = {0: 0} | {w: k + 1 for k, w in enumerate(own.word)}
     hashes = top.word.to_numpy(np.int64).view(np.uint64)
