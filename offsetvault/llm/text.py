@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offsetvault.session import fresh_dir, ship_package
 
 #: Texts are worked on in runs of whole documents of about so many bytes, which bounds a task's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
 
