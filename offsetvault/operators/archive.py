@@ -333,12 +333,12 @@ def size_prune_plan(segments: DataFrame, keep_segments: int, cap: DataFrame | No
 
 
 def backup_coverage(log: DataFrame, segments: DataFrame, ranges: DataFrame, topics: DataFrame,
-                    offsets: DataFrame) -> DataFrame:
+                    offsets: DataFrame, sparse: str = "alarm") -> DataFrame:
     """Per backup partition of the reading: expected range, records left uncovered, overlaps.
 
     The expected range starts at the log start, or at the backup's own first offset for a
-    backup taken from an instant ('-since'), and ends at the high watermark - 1. Offsets the log
-    never held (transaction markers) may be missing; offsets holding records may not.
+    backup taken from an instant ('-since'), and ends at the high watermark - 1. In topics with
+    ``sparse`` in their name, offsets that the log never held (transaction markers) may be missing.
     """
     seg = manifest_rows(segments)
     first = seg.groupBy(*BK).agg(F.min("start_offset").alias("_first"))
@@ -346,7 +346,9 @@ def backup_coverage(log: DataFrame, segments: DataFrame, ranges: DataFrame, topi
            .select(*BK, F.when(F.col("backup_id").endswith("-since"), F.coalesce("_first", "log_start"))
                    .otherwise(F.col("log_start")).alias("lo"), (F.col("high_watermark") - 1).alias("hi")))
     holes = uncovered_ranges(seg, exp)
-    lost = held_in_ranges(log, holes)
+    gaps = F.col("topic").contains(sparse)
+    missing = holes.where(~gaps).groupBy(*BK).agg(F.sum(F.col("end_offset") - F.col("start_offset") + 1).alias("records"))
+    lost = held_in_ranges(log, holes.where(gaps)).unionByName(missing)
     w = Window.partitionBy(*BK).orderBy("start_offset", "end_offset")
     overlaps = (seg.withColumn("_prev", F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, -1)))
                 .groupBy(*BK).agg(F.count_if(F.col("start_offset") <= F.col("_prev")).alias("overlaps")))

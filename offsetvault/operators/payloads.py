@@ -8,6 +8,8 @@ inside ``mapInArrow`` with the registry's schemas shipped to the tasks; everythi
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import json
 from collections.abc import Iterator
 
@@ -132,9 +134,14 @@ def decode_sample_check(restored: DataFrame, schemas: dict, n: int = 500,
     return rows.unionByName(empty)
 
 
-def canonical_schema(schema, schema_type) -> F.Column:
-    """Schema text with keys sorted and no insignificant white space, typed (null type = AVRO)."""
-    return F.concat_ws("|", F.coalesce(schema_type, F.lit("AVRO")), F.to_json(F.try_parse_json(schema)))
+def canonical_schema(schema) -> F.Column:
+    """Schema text with keys sorted and no insignificant white space; text that isn't JSON stays as it is."""
+    return F.coalesce(F.to_json(F.try_parse_json(schema)), schema)
+
+
+def typed_schema(schema, schema_type) -> F.Column:
+    """Canonical text after the schema's type (null = AVRO)."""
+    return F.concat(F.coalesce(schema_type, F.lit("AVRO")), F.lit("|"), canonical_schema(schema))
 
 
 def used_schema_ids(log: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def compare_schemas(used: DataFrame, registry: DataFrame) -> DataFrame:
     """Per used ID: present in source and target registries, with equal canonical schemas."""
     def side(name: str, flag: str) -> DataFrame:
         return (registry.filter(F.col("registry") == name).dropDuplicates(["id"])
-                .select("id", canonical_schema(F.col("schema"), F.col("schema_type")).alias(f"{flag}_c"),
+                .select("id", canonical_schema(F.col("schema")).alias(f"{flag}_c"),
                         F.lit(True).alias(flag)))
 
     j = used.join(side("source", "in_source"), "id", "left").join(side("target", "in_target"), "id", "left")
@@ -170,9 +177,9 @@ def schema_migration(used: DataFrame, registry: DataFrame) -> DataFrame:
     """Per used ID: skip (target identical), conflict (target differs), unknown (not in the
     source), or import rows per source subject and version in (subject, version) order."""
     src = registry.filter(F.col("registry") == "source").dropDuplicates(["id"]).select(
-        "id", "subjects", canonical_schema(F.col("schema"), F.col("schema_type")).alias("_sc"))
+        "id", "subjects", typed_schema(F.col("schema"), F.col("schema_type")).alias("_sc"))
     tgt = registry.filter(F.col("registry") == "target").dropDuplicates(["id"]).select(
-        "id", canonical_schema(F.col("schema"), F.col("schema_type")).alias("_tc"))
+        "id", typed_schema(F.col("schema"), F.col("schema_type")).alias("_tc"))
     j = used.join(src, "id", "left").join(tgt, "id", "left")
     action = (F.when(F.col("_sc").isNull(), "unknown").when(F.col("_tc").isNull(), "import")
               .when(F.col("_sc") == F.col("_tc"), "skip").otherwise("conflict"))
@@ -190,19 +197,20 @@ def schema_migration(used: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def table_to_log(events: DataFrame, partitions: int, first_id: int, second_id: int, share_first: float = 0.7,
-                 bucket_ms: int = 3_600_000) -> DataFrame:
+                 bucket_ms: int = 60_000) -> DataFrame:
     """Keyed log of a table of events: murmur2 partition of the key, dense offsets per partition
     in (time, id) order, values framed with a schema ID (``first_id`` for the first share of
     each partition, ``second_id`` after).
 
-    Offsets are numbered within (partition, hour) and shifted by the counts of earlier hours, so
-    no task has to hold a whole partition, even one a hot key fills.
+    Offsets are numbered within a partition's ``bucket_ms`` and shifted by the counts of earlier
+    ones, so no task has to hold a whole partition, even one a hot key fills. Events without a time
+    come last.
     """
     ts_ms = F.floor(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)") / 1000).cast("long")
     key = F.encode(F.format_string("dev-%05d", F.col("user_id")), "UTF-8")
     e = (events.select("event_id", "props", ts_ms.alias("ts_ms"), key.alias("key"))
          .withColumn("partition", key_partition(F.col("key"), F.lit(partitions)))
-         .withColumn("_bin", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long")))
+         .withColumn("_bin", F.coalesce(F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long"), F.lit(2**63 - 1))))
     w = Window.partitionBy("partition", "_bin").orderBy("ts_ms", "event_id")
     inner = e.withColumn("_r", F.row_number().over(w) - 1)
     summ = e.groupBy("partition", "_bin").agg(F.count("*").alias("_c"))
@@ -210,7 +218,7 @@ def table_to_log(events: DataFrame, partitions: int, first_id: int, second_id: i
     carry = summ.withColumn("_carry", F.coalesce(F.sum("_c").over(ws), F.lit(0))).select("partition", "_bin", "_carry")
     numbered = inner.join(carry, ["partition", "_bin"]).withColumn("offset", (F.col("_r") + F.col("_carry")).cast("long"))
     counts = e.groupBy("partition").agg(F.count("*").alias("_n"))
-    cut = F.floor(F.col("_n") * F.lit(int(share_first * 10)) / F.lit(10))
+    cut = F.floor(F.col("_n") * F.lit(Decimal(str(share_first))))
     sid = F.when(F.col("offset") < cut, F.lit(first_id)).otherwise(F.lit(second_id))
     value = F.concat(F.unhex(F.lit("00")), be32(sid), F.encode("props", "UTF-8"))
     return (numbered.join(F.broadcast(counts), "partition")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ANSI = r"\x1b\[[0-9;]*m"
-GATE = r"^GATE (.+): (PASS|FAIL)(?: - (.*))?$"
+#: What follows a gate's name; the first such place counts, since the detail may quote other gates.
+RESULT = r": (PASS|FAIL)(?=$| - )"
 HEADER = r"^== (.*) ==$"
 NEGATIVE_PHASE = "95-negative-tests"
 
@@ -23,7 +24,7 @@ def journal_lines(journal: DataFrame, stream: str) -> DataFrame:
 
 def gate_lines(journal: DataFrame) -> DataFrame:
     """Cleaned gate-stream lines with the phase each belongs to (the last header before it)."""
-    clean = F.rtrim(F.regexp_replace(F.col("line"), ANSI, ""))
+    clean = F.regexp_replace(F.regexp_replace(F.col("line"), ANSI, ""), r"\s+$", "")
     lines = journal_lines(journal, "gates").withColumn("text", clean)
     header = F.when(F.col("text").rlike(HEADER), F.regexp_extract("text", HEADER, 1))
     w = Window.partitionBy("run_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -32,10 +33,11 @@ def gate_lines(journal: DataFrame) -> DataFrame:
 
 def gate_history(journal: DataFrame) -> DataFrame:
     """Latest result per run, phase and gate name."""
-    g = gate_lines(journal).filter(F.col("text").rlike(GATE))
-    g = g.select("run_id", "line_no", "phase", F.regexp_extract("text", GATE, 1).alias("gate"),
-                 (F.regexp_extract("text", GATE, 2) == "PASS").alias("passed"),
-                 F.regexp_extract("text", GATE, 3).alias("detail"))
+    parts = F.split("text", RESULT, 2)
+    g = gate_lines(journal).filter(F.col("text").startswith("GATE ") & F.col("text").rlike(RESULT)).select(
+        "run_id", "line_no", "phase", F.substring(parts[0], 6, 1 << 30).alias("gate"),
+        (F.regexp_extract("text", RESULT, 1) == "PASS").alias("passed"), F.substring(parts[1], 4, 1 << 30).alias("detail"))
+    g = g.filter("gate != ''")
     latest = g.groupBy("run_id", "phase", "gate").agg(F.max_by(F.struct("passed", "detail"), "line_no").alias("r"))
     return latest.select("run_id", "phase", "gate", F.col("r.passed").alias("passed"), F.col("r.detail").alias("detail"))
 
@@ -59,8 +61,8 @@ def phase_timings(journal: DataFrame) -> DataFrame:
     """Last duration and status per run and phase from tab-separated timing lines."""
     t = journal_lines(journal, "timings").filter(F.col("line").rlike(TIMING))
     t = t.select("run_id", "line_no", F.regexp_extract("line", TIMING, 1).alias("phase"),
-                 F.regexp_extract("line", TIMING, 2).cast("long").alias("seconds"),
-                 F.regexp_extract("line", TIMING, 3).alias("status"))
+                 F.regexp_extract("line", TIMING, 2).try_cast("long").alias("seconds"),
+                 F.regexp_extract("line", TIMING, 3).alias("status")).filter("seconds is not null")
     latest = t.groupBy("run_id", "phase").agg(F.max_by(F.struct("seconds", "status"), "line_no").alias("r"))
     return latest.select("run_id", "phase", F.col("r.seconds").alias("seconds"), F.col("r.status").alias("status"))
 
@@ -74,9 +76,12 @@ UNIT_BYTES = {"B": 1, "KiB": 1024, "MiB": 1024 ** 2, "GiB": 1024 ** 3, "TiB": 10
 
 
 def resource_peaks(journal: DataFrame) -> DataFrame:
-    """Peak CPU and memory per run and container from JSON sample lines; unreadable lines skipped."""
+    """Peak CPU and memory per run and container from JSON sample lines; unreadable lines skipped.
+
+    A line is read as the only item of an array, since text after an object on its own would be overlooked.
+    """
     s = journal_lines(journal, "stats").withColumn("j", F.from_json("line", SAMPLE, {"mode": "PERMISSIVE"}))
-    s = s.filter(F.col("j.Name").isNotNull() & F.col("line").rlike(r"^\s*\{"))
+    s = s.filter(F.col("j.Name").isNotNull() & F.col("line").rlike(r"^\s*\{") & F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).isNotNull())
     cpu = F.coalesce(F.regexp_replace(F.col("j.CPUPerc"), "%", "").try_cast("double"), F.lit(0.0))
     used = F.split(F.col("j.MemUsage"), " / ").getItem(0)
     unit_map = F.create_map(*[x for k, v in UNIT_BYTES.items() for x in (F.lit(k), F.lit(float(v)))])

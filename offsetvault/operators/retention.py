@@ -85,7 +85,7 @@ def retention_forecast(plan: DataFrame, log: DataFrame) -> DataFrame:
     topic = per.groupBy("topic").agg(
         F.sum("deleted_segments").alias("deleted_segments"), F.sum("kept_segments").alias("kept_segments"),
         F.sum("deleted_bytes").alias("deleted_bytes"), F.sum("deleted_records").alias("deleted_records"),
-        F.max("newest_deleted_ts").alias("newest_deleted_ts"), F.bool_or("emptied").alias("emptied"))
+        F.max("newest_deleted_ts").alias("newest_deleted_ts"), F.bool_and("emptied").alias("emptied"))
     topic = topic.select("topic", F.lit(None).cast("int").alias("partition"),
                          F.lit(None).cast("long").alias("new_log_start"), "deleted_segments", "kept_segments",
                          "deleted_bytes", "deleted_records", "newest_deleted_ts", "emptied")

@@ -81,8 +81,7 @@ def reconcile_archive(baseline: DataFrame, archived: DataFrame, segments: DataFr
         same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
     status = (F.when(F.col("_b").isNull(), "unknown_day")
               .when((F.col("b_first_offset") >= F.col("from_offset")) & F.col("_a").isNotNull() & same, "match")
-              .when((F.col("b_first_offset") < F.col("from_offset"))
-                    & (F.coalesce(F.col("a_count"), F.lit(0)) <= F.col("b_count")), "partial_ok")
               .when(F.col("_a").isNull(), "missing")
+              .when((F.col("b_first_offset") < F.col("from_offset")) & (F.col("a_count") <= F.col("b_count")), "partial_ok")
               .otherwise("mismatch"))
     return j.select(*BK, "day", status.alias("status"))

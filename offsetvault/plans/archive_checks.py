@@ -316,7 +316,7 @@ SELECT coalesce(b.backup_id, a.backup_id) AS backup_id, coalesce(b.topic, a.topi
   CASE WHEN b.day IS NULL THEN 'unknown_day'
        WHEN b.first_offset >= b.fr AND a.day IS NOT NULL AND a.count = b.count AND a.min_ts = b.min_ts AND a.max_ts = b.max_ts
             AND a.first_offset = b.first_offset AND a.last_offset = b.last_offset AND a.sha256 = b.sha256 THEN 'match'
-       WHEN b.first_offset < b.fr AND coalesce(a.count, 0) <= b.count THEN 'partial_ok'
+       WHEN b.first_offset < b.fr AND a.count <= b.count THEN 'partial_ok'
        WHEN a.day IS NULL THEN 'missing' ELSE 'mismatch' END AS status
 FROM b FULL JOIN a ON a.backup_id = b.backup_id AND a.topic = b.topic AND a."partition" = b."partition" AND a.day = b.day'''
 

@@ -38,13 +38,13 @@ def request_delta(spark: SparkSession, folder: str) -> DataFrame:
 JOURNAL = 'SELECT DISTINCT * FROM run_journal'
 
 GATE_RESULTS_SQL = f'''
-WITH l AS (SELECT run_id, line_no, rtrim(regexp_replace(line, '\\x1b\\[[0-9;]*m', '', 'g')) AS t FROM ({JOURNAL}) WHERE stream = 'gates'),
+WITH l AS (SELECT run_id, line_no, regexp_replace(regexp_replace(line, '\\x1b\\[[0-9;]*m', '', 'g'), '\\s+$', '') AS t FROM ({JOURNAL}) WHERE stream = 'gates'),
 p AS (SELECT *, last(CASE WHEN regexp_matches(t, '^== (.*) ==$') THEN regexp_extract(t, '^== (.*) ==$', 1) END IGNORE NULLS)
   OVER (PARTITION BY run_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase FROM l),
-g AS (SELECT run_id, line_no, phase, regexp_extract(t, '^GATE (.+): (PASS|FAIL)(?: - (.*))?$', 1) AS gate,
-  regexp_extract(t, '^GATE (.+): (PASS|FAIL)(?: - (.*))?$', 2) = 'PASS' AS passed,
-  regexp_extract(t, '^GATE (.+): (PASS|FAIL)(?: - (.*))?$', 3) AS detail
-  FROM p WHERE regexp_matches(t, '^GATE (.+): (PASS|FAIL)(?: - (.*))?$'))
+g AS (SELECT run_id, line_no, phase, regexp_extract(t, '^GATE (.+?): (PASS|FAIL)(?: - (.*))?$', 1) AS gate,
+  regexp_extract(t, '^GATE (.+?): (PASS|FAIL)(?: - (.*))?$', 2) = 'PASS' AS passed,
+  regexp_extract(t, '^GATE (.+?): (PASS|FAIL)(?: - (.*))?$', 3) AS detail
+  FROM p WHERE regexp_matches(t, '^GATE (.+?): (PASS|FAIL)(?: - (.*))?$'))
 SELECT run_id, phase, gate, arg_max(passed, line_no) AS passed, arg_max(detail, line_no) AS detail FROM g GROUP BY ALL'''
 
 RUN_VERDICTS_SQL = f'''
@@ -52,7 +52,7 @@ WITH h AS ({GATE_RESULTS_SQL}),
 g AS (SELECT run_id, count(*) AS gates, count(*) FILTER (WHERE NOT passed) AS failed FROM h
   WHERE phase IS NULL OR phase <> '95-negative-tests' GROUP BY ALL),
 f AS (SELECT run_id, count(DISTINCT t) AS findings FROM (
-  SELECT run_id, rtrim(regexp_replace(line, '\\x1b\\[[0-9;]*m', '', 'g')) AS t FROM ({JOURNAL}) WHERE stream = 'gates')
+  SELECT run_id, regexp_replace(regexp_replace(line, '\\x1b\\[[0-9;]*m', '', 'g'), '\\s+$', '') AS t FROM ({JOURNAL}) WHERE stream = 'gates')
   WHERE starts_with(t, 'FINDING ') GROUP BY ALL)
 SELECT r.run_id, coalesce(gates, 0) AS gates, coalesce(failed, 0) AS failed, coalesce(findings, 0) AS findings,
   coalesce(gates, 0) > 0 AND coalesce(failed, 0) = 0 AS passed

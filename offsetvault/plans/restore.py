@@ -63,6 +63,10 @@ def window_restore(spark: SparkSession, folder: str, out_dir: str | None = None,
     return written.select("request_id", "partition", "source_offset", "ts_ms", "offset")
 
 
+#: A restored topic must not lose its old records to retention at once.
+KEEP_ALL = {"retention.ms": "-1", "retention.bytes": "-1"}
+
+
 def merged_configuration(topics: DataFrame, overrides: dict[str, str]) -> DataFrame:
     """Captured topic settings with ``overrides`` replacing or adding entries, one row per setting."""
     names = list(overrides)
@@ -103,7 +107,7 @@ def full_restore(spark: SparkSession, folder: str, out_dir: str | None = None, b
      .write.mode("append").partitionBy("topic").parquet(f"{out}/topics"))
     written = spark.read.parquet(f"{out}/topics")
     topics = t.archive_topics.join(seg.select("backup_id", "topic").distinct(), ["backup_id", "topic"], "left_semi")
-    merged_configuration(topics, overrides or {}).write.mode("errorifexists").parquet(f"{out}/configuration")
+    merged_configuration(topics, KEEP_ALL if overrides is None else overrides).write.mode("errorifexists").parquet(f"{out}/configuration")
     snap = (t.group_offsets.filter((F.col("source") == "snapshot") & F.col("topic").startswith(topic_prefix))
             .select("group_id", "topic", "partition", "committed").dropDuplicates())
     rows = written.select(F.regexp_replace("topic", f"{target_suffix}$", "").alias("topic"), "partition",

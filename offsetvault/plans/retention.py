@@ -79,11 +79,10 @@ def retention_gate(spark: SparkSession, folder: str, now: int = NOW_MS, retentio
     full = topics.filter(F.col("backup_id").endswith("-full"))
     seg = A.manifest_rows(t.archive_segments).join(full, ["backup_id", "topic"], "left_semi")
     holes = A.manifest_continuity(seg, full, offsets)
-    held = A.held_in_ranges(t.log_records, holes)
     ranged = t.archive_ranges.dropDuplicates().join(full, ["backup_id", "topic"], "left_semi")
     parts = offsets.select(*TP)
     has_backup = parts.join(full, "topic", "left")
-    covered = (has_backup.join(held.select("topic", "partition", F.col("records").alias("_lost")), TP, "left")
+    covered = (has_backup.join(holes.groupBy("topic", "partition").agg(F.count("*").alias("_lost")), TP, "left")
                .join(ranged.groupBy("topic", "partition").agg(F.count("*").alias("_ranges")), TP, "left")
                .groupBy("topic").agg(F.bool_and(F.col("backup_id").isNotNull()
                                                 & (F.coalesce("_lost", F.lit(0)) == 0)
@@ -207,7 +206,7 @@ per AS (SELECT topic, "partition", pls AS new_log_start, ds AS deleted_segments,
 SELECT * FROM per
 UNION ALL
 SELECT topic, NULL, NULL, sum(deleted_segments)::BIGINT, sum(kept_segments)::BIGINT, sum(deleted_bytes)::BIGINT,
-  sum(deleted_records)::BIGINT, max(newest_deleted_ts), bool_or(emptied) FROM per GROUP BY topic'''
+  sum(deleted_records)::BIGINT, max(newest_deleted_ts), bool_and(emptied) FROM per GROUP BY topic'''
 
 RETENTION_OUTCOME_SQL = f'''
 WITH p AS ({PLAN_DETAIL_EARLIEST_SQL}),

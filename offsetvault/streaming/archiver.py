@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offsetvault.functions.paths import path_exists
+from offsetvault.functions.paths import is_folder, path_exists
 from offsetvault.functions.records import provenance_entries
 from offsetvault.operators.archiving import RECORD_COLUMNS, roll_segments, segment_rows, with_segment_start
 
@@ -27,7 +27,14 @@ MAX_LITERAL_RANGES = 256
 
 
 def log_stream(spark: SparkSession, folder: str, table: str = "log_records", max_files_per_trigger: int | None = None):
-    """The log table read as a file stream (new files in the folder become new input)."""
+    """The log table read as a file stream: new files in the folder become new input.
+
+    The table is a folder of part files, or one or more files named after it in ``folder``.
+    """
+    own = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, own):
+        reader = spark.readStream.schema(spark.read.parquet(own).schema)
+        return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(own)
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema if path_exists(
         spark, f"{folder.rstrip('/')}/{table}.parquet") else None
     reader = spark.readStream.option("pathGlobFilter", f"{table}*.parquet")

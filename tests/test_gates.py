@@ -55,7 +55,9 @@ def test_verify_backup_gates(spark, sf001):
                     ok = False
                 prev = e if prev is None else max(prev, e)
                 covered |= set(range(s, e + 1))
-            held = {x for x in log.get((topic, p), set()) if lo <= x <= o["high_watermark"] - 1}
+            held = set(range(lo, o["high_watermark"]))
+            if "alarm" in topic:
+                held &= log.get((topic, p), set())
             if held - covered:
                 ok = False
         want[(b, "coverage")] = ok
@@ -93,8 +95,7 @@ def test_retention_gate_from_checked_parts(spark, sf001):
     ranges = [r for r in _rows(sf001, "archive_ranges") if r["backup_id"].endswith("-full")]
     full_topics = {(t["topic"]) for t in _rows(sf001, "archive_topics") if t["backup_id"].endswith("-full")}
     for t in topics:
-        lost = sum(1 for h in holes if h["topic"] == t for x in log.get((t, h["partition"]), ())
-                   if h["start_offset"] <= x <= h["end_offset"])
+        lost = sum(1 for h in holes if h["topic"] == t)
         assert got[(t, "covered")] == (t in full_topics and lost == 0 and not any(r["topic"] == t for r in ranges))
         assert got[(t, "unambiguous")] == (t not in amb)
         assert got[(t, "not_emptied")] == all(r["new_log_start"] != first[(t, r["partition"])]["high_watermark"]

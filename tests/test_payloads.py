@@ -205,3 +205,23 @@ def test_decode_sample_selection(spark, sf001):
     got = P.decode_sample_check(spark, sf001, n=n).collect()
     assert {(r["topic"], r["partition"], r["offset"]) for r in got} == want
     assert all(r["decoded"] for r in got if r["offset"] is not None)
+
+
+def test_schemas_that_are_not_json_compare_by_text(spark):
+    """Made-up schemas."""
+    from offsetvault.operators import payloads
+
+    rows = [("source", 1, "message A {}", "PROTOBUF"), ("target", 1, "message B {}", "PROTOBUF"), ("source", 2, '{"b": 1, "a": 2}', None), ("target", 2, '{"a":2,"b":1}', "AVRO")]
+    registry = spark.createDataFrame(rows, "registry string, id long, schema string, schema_type string")
+    used = spark.createDataFrame([(1,), (2,)], "id long")
+    assert {(r.id, r.equal) for r in payloads.compare_schemas(used, registry).collect()} == {(1, False), (2, True)}
+
+
+def test_log_of_a_table_keeps_events_without_a_time(spark):
+    import os
+
+    from offsetvault.plans import payloads
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = payloads.table_to_log(spark, folder)
+    assert got.count() == spark.read.parquet(f"{folder}/events.parquet").count()

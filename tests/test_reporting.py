@@ -40,3 +40,15 @@ def test_resource_peaks_on_made_up_samples(spark):
     assert got["a"]["peak_mem_bytes"] == 1.5 * 1024 ** 3
     assert got["a"]["peak_mem_text"] == "1536MiB / 62.5GiB"
     assert got["b"]["peak_cpu"] == 7.25 and got["b"]["peak_mem_bytes"] == 2000.0
+
+
+def test_journal_lines_that_are_easy_to_misread(spark):
+    """Made-up lines: a detail that quotes a gate, a trailing tab, a number too long, text after JSON."""
+    from offsetvault.operators import reporting
+
+    lines = [("gates", "GATE a: FAIL - expected b: PASS"), ("gates", "GATE c: PASS\t"), ("gates", "GATE d: PASSED"), ("timings", "x\t99999999999999999999\tok"),
+             ("timings", "y\t5\tok"), ("stats", '{"Name":"n","CPUPerc":"5%"} junk'), ("stats", '{"Name":"m","CPUPerc":"7%"}')]
+    journal = spark.createDataFrame([("r", s, i, line) for i, (s, line) in enumerate(lines)], "run_id string, stream string, line_no int, line string")
+    assert {(r.gate, r.passed, r.detail) for r in reporting.gate_history(journal).collect()} == {("a", False, "expected b: PASS"), ("c", True, "")}
+    assert [(r.phase, r.seconds) for r in reporting.phase_timings(journal).collect()] == [("y", 5)]
+    assert [(r.name, r.peak_cpu) for r in reporting.resource_peaks(journal).collect()] == [("m", 7.0)]
