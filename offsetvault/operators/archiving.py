@@ -8,12 +8,18 @@ are hashed, and the manifest is written last so a reader never sees objects it d
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.storagelevel import StorageLevel
 
-from offsetvault.functions.paths import path_exists
+from offsetvault.functions.paths import path_exists, qualified
 from offsetvault.functions.records import canonical_bytes, provenance_entries, record_size
 from offsetvault.operators import bins
 from offsetvault.operators.digest import ordered_digest
@@ -23,21 +29,12 @@ SEGMENT_COLUMNS = ["topic", "partition", "start_offset", "end_offset", "record_c
 RECORD_COLUMNS = ["ts_ms", "ts_type", "key", "value", "headers"]
 
 
-def segments_per_object(segment_max_bytes: int, min_object_bytes: int) -> int:
-    """Whole segments stored together so that no object is smaller than ``min_object_bytes``."""
-    return max(1, -(-min_object_bytes // segment_max_bytes))
-
-
-def roll_segments(records: DataFrame, segment_max_bytes: int, width: int = bins.DEFAULT_WIDTH,
-                  per_object: int = 1) -> DataFrame:
-    """Each de-duplicated record with ``size``, its segment number ``run`` and object number
-    ``obj`` within the partition: ``per_object`` consecutive segments share one object, so
-    object boundaries are segment boundaries. No window over segments is needed."""
+def roll_segments(records: DataFrame, segment_max_bytes: int, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
+    """Each de-duplicated record with ``size`` and its segment number ``run`` within the partition."""
     b = bins.binned(records, width, RECORD_COLUMNS)
     b = b.withColumn("size", record_size(F.col("key"), F.col("value"), F.col("headers")))
     b = bins.with_running_sum_before(b, "size", "_before")
-    b = b.withColumn("run", F.floor(F.col("_before") / F.lit(segment_max_bytes)).cast("long"))
-    return b.withColumn("obj", F.floor(F.col("run") / F.lit(per_object)).cast("long")).drop("_bin", "_before")
+    return b.withColumn("run", F.floor(F.col("_before") / F.lit(segment_max_bytes)).cast("long")).drop("_bin", "_before")
 
 
 def with_segment_start(rolled: DataFrame) -> DataFrame:
@@ -46,7 +43,7 @@ def with_segment_start(rolled: DataFrame) -> DataFrame:
     return rolled.withColumn("segment_start", F.min("offset").over(Window.partitionBy("topic", "partition", "run")))
 
 
-def segment_rows(rolled: DataFrame, keys: tuple[str, ...] = ("run", "obj")) -> DataFrame:
+def segment_rows(rolled: DataFrame, keys: tuple[str, ...] = ("run",)) -> DataFrame:
     """One manifest row per segment: offsets, count, first/last and min/max times, record bytes."""
     return rolled.groupBy("topic", "partition", *keys).agg(
         F.min("offset").alias("start_offset"), F.max("offset").alias("end_offset"),
@@ -56,56 +53,62 @@ def segment_rows(rolled: DataFrame, keys: tuple[str, ...] = ("run", "obj")) -> D
         F.sum("size").alias("uncompressed_size"))
 
 
+def stored_objects(spark: SparkSession, target: str, backup_id: str, bucket: str = "primary", hashes: bool = True) -> DataFrame:
+    """The segment objects under ``target`` as a store lists them: bucket, object_key, size_bytes, last_modified and
+    the SHA-256 of the stored bytes. Without ``hashes`` no object is opened."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+             .load(f"{target}/segments"))
+    sha256 = [F.sha2("content", 256).alias("sha256")] if hashes else []
+    key = F.concat(F.lit(f"{backup_id}/"), F.regexp_extract("path", r"/(segments/topic=[^/]+/partition=[^/]+/segment=[^/]+/[^/]+)$", 1))
+    return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").alias("last_modified"), *sha256)
+
+
+def _segment_number(object_key: str = "object_key") -> "F.Column":
+    return F.regexp_extract(object_key, r"/segment=(-?[0-9]+)/", 1).cast("long")
+
+
 def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_id: str, segment_max_bytes: int,
                   topics: DataFrame, groups: DataFrame, cluster: str = "source",
-                  created_at_ms: int | None = None, min_object_bytes: int = 8 << 20) -> DataFrame:
+                  created_at_ms: int | None = None) -> DataFrame:
     """Archive ``records`` under ``target`` and return the manifest rows.
 
-    Layout: ``segments/topic=/partition=/object=<number>`` Parquet objects holding whole
-    segments (one segment per object once segments reach ``min_object_bytes``), ``topics``
-    (captured configuration), ``consumer-groups-snapshot`` and, last, ``manifest``: one row
-    per segment with its object, offsets, times, sizes and content hash. Refuses a target that
-    already exists.
+    Layout: ``segments/topic=/partition=/segment=<number>`` with one Parquet object each, ``topics``
+    (captured configuration), ``consumer-groups-snapshot`` and, last, ``manifest``: one row per
+    segment with its object's key, size and SHA-256 as stored, offsets, times, record bytes, and
+    ``content_sha256``, the ordered hash of its records. Refuses a target that already exists.
     """
     if path_exists(spark, target):
         raise FileExistsError(f"archive target {target} is not empty")
-    per_object = segments_per_object(segment_max_bytes, min_object_bytes)
-    rolled = roll_segments(records, segment_max_bytes, per_object=per_object)
-    # One exchange: objects are written from this partitioning, and since each segment is a
-    # contiguous run inside its object, segment hashes are taken from the same sorted rows.
-    placed = (rolled.repartition("topic", "partition", "obj").sortWithinPartitions("topic", "partition", "obj", "offset")
+    rolled = roll_segments(records, segment_max_bytes)
+    # One exchange: objects are written from this partitioning, and content hashes are taken from
+    # the same sorted rows.
+    placed = (rolled.repartition("topic", "partition", "run").sortWithinPartitions("topic", "partition", "run", "offset")
               .persist(StorageLevel.MEMORY_AND_DISK))
     stored = placed.select(
-        "topic", "partition", F.col("obj").alias("object"), F.col("run").alias("segment"),
+        "topic", "partition", F.col("run").alias("segment"),
         "offset", "ts_ms", "ts_type", "key", "value",
         F.concat("headers", provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                F.lit(cluster))).alias("headers"))
-    (stored.write.option("compression", "zstd").partitionBy("topic", "partition", "object")
+    (stored.write.option("compression", "zstd").option("maxRecordsPerFile", 0).partitionBy("topic", "partition", "segment")
      .parquet(f"{target}/segments"))
     topics.write.parquet(f"{target}/topics")
     groups.write.parquet(f"{target}/consumer-groups-snapshot")
-    # Object sizes from a listing (file contents are not read) and a content hash per segment:
-    # the ordered SHA-256 of its records' canonical bytes, which a reader recomputes from rows.
-    sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("recursiveFileLookup", "true").load(f"{target}/segments")
-             .select(F.regexp_extract("path", r"topic=([^/]+)/partition=", 1).alias("topic"),
-                     F.regexp_extract("path", r"partition=(-?[0-9]+)/", 1).cast("int").alias("partition"),
-                     F.regexp_extract("path", r"object=(-?[0-9]+)/", 1).cast("long").alias("obj"), "length")
-             .groupBy("topic", "partition", "obj").agg(F.sum("length").alias("object_size")))
+    objects = stored_objects(spark, target, backup_id).select(
+        F.regexp_extract("object_key", r"/topic=([^/]+)/partition=", 1).alias("topic"),
+        F.regexp_extract("object_key", r"/partition=(-?[0-9]+)/", 1).cast("int").alias("partition"),
+        _segment_number().alias("run"), "object_key", "size_bytes", "sha256")
     fp = placed.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                      F.col("key"), F.col("value"), F.col("headers")))
     hashes = ordered_digest(fp, ["topic", "partition", "run"], ["offset"], "cbytes", "ts_ms", "offset",
-                            presorted=True).select("topic", "partition", "run", "sha256")
-    seg = segment_rows(placed.select("topic", "partition", "offset", "ts_ms", "size", "run", "obj"))
+                            presorted=True).select("topic", "partition", "run", F.col("sha256").alias("content_sha256"))
+    seg = segment_rows(placed.select("topic", "partition", "offset", "ts_ms", "size", "run"))
     created = F.lit(created_at_ms).cast("long") if created_at_ms is not None else F.unix_millis(F.current_timestamp())
-    manifest = (seg.join(sizes, ["topic", "partition", "obj"], "left")
+    manifest = (seg.join(objects, ["topic", "partition", "run"], "left")
                 .join(hashes, ["topic", "partition", "run"], "left")
-                .select(F.lit(backup_id).alias("backup_id"), "topic", "partition",
-                        F.format_string(f"{backup_id}/segments/topic=%s/partition=%d/object=%d", "topic", "partition",
-                                        "obj").alias("object_key"),
+                .select(F.lit(backup_id).alias("backup_id"), "topic", "partition", "object_key",
                         *SEGMENT_COLUMNS[2:], F.col("uncompressed_size").cast("long"),
-                        F.when(F.lit(per_object == 1), F.col("object_size")).cast("long").alias("compressed_size"),
-                        F.col("object_size").cast("long"), "sha256",
+                        F.col("size_bytes").alias("compressed_size"), "sha256", "content_sha256",
                         F.timestamp_millis(created).alias("uploaded_at")))
     manifest.write.parquet(f"{target}/manifest")
     placed.unpersist()
@@ -130,7 +133,7 @@ def captured_topics(topics: DataFrame, offsets: DataFrame, backup_id: str, overr
 
 
 def stored_records(spark: SparkSession, target: str) -> DataFrame:
-    """Records of an archive written by ``write_archive``, with their object and segment numbers."""
+    """Records of an archive written by ``write_archive``, with their segment numbers."""
     return spark.read.parquet(f"{target}/segments")
 
 
@@ -142,34 +145,57 @@ def verify_archive_content(spark: SparkSession, target: str) -> DataFrame:
     'unlisted'. One exchange per check: the ordered hash of each segment's rows.
     """
     manifest = spark.read.parquet(f"{target}/manifest")
-    rows = stored_records(spark, target).withColumnRenamed("object", "obj").withColumnRenamed("segment", "run")
+    rows = stored_records(spark, target).withColumnRenamed("segment", "run")
     fp = rows.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                    F.col("key"), F.col("value"), F.col("headers")))
-    got = ordered_digest(fp, ["topic", "partition", "obj", "run"], ["offset"], "cbytes", "ts_ms", "offset")
-    key = F.regexp_extract("object_key", r"object=(-?[0-9]+)$", 1).cast("long")
-    m = manifest.withColumn("obj", key).alias("m")
+    got = ordered_digest(fp, ["topic", "partition", "run"], ["offset"], "cbytes", "ts_ms", "offset")
+    m = manifest.withColumn("run", _segment_number()).alias("m")
     g = got.alias("g")
     j = m.join(g, (F.col("m.topic") == F.col("g.topic")) & (F.col("m.partition") == F.col("g.partition"))
-               & (F.col("m.obj") == F.col("g.obj")) & (F.col("m.start_offset") == F.col("g.first_offset")), "full_outer")
+               & (F.col("m.run") == F.col("g.run")), "full_outer")
     status = (F.when(F.col("m.object_key").isNull(), "unlisted").when(F.col("g.count").isNull(), "missing")
               .when(F.col("g.count") != F.col("m.record_count"), "count_mismatch")
-              .when(F.col("g.last_offset") != F.col("m.end_offset"), "offset_mismatch")
-              .when(~F.col("g.sha256").eqNullSafe(F.col("m.sha256")), "hash_mismatch").otherwise("ok"))
+              .when((F.col("g.first_offset") != F.col("m.start_offset")) | (F.col("g.last_offset") != F.col("m.end_offset")),
+                    "offset_mismatch")
+              .when(~F.col("g.sha256").eqNullSafe(F.col("m.content_sha256")), "hash_mismatch").otherwise("ok"))
     return j.select(F.coalesce("m.topic", "g.topic").alias("topic"), F.coalesce("m.partition", "g.partition").alias("partition"),
                     F.coalesce("m.start_offset", "g.first_offset").alias("start_offset"),
                     F.col("m.object_key").alias("object_key"), status.alias("status"))
 
 
+def _copier(source: str, replica: str):
+    """Copies the objects named in a batch, byte by byte; a name appears only once its object is complete."""
+
+    def place(root: str, name: str) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(re.sub("^file:/+", "/", f"{root}/{name}"))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, size in zip(batch.column("name").to_pylist(), batch.column("size_bytes").to_pylist()):
+                (here, old), (there, new) = place(source, name), place(replica, name)
+                if there.get_file_info(new).size == size:  # an earlier attempt of this task got so far
+                    continue
+                folder, _, file = new.rpartition("/")
+                there.create_dir(folder, recursive=True)
+                unfinished = f"{folder}/.{file}.{uuid.uuid4().hex}"
+                with here.open_input_stream(old) as data, there.open_output_stream(unfinished) as out:
+                    while chunk := data.read(8 << 20):
+                        out.write(chunk)
+                there.move(unfinished, new)
+            yield batch
+
+    return copy
+
+
 def replicate_archive(spark: SparkSession, source: str, replica: str) -> DataFrame:
-    """Copy an archive to ``replica``: only objects the replica lacks are copied, then the
-    metadata, and the replica's manifest last. Returns the replica's content check."""
-    src = stored_records(spark, source)
-    have = (stored_records(spark, replica).select("topic", "partition", "object").distinct()
-            if path_exists(spark, f"{replica}/segments") else None)
-    todo = src if have is None else src.join(have, ["topic", "partition", "object"], "left_anti")
-    (todo.repartition("topic", "partition", "object").sortWithinPartitions("topic", "partition", "object", "offset")
-     .write.mode("append").option("compression", "zstd").partitionBy("topic", "partition", "object")
-     .parquet(f"{replica}/segments"))
+    """Copy an archive to ``replica``: the stored objects that the replica lacks, byte by byte under their own keys, then
+    the metadata, and the replica's manifest last. Returns the replica's content check."""
+    named = lambda target: stored_objects(spark, target, "", hashes=False).select(F.ltrim("object_key", F.lit("/")).alias("name"), "size_bytes")
+    todo = named(source)
+    if path_exists(spark, f"{replica}/segments"):
+        todo = todo.join(named(replica), ["name", "size_bytes"], "left_anti")
+    (todo.mapInArrow(_copier(qualified(spark, source), qualified(spark, replica)), todo.schema)
+     .write.format("noop").mode("overwrite").save())
     for part in ("topics", "consumer-groups-snapshot", "manifest"):
         if not path_exists(spark, f"{replica}/{part}"):
             spark.read.parquet(f"{source}/{part}").write.parquet(f"{replica}/{part}")

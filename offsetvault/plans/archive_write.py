@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offsetvault.operators import archiving as AW
 from offsetvault.operators.profile import offsets_for_time
-from offsetvault.operators.readings import TP, distinct_log, in_range, reading
+from offsetvault.operators.readings import TP, in_range, reading
 from offsetvault.plans.profile import SINCE_MS
 from offsetvault.session import fresh_dir
 from offsetvault.sources.tables import Tables
@@ -29,7 +29,7 @@ def archive_backup(spark: SparkSession, folder: str, out_dir: str | None = None,
     """Archive every topic's readable range of the earliest reading; returns the segment rows."""
     t = Tables(spark, folder)
     offsets = reading(t.partition_offsets, "earliest")
-    scope = in_range(distinct_log(t.log_records, AW.RECORD_COLUMNS), offsets)
+    scope = in_range(t.log_records, offsets)
     out = out_dir or fresh_dir(spark, "archive")
     return _write(spark, t, scope, out, backup_id, segment_max_bytes).select(*AW.SEGMENT_COLUMNS)
 
@@ -44,7 +44,7 @@ def archive_since(spark: SparkSession, folder: str, instant: int = SINCE_MS, out
     out = out_dir or fresh_dir(spark, "archive")
     starts.write.parquet(f"{out}/{backup_id}-from-offsets")
     starts = spark.read.parquet(f"{out}/{backup_id}-from-offsets")
-    scope = (in_range(distinct_log(t.log_records, AW.RECORD_COLUMNS), offsets)
+    scope = (in_range(t.log_records, offsets)
              .join(F.broadcast(starts.select(*TP, F.col("offset").alias("_from"))), TP)
              .filter(F.col("offset") >= F.col("_from")).drop("_from"))
     return _write(spark, t, scope, out, backup_id, segment_max_bytes).select(*AW.SEGMENT_COLUMNS)

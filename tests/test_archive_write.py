@@ -50,15 +50,42 @@ def test_written_archive_verifies_and_replicates(spark, sf001, tmp_path):
     assert {r["status"] for r in rep.collect()} == {"ok"} and rep.count() == manifest.count()
     # A replica object damaged for the test: rows of one object rewritten with one record dropped.
     src = W.stored_records(spark, f"{out}/b")
-    first = src.select("topic", "partition", "object").orderBy("topic", "partition", "object").first()
+    first = src.select("topic", "partition", "segment").orderBy("topic", "partition", "segment").first()
     damaged = str(tmp_path / "damaged")
     spark.read.parquet(f"{out}/b/manifest").write.parquet(f"{damaged}/manifest")
     one = src.filter((F.col("topic") == first["topic"]) & (F.col("partition") == first["partition"])
-                     & (F.col("object") == first["object"]))
+                     & (F.col("segment") == first["segment"]))
     lowest = one.agg(F.min("offset")).first()[0]
     rest = src.filter(~((F.col("topic") == first["topic"]) & (F.col("partition") == first["partition"])
-                        & (F.col("object") == first["object"])))
-    rest.unionByName(one.filter(F.col("offset") != lowest + 1)).write.partitionBy("topic", "partition", "object").parquet(
+                        & (F.col("segment") == first["segment"])))
+    rest.unionByName(one.filter(F.col("offset") != lowest + 1)).write.partitionBy("topic", "partition", "segment").parquet(
         f"{damaged}/segments")
     bad = [r for r in W.verify_archive_content(spark, damaged).collect() if r["status"] != "ok"]
     assert len(bad) == 1 and bad[0]["status"] == "count_mismatch"
+
+
+def test_manifest_operators_read_a_written_archive(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from offsetvault.operators import archive as A
+    from offsetvault.operators import archiving as W
+    from offsetvault.operators.verify import verify_segments
+    from offsetvault.sources.tables import Tables
+
+    out, log = str(tmp_path / "a"), Tables(spark, sf0001).log_records
+    written = AW.archive_backup(spark, sf0001, out_dir=out, backup_id="b")
+    segments, records = written.count(), written.agg(F.sum("record_count")).first()[0]
+    manifest = spark.read.parquet(f"{out}/b/manifest")
+    objects = W.stored_objects(spark, f"{out}/b", "b")
+    assert manifest.select("object_key").distinct().count() == segments
+    assert [r["status"] for r in A.verify_objects(manifest, objects).collect()] == ["ok"] * segments
+    checked = verify_segments(log, manifest).collect()
+    assert len(checked) == segments and all(r["count_ok"] and r["bounds_ok"] for r in checked)
+    none = Tables(spark, sf0001).archive_ranges.limit(0)
+    total = A.validate_archive(manifest, none, objects, spark.read.parquet(f"{out}/b/topics")).collect()
+    assert [(r["segments"], r["valid"], r["records"]) for r in total] == [(segments, segments, records)]
+    assert A.segment_records(log, manifest, []).count() == records
+    # A replica holds the same bytes under the same keys.
+    W.replicate_archive(spark, f"{out}/b", f"{out}/replica")
+    copies = W.stored_objects(spark, f"{out}/replica", "b").select("object_key", "size_bytes", "sha256")
+    assert sorted(copies.collect()) == sorted(objects.select("object_key", "size_bytes", "sha256").collect())
