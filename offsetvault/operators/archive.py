@@ -231,6 +231,22 @@ def replica_copy_plan(objects: DataFrame) -> DataFrame:
     return prim.join(rep, "object_key", "left_anti").select("object_key", "size_bytes", "sha256")
 
 
+def replica_copy_plans(objects: DataFrame, replicas: DataFrame) -> DataFrame:
+    """For each replica, the primary objects of full backups that it lacks by key.
+
+    Replicas are the bucket 'replica' of ``objects`` and every bucket of ``replicas``. Objects held with other content
+    are left alone, as locked copies are never written twice.
+    """
+    held = objects.filter(F.col("bucket") == "replica").select("bucket", "object_key").union(replicas.select("bucket", "object_key"))
+    names = sorted({"replica"} | {r["bucket"] for r in replicas.select("bucket").distinct().collect() if r["bucket"] is not None})
+    holders = held.groupBy("object_key").agg(F.collect_set("bucket").alias("_in"))
+    lacking = F.array_except(F.array(*map(F.lit, names)), F.coalesce("_in", F.array().cast("array<string>")))
+    prim = primary_objects(objects).filter(backup_prefix(F.col("object_key")).endswith("-full"))
+    return (prim.join(holders, "object_key", "left")
+            .select(F.explode(lacking).alias("replica"), backup_prefix(F.col("object_key")).alias("backup_id"), "object_key",
+                    "size_bytes", "sha256"))
+
+
 def checksum_inventory(objects: DataFrame) -> DataFrame:
     """Replica objects against the primary's full-backup objects: added, removed or changed."""
     anchor = (primary_objects(objects).filter(backup_prefix(F.col("object_key")).endswith("-full"))

@@ -44,6 +44,21 @@ def validate_archive(spark: SparkSession, folder: str) -> DataFrame:
     return A.validate_archive(t.archive_segments, t.archive_ranges, t.store_objects, t.archive_topics)
 
 
+def replica_copy_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What sealing has to copy: the objects of full backups that each replica still lacks."""
+    t = Tables(spark, folder)
+    return A.replica_copy_plans(t.store_objects, t.replica_objects)
+
+
+REPLICA_COPY_PLAN_SQL = """
+WITH held AS (SELECT bucket, object_key FROM store_objects WHERE bucket = 'replica' UNION SELECT bucket, object_key FROM replica_objects),
+replicas AS (SELECT 'replica' AS replica UNION SELECT bucket FROM replica_objects WHERE bucket IS NOT NULL)
+SELECT DISTINCT ON (replica, object_key) replica, split_part(object_key, '/', 1) AS backup_id, object_key, size_bytes, sha256
+FROM store_objects o, replicas r
+WHERE o.bucket = 'primary' AND split_part(object_key, '/', 1) LIKE '%-full'
+  AND NOT EXISTS (SELECT 1 FROM held h WHERE h.bucket = r.replica AND h.object_key = o.object_key)"""
+
+
 def seal_check(spark: SparkSession, folder: str, now: int = NOW_MS, out_dir: str | None = None) -> DataFrame:
     """Replica check of the full backups; writes the copy plan (objects the replica lacks) and the gate."""
     t = Tables(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 LOG_TABLES = (
     "log_records", "partition_offsets", "broker_segments", "archive_topics", "archive_segments",
     "archive_ranges", "store_objects", "group_offsets", "schema_registry", "restore_requests",
-    "restored_records", "run_journal", "events",
+    "restored_records", "run_journal", "events", "replica_objects",
 )
 
 

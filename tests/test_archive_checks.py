@@ -2,7 +2,7 @@ import pytest
 
 from offsetvault.plans import archive_checks as C
 from offsetvault.plans import retention as R
-from tests.conftest import assert_same
+from tests.conftest import assert_same, data_root
 
 CASES = [
     (C.manifest_summary, C.MANIFEST_TOTALS_SQL),
@@ -48,3 +48,11 @@ def test_retention_outcomes_match_oracle(spark, sf001, job, sql):
                               "archive_prune_size"])
 def test_archive_spans_match_oracle(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replica_copy_plan_matches_oracle(spark, folder):
+    path = f"{data_root()}/{folder}"
+    plan = C.replica_copy_plan(spark, path)
+    assert plan.count() > 0
+    assert_same(plan, path, C.REPLICA_COPY_PLAN_SQL)
