@@ -2,8 +2,9 @@
 
 Spark's built-in ``hash`` is Murmur3 and gives other values. murmur2 (32-bit, seed
 0x9747b28c) runs here as a vectorised numpy routine inside an Arrow-batched pandas UDF: keys
-of a batch are padded into one byte matrix and mixed a 4-byte word column at a time with
-uint32 arithmetic, so Python does work per word position, not per key.
+of similar length are padded into one byte matrix and mixed a 4-byte word column at a time with
+uint32 arithmetic, so Python does work per word position, not per key, and padding at most
+doubles a key.
 """
 
 from __future__ import annotations
@@ -21,10 +22,17 @@ MULTIPLIER = 0x5BD1E995
 
 
 def murmur2_array(keys: list) -> np.ndarray:
-    """Signed 32-bit murmur2 of each key (bytes); entries for None keys are 0."""
+    """Signed 32-bit murmur2 of each key (bytes); entries for None keys have no meaning."""
+    out = np.zeros(len(keys), dtype=np.int32)
+    doublings = np.array([0 if k is None else len(k).bit_length() for k in keys], dtype=np.int64)
+    for d in np.unique(doublings):
+        at = np.flatnonzero(doublings == d)
+        out[at] = _padded_murmur2([keys[i] for i in at])
+    return out
+
+
+def _padded_murmur2(keys: list) -> np.ndarray:
     n = len(keys)
-    if n == 0:
-        return np.zeros(0, dtype=np.int32)
     lens = np.fromiter((0 if k is None else len(k) for k in keys), dtype=np.int64, count=n)
     width = max(4, int(-(-int(lens.max()) // 4) * 4))
     raw = b"".join((b"" if k is None else bytes(k)).ljust(width, b"\0") for k in keys)

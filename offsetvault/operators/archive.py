@@ -22,13 +22,10 @@ def manifest_rows(segments: DataFrame) -> DataFrame:
     return segments.dropDuplicates()
 
 
-def segment_records(log: DataFrame, segments: DataFrame, columns: list[str], width: int | None = None,
-                    keep_bin: bool = False) -> DataFrame:
+def segment_records(log: DataFrame, segments: DataFrame, columns: list[str], keep_bin: bool = False) -> DataFrame:
     """Each de-duplicated log record joined to every archive segment whose offset range holds it."""
-    seg = manifest_rows(segments)
-    width = width or bins.width_for_spans(seg, "start_offset", "end_offset")
-    recs = bins.binned(log, width, columns)
-    return bins.members(recs, seg, "start_offset", "end_offset", width, keep_bin=keep_bin)
+    recs = bins.binned(log, bins.DEFAULT_WIDTH, columns)
+    return bins.members(recs, manifest_rows(segments), "start_offset", "end_offset", keep_bin=keep_bin)
 
 
 def backup_partitions(topics: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -68,27 +65,11 @@ def manifest_continuity(segments: DataFrame, topics: DataFrame, offsets: DataFra
     return uncovered_ranges(segments, exp)
 
 
-MAX_LITERAL_RANGES = 256
-
-
 def held_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Count of de-duplicated log records inside each backup's ranges, per backup partition.
-
-    Uncovered ranges are usually few; up to ``MAX_LITERAL_RANGES`` of them become literal
-    offset filters at the log scan, so only records that can fall inside are shuffled.
-    """
-    few = ranges.select("topic", "partition", "start_offset", "end_offset").limit(MAX_LITERAL_RANGES + 1).collect()
-    if not few:
-        return ranges.select(*BK).limit(0).withColumn("records", F.lit(0).cast("long"))
-    if len(few) <= MAX_LITERAL_RANGES:
-        near = F.lit(False)
-        for r in few:
-            near = near | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                           & F.col("offset").between(r["start_offset"], r["end_offset"]))
-        log = log.filter(near)
-    width = bins.width_for_spans(ranges, "start_offset", "end_offset")
-    recs = bins.binned(log, width, [])
-    return (bins.members(recs, ranges.select(*BK, "start_offset", "end_offset"), "start_offset", "end_offset", width)
+    """Count of de-duplicated log records inside each backup's ranges, per backup partition."""
+    near = bins.in_hull(log.select(*TP, "offset"), ranges, TP, "offset", "start_offset", "end_offset")
+    recs = bins.binned(near, bins.DEFAULT_WIDTH, [])
+    return (bins.members(recs, ranges.select(*BK, "start_offset", "end_offset"), "start_offset", "end_offset")
             .groupBy(*BK).agg(F.count("*").alias("records")))
 
 

@@ -5,18 +5,17 @@ A log partition can hold a large share of all records (one hot key is enough), s
 ``(topic, partition, offset div width)``: offsets are dense, so every bin holds at most
 ``width`` records whatever the key skew. Order-dependent scans run inside bins and take a
 carry from a prefix scan over the small per-bin summary. Range joins against segment tables
-explode each segment over the bins it spans and join on the bin, so a record only meets the
-segments that can hold it.
+join on slots as wide as each segment's own span asks for, so a record only meets the segments
+that can hold it, whatever mix of short and long segments there is.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 16
+LEVEL_BITS = 6
 
 
 def offset_bin(offset: Column, width: int) -> Column:
@@ -34,45 +33,68 @@ def binned(log: DataFrame, width: int, columns: list[str], dedup: bool = True) -
     return df
 
 
-def width_for_spans(segments: DataFrame, start: str, end: str) -> int:
-    """A power-of-two bin width near the median segment span, so each bin meets a few segments
-    and each segment a few bins. One small aggregate over the segment table."""
-    row = (segments.select((F.col(end) - F.col(start) + 1).alias("span"))
-           .filter(F.col("span") > 0)
-           .agg(F.percentile_approx("span", 0.5).alias("m")).first())
-    m = row["m"] if row and row["m"] else 1
-    return int(max(1, min(1 << 20, 2 ** int(math.floor(math.log2(max(1, m)))))))
-
+def explode_spans(segments: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per segment and slot it overlaps; segments with end < start overlap none.
 
-def explode_bins(segments: DataFrame, start: str, end: str, width: int) -> DataFrame:
-    """One row per segment and bin it overlaps; segments with end < start overlap none."""
-    lo = offset_bin(F.col(start), width)
-    hi = offset_bin(F.col(end), width)
+    Slots have widths of 64**level. A segment's level follows from its own span, so it overlaps at most
+    65 slots, and few other segments of its partition share a slot with it.
+    """
+    bits = F.length(F.bin(F.col(end) - F.col(start) + 1)) - 1
     return (segments.filter(F.col(end) >= F.col(start))
-            .withColumn("_bin", F.explode(F.sequence(lo, hi))))
+            .withColumn("_level", F.floor(bits / LEVEL_BITS).cast("int"))
+            .withColumn("_slot", F.explode(F.expr(
+                f"sequence(shiftright(`{start}`, _level * {LEVEL_BITS}), shiftright(`{end}`, _level * {LEVEL_BITS}))"))))
 
 
-def members(records: DataFrame, segments: DataFrame, start: str, end: str, width: int,
-            how: str = "inner", keep_bin: bool = False) -> DataFrame:
+def members(records: DataFrame, segments: DataFrame, start: str, end: str, keep_bin: bool = False) -> DataFrame:
     """Records joined to every segment whose inclusive ``[start, end]`` holds their offset.
 
-    ``records`` carry ``_bin`` at this width (see ``binned``); ``segments`` carry topic and
-    partition. The join is an equi-join on (topic, partition, bin) plus the range condition.
-    With ``keep_bin`` the record's ``_bin`` is kept, so later steps keyed by it reuse the join's
-    partitioning.
+    The join is an equi-join on (topic, partition, level, slot) plus the range condition; a record looks
+    into one slot of each level that segments have (11 at most). Where the planner broadcasts the segments,
+    records stay partitioned by ``_bin`` (see ``binned``), and with ``keep_bin`` later steps can use that.
     """
-    seg = explode_bins(segments, start, end, width)
-    r = records.alias("r")
+    seg = explode_spans(segments, start, end)
+    levels = sorted(r[0] for r in seg.select("_level").distinct().collect())
+    r = (records.withColumn("_level", F.explode(F.array(*[F.lit(n) for n in levels or [0]])))
+         .withColumn("_slot", F.expr(f"shiftright(offset, _level * {LEVEL_BITS})")).alias("r"))
     s = seg.alias("s")
-    cond = ((F.col("r.topic") == F.col("s.topic")) & (F.col("r.partition") == F.col("s.partition"))
-            & (F.col("r._bin") == F.col("s._bin"))
-            & (F.col("r.offset") >= F.col(f"s.{start}")) & (F.col("r.offset") <= F.col(f"s.{end}")))
-    joined = r.join(s, cond, how)
+    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in ("topic", "partition", "_level", "_slot")]
+    joined = r.join(s, [*same, F.col("r.offset").between(F.col(f"s.{start}"), F.col(f"s.{end}"))])
     seg_cols = [c for c in segments.columns if c not in ("topic", "partition")]
     rec_cols = [c for c in records.columns if keep_bin or c != "_bin"]
     return joined.select(*[F.col(f"r.{c}") for c in rec_cols], *[F.col(f"s.{c}") for c in seg_cols])
 
 
+def with_last_start(log: DataFrame, starts: DataFrame, start: str, columns: list[str],
+                    width: int = DEFAULT_WIDTH) -> DataFrame:
+    """De-duplicated log rows with the largest ``start`` of their partition at or below their offset, or null."""
+    keys = ["topic", "partition"]
+    marks = starts.select(*keys, F.col(start).alias("offset"), F.col(start).cast("long").alias("_start")).distinct()
+    rows = (log.select(*keys, "offset", *columns).unionByName(marks, allowMissingColumns=True)
+            .withColumn("_bin", offset_bin(F.col("offset"), width)).repartition(*keys, "_bin")
+            .dropDuplicates([*keys, "_bin", "offset", "_start"]))
+    w = (Window.partitionBy(*keys, "_bin").orderBy("offset", F.col("_start").asc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Later bins take the last start of the bins before them; only bins with a start or a record need one.
+    before = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (_summary(rows, [F.max("_start").alias("_top")], keys)
+             .select(*keys, "_bin", F.max("_top").over(before).alias("_carry")))
+    return (rows.withColumn("_own", F.max("_start").over(w)).filter(F.col("_start").isNull())
+            .join(carry, [*keys, "_bin"], "left")
+            .select(*keys, "offset", *columns, F.coalesce("_own", "_carry").alias(start)))
+
+
+def in_hull(log: DataFrame, ranges: DataFrame, keys: list[str], column: str, lo: str, hi: str) -> DataFrame:
+    """Log rows whose ``column`` lies between the lowest ``lo`` and highest ``hi`` of their keys' ranges.
+
+    The topics and the outermost bounds of all ranges reach the scan as literals, however many ranges there are.
+    """
+    hull = ranges.groupBy(*keys).agg(F.min(lo).alias("_lo"), F.max(hi).alias("_hi"))
+    outer = hull.agg(F.collect_set("topic"), F.min("_lo"), F.max("_hi")).first()
+    scoped = log.filter(F.col("topic").isin(outer[0]) & F.col(column).between(outer[1], outer[2]))
+    return scoped.join(hull, keys).filter(F.col(column).between(F.col("_lo"), F.col("_hi"))).select(*log.columns)
+
+
 def _summary(df: DataFrame, aggs: list[Column], keys: list[str]) -> DataFrame:
     return df.groupBy(*keys, "_bin").agg(*aggs)
 

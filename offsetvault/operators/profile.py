@@ -112,19 +112,7 @@ def batch_fit(log: DataFrame, batch_size: int, max_bytes: int) -> DataFrame:
 def assign_segments(log: DataFrame, segments: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every record with the base offset of the last segment whose base is at or below it
     (null when none), carrying ``columns`` of the record along."""
-    columns = columns or []
-    w = Window.partitionBy(*TP).orderBy("base_offset")
-    seg = segments.select(*TP, "base_offset").dropDuplicates().withColumn("next_base", F.lead("base_offset").over(w))
-    last = seg.filter(F.col("next_base").isNull()).select(*TP, F.col("base_offset").alias("last_base"))
-    closed = seg.filter(F.col("next_base").isNotNull()).withColumn("seg_end", F.col("next_base") - 1)
-    width = bins.width_for_spans(closed, "base_offset", "seg_end")
-    recs = bins.binned(log, width, columns)
-    joined = bins.members(recs, closed.select(*TP, "base_offset", "seg_end"), "base_offset", "seg_end",
-                          width, how="left")
-    return (joined.join(F.broadcast(last), TP, "left")
-            .select(*TP, "offset", *columns,
-                    F.coalesce(F.col("base_offset"),
-                               F.when(F.col("offset") >= F.col("last_base"), F.col("last_base"))).alias("base_offset")))
+    return bins.with_last_start(log, segments, "base_offset", columns or [])
 
 
 def segment_stats(log: DataFrame, segments: DataFrame) -> DataFrame:

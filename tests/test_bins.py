@@ -75,3 +75,21 @@ def test_segment_assignment_matches_brute_force(spark, steps, sizes):
     got = {r["offset"]: r["base_offset"] for r in assign_segments(spark.createDataFrame(rows, SCHEMA), segs).collect()}
     want = {o: max((x for x in bases if x <= o), default=None) for _, _, o, *_r in rows}
     assert got == want
+
+
+def test_short_segments_beside_one_of_three_billion_offsets(spark):
+    long_end = 3_000_000_000
+    spans = [(i, i) for i in range(20)] + [(5, long_end), (64, 127), (long_end, long_end - 1)]
+    offsets = [0, 5, 19, 20, 64, 100, 127, 128, long_end, long_end + 1]
+    log = spark.createDataFrame([("t", 0, o, 0, None, None, []) for o in offsets], SCHEMA)
+    segs = spark.createDataFrame([("t", 0, a, b) for a, b in spans], "topic string, partition int, lo long, hi long")
+    joined = bins.members(bins.binned(log, 16, []), segs, "lo", "hi")
+    got = sorted((r["offset"], r["lo"], r["hi"]) for r in joined.collect())
+    assert got == sorted((o, a, b) for o in offsets for a, b in spans if a <= o <= b)
+
+
+def test_starts_far_below_a_record_are_found(spark):
+    log = spark.createDataFrame([("t", p, o, 0, None, None, []) for p, o in [(0, 1), (0, 7), (0, 10**12), (1, 3)]], SCHEMA)
+    starts = spark.createDataFrame([("t", 0, 2), ("t", 0, 7), ("t", 2, 0)], "topic string, partition int, base_offset long")
+    got = {(r["partition"], r["offset"]): r["base_offset"] for r in assign_segments(log, starts).collect()}
+    assert got == {(0, 1): None, (0, 7): 7, (0, 10**12): 7, (1, 3): None}
