@@ -7,9 +7,8 @@ rewrites the same segment folders and manifest partition (dynamic partition over
 ignores its own earlier attempt when looking for archived offsets, so replays are idempotent.
 There is no event-time watermark: late records are archived like any other.
 
-Looking up archived offsets touches only the batch's offset range per partition: the archive
-is partitioned by topic and partition and sorted by offset, so literal offset bounds prune
-files and row groups.
+Archived offsets are looked up through the manifest: only segments whose offset range holds a
+record of the batch are opened, so the work of a batch doesn't grow with the archive.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from pyspark.sql import functions as F
 
 from offsetvault.functions.paths import is_folder, path_exists
 from offsetvault.functions.records import provenance_entries
+from offsetvault.operators import bins
 from offsetvault.operators.archiving import RECORD_COLUMNS, roll_segments, segment_rows, with_segment_start
 
 KEY = ["topic", "partition", "offset"]
-# Offset ranges turned into literal scan filters at most; larger batches join on the ranges.
-MAX_LITERAL_RANGES = 256
 
 
 def log_stream(spark: SparkSession, folder: str, table: str = "log_records", max_files_per_trigger: int | None = None):
@@ -45,11 +43,19 @@ def log_stream(spark: SparkSession, folder: str, table: str = "log_records", max
     return reader.schema(schema).parquet(folder)
 
 
-def _published(spark: SparkSession, archive: str, batch_id: int) -> DataFrame | None:
+def _already_archived(spark: SparkSession, archive: str, records: DataFrame, batch_id: int) -> DataFrame | None:
+    """Keys in segments that earlier batches published and whose offset range holds one of ``records``."""
     if not path_exists(spark, f"{archive}/manifest"):
         return None
-    m = spark.read.parquet(f"{archive}/manifest").filter(F.col("batch_id") < batch_id)
-    return m.select("topic", "partition", "start_offset", "end_offset")
+    earlier = (spark.read.parquet(f"{archive}/manifest").filter(F.col("batch_id") < batch_id)
+               .select("topic", "partition", "start_offset", "end_offset"))
+    near = bins.in_hull(records.select(*KEY), earlier, KEY[:2], "offset", "start_offset", "end_offset")
+    touched = (bins.members(bins.binned(near, bins.DEFAULT_WIDTH, []), earlier, "start_offset", "end_offset")
+               .select("topic", "partition", "start_offset").distinct().collect())
+    if not touched:
+        return None
+    folders = [f"{archive}/segments/topic={t}/partition={p}/segment={start}" for t, p, start in touched]
+    return spark.read.option("basePath", f"{archive}/segments").parquet(*folders).select(*KEY)
 
 
 def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source"):
@@ -59,29 +65,10 @@ def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source")
         spark = batch.sparkSession
         records = batch.select(*KEY, *RECORD_COLUMNS).dropDuplicates(KEY).persist()
         try:
-            spans = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-            bounds = spans.limit(MAX_LITERAL_RANGES + 1).collect()
-            if not bounds:
+            if records.isEmpty():
                 return
-            published = _published(spark, archive, batch_id)
-            fresh = records
-            if published is not None and path_exists(spark, f"{archive}/segments"):
-                stored = spark.read.parquet(f"{archive}/segments")
-                if len(bounds) <= MAX_LITERAL_RANGES:
-                    cond = F.lit(False)
-                    for b in bounds:
-                        cond = cond | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
-                                       & F.col("offset").between(b["lo"], b["hi"]))
-                    stored = stored.filter(cond)
-                else:
-                    stored = (stored.join(F.broadcast(spans), ["topic", "partition"])
-                              .filter(F.col("offset").between(F.col("lo"), F.col("hi"))).drop("lo", "hi"))
-                held = (stored
-                        .withColumnRenamed("segment", "start_offset")
-                        .join(published.select("topic", "partition", "start_offset"), ["topic", "partition", "start_offset"],
-                              "left_semi")
-                        .select(*KEY))
-                fresh = records.join(held, KEY, "left_anti")
+            held = _already_archived(spark, archive, records, batch_id)
+            fresh = records if held is None else records.join(held, KEY, "left_anti")
             rolled = with_segment_start(roll_segments(fresh, segment_max_bytes)).persist()
             stored = rolled.select(
                 "topic", "partition", F.col("segment_start").alias("segment"), "offset", "ts_ms", "ts_type", "key",

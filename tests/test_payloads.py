@@ -225,3 +225,11 @@ def test_log_of_a_table_keeps_events_without_a_time(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = payloads.table_to_log(spark, folder)
     assert got.count() == spark.read.parquet(f"{folder}/events.parquet").count()
+
+
+def test_key_hash_of_one_very_long_key_among_many_short_ones():
+    from offsetvault.functions.murmur2 import murmur2_array
+
+    keys = [b"", b"abc", None] + [b"k%d" % i for i in range(20_000)] + [b"x" * 100_003]
+    got = murmur2_array(keys)
+    assert all(int(h) == murmur2(k) for k, h in zip(keys, got) if k is not None)
