@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offsetvault.operators import archive as A
@@ -110,6 +110,35 @@ def archive_prune_size(spark: SparkSession, folder: str, keep_segments: int = 3)
     return plan.select("backup_id", "object_key", "compressed_size")
 
 
+def apply_archive_prune(spark: SparkSession, folder: str, keep_segments: int = 3, out_dir: str | None = None,
+                        execute: bool = False, pruned_at_ms: int = NOW_MS) -> DataFrame:
+    """The archive after a prune by size: segments kept, ranges pruned, and primary objects left to delete.
+
+    Only plans, unless ``execute``: then it publishes the rewritten manifest, then the ranges with reason,
+    cutoff and time, and last the list of objects that the store may delete. Replicas stay as they are.
+    """
+    t = Tables(spark, folder)
+    dropped = A.size_prune_plan(t.archive_segments, keep_segments)
+    newest = dropped.groupBy(*A.BK).agg(F.max("end_timestamp").alias("cutoff_timestamp"))
+    kept, pruned = A.apply_prune(t.archive_segments, dropped, 0, pruned_at_ms, "size")
+    ranges = t.archive_ranges.dropDuplicates().unionByName(pruned.drop("cutoff_timestamp").join(newest, A.BK))
+    deletable = dropped.join(A.primary_objects(t.store_objects).select("object_key", "size_bytes"), "object_key")
+    if execute:
+        out = out_dir or fresh_dir(spark, "prune")
+        kept.write.mode("errorifexists").parquet(f"{out}/manifest")
+        ranges.write.mode("errorifexists").parquet(f"{out}/archive_ranges")
+        deletable.select("backup_id", "object_key").write.mode("errorifexists").parquet(f"{out}/objects_to_delete")
+
+    def items(df: DataFrame, kind: Column, size: str, key: Column, count: Column) -> DataFrame:
+        return df.select(*A.BK, kind.alias("kind"), "start_offset", "end_offset", key.alias("object_key"),
+                         count.cast("long").alias("segments"), F.col(size).cast("long").alias("bytes"))
+
+    key, one = F.col("object_key"), F.lit(1)
+    return (items(kept, F.lit("segment"), "compressed_size", key, one)
+            .unionByName(items(ranges, F.col("kind"), "bytes", F.lit(None).cast("string"), F.col("segments")))
+            .unionByName(items(deletable, F.lit("delete"), "size_bytes", key, one)))
+
+
 def verify_segments(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return V.verify_segments(t.log_records, t.archive_segments)
