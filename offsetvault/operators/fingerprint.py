@@ -57,3 +57,15 @@ def restored_day_digests(restored: DataFrame) -> DataFrame:
                              "ts_ms", "src_offset")
     return buckets.select("partition", F.date_from_unix_date("day_num").alias("day"), "count", "min_ts",
                           "max_ts", "first_offset", "last_offset", "sha256")
+
+
+def copied_day_digests(copies: DataFrame) -> DataFrame:
+    """Buckets of restored topics by their own partition and day, hashed in target order with source offsets."""
+    rows = (copies.withColumn("src_offset", provenance_columns(F.col("headers"))["source_offset"])
+            .filter(F.col("src_offset").isNotNull()))
+    fp = rows.select("topic", "partition", "offset", "src_offset", "ts_ms", day_number(F.col("ts_ms")).alias("day_num"),
+                     canonical_bytes(F.col("partition"), F.col("src_offset"), F.col("ts_ms"), F.col("key"), F.col("value"),
+                                     F.col("headers")).alias("cbytes"))
+    buckets = ordered_digest(fp, ["topic", "partition", "day_num"], ["offset"], "cbytes", "ts_ms", "src_offset",
+                             dedup_col="offset")
+    return buckets.select("topic", "partition", F.date_from_unix_date("day_num").alias("day"), *BUCKET_COLUMNS[3:])

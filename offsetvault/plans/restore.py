@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offsetvault.functions.paths import refuse_existing
-from offsetvault.functions.records import provenance_entries
+from offsetvault.functions.records import provenance_columns, provenance_entries
 from offsetvault.operators import bins
 from offsetvault.operators import payloads as PL
 from offsetvault.operators import restore as RS
 from offsetvault.operators.archive import manifest_rows, segment_records
+from offsetvault.operators.fingerprint import copied_day_digests, day_digests
 from offsetvault.operators.fingerprint import restored_day_digests as restored_buckets
 from offsetvault.operators.profile import restore_breaks
+from offsetvault.operators.readings import in_range, reading
 from offsetvault.session import fresh_dir
 from offsetvault.sources.tables import Tables
 
@@ -205,6 +210,45 @@ def verify_restore(spark: SparkSession, folder: str, out_dir: str | None = None)
     return written
 
 
+def verify_restored_topics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Reconcile every restored topic (full, audit or as-at) with its source per partition and day.
+
+    Writes the days, and a verdict for each topic: days that differ, source offsets out of order, timestamps changed
+    or outside the window, and sampled values that don't decode. A topic without restored rows fails.
+    """
+    t = Tables(spark, folder)
+    runs = t.restore_runs.drop("configurations").dropDuplicates(["target_topic"])
+    copies = t.restored_copies
+    frozen = reading(t.partition_offsets, "earliest").select("topic", "partition", "log_start", "high_watermark")
+    log = t.log_records.join(runs.select(F.col("source_topic").alias("topic")).distinct(), "topic", "left_semi")
+    open_end = F.lit(1 << 62)
+    windows = runs.filter(F.coalesce("window_start", "window_end").isNotNull()).select(
+        F.col("target_topic").alias("request_id"), "backup_id", "source_topic",
+        F.coalesce("window_start", -open_end).alias("window_start"), F.coalesce("window_end", open_end).alias("window_end"))
+    lost = RS.lost_by_bounds(RS.archive_window_records(t.log_records, t.archive_segments, windows, []))
+    out = out_dir or fresh_dir(spark, "verify-restored-topics")
+    RS.reconcile_copies(runs, day_digests(in_range(log, frozen)), copied_day_digests(copies), lost
+                        ).write.mode("errorifexists").parquet(f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    source_ts = provenance_columns(F.col("headers"))["source_ts"]
+    outside = (F.col("ts_ms") < F.col("window_start")) | (F.col("ts_ms") > F.col("window_end"))
+    rows = (copies.withColumnRenamed("topic", "target_topic").join(runs, "target_topic").groupBy("target_topic")
+            .agg(F.count("*").alias("records"), F.count_if(source_ts != F.col("ts_ms")).alias("times_changed"),
+                 F.count_if(outside).alias("outside_window")))
+    bad_days = days.groupBy("target_topic").agg(F.count_if(F.col("status").isin("differs", "excess")).alias("bad_days"))
+    order = restore_breaks(copies).groupBy(F.col("topic").alias("target_topic")).agg(F.count("*").alias("out_of_order"))
+    samples = (PL.decode_sample_check(copies, PL.registry_schemas(t.schema_registry))
+               .groupBy(F.col("topic").alias("target_topic")).agg(F.count_if(~F.col("decoded")).alias("undecoded")))
+    verdict = runs.select("target_topic")
+    for part in (rows, bad_days, order, samples):
+        verdict = verdict.join(part, "target_topic", "left")
+    verdict = verdict.na.fill(0)
+    faults = [F.col(c) == 0 for c in ("bad_days", "out_of_order", "times_changed", "outside_window", "undecoded")]
+    (verdict.withColumn("passed", reduce(and_, faults, F.col("records") > 0))
+     .write.mode("errorifexists").parquet(f"{out}/verdicts"))
+    return days
+
+
 # DuckDB statements of the same results over views named after the tables.
 WINDOWS_SQL = '''
 SELECT request_id, backup_id, source_topic, target_topic, bounds,

@@ -2,7 +2,12 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from offsetvault.functions.records import provenance_entries
 from offsetvault.operators.archive import manifest_rows
+from offsetvault.operators.fingerprint import copied_day_digests, day_digests
+from offsetvault.operators.restore import reconcile_copies
 from offsetvault.plans import archive_checks, history
 from tests.conftest import assert_same
 
@@ -41,3 +46,17 @@ def test_restored_settings(spark, tmp_path):
     assert got == {("r", "a", "2", "2", True), ("r", "n", None, None, True), ("r", "retention.ms", "-1", "5", False),
                    ("r", "retention.bytes", "-1", None, False), ("s", "retention.ms", "-1", None, False),
                    ("s", "retention.bytes", "-1", None, False)}
+
+
+def test_lost_repeated_and_reordered_records_differ(spark):
+    schema = "topic string, partition int, offset long, ts_ms long, key binary, value binary, headers array<struct<key:string,value:binary>>"
+    log = spark.createDataFrame([("t", 0, i, 1000 + i, b"k", b"%d" % i, []) for i in range(4)], schema)
+    copies = {"whole": [0, 1, 2, 3], "lost": [0, 1, 3], "repeated": [0, 1, 1, 2, 3], "reordered": [0, 2, 1, 3], "empty": []}
+    rows = [(name, 0, at, 1000 + i, b"k", b"%d" % i, [], i) for name, kept in copies.items() for at, i in enumerate(kept)]
+    restored = spark.createDataFrame(rows, schema + ", src long").withColumn(
+        "headers", provenance_entries(F.col("partition"), F.col("src"), F.col("ts_ms"), F.lit("source")))
+    runs = spark.createDataFrame([(name, "t", None, None, None, None) for name in copies],
+                                 "target_topic string, source_topic string, window_start long, window_end long, exact_start long, exact_end long")
+    lost = spark.createDataFrame([], "request_id string, partition int, day date, predicted_loss long")
+    got = {r["target_topic"]: r["status"] for r in reconcile_copies(runs, day_digests(log), copied_day_digests(restored), lost).collect()}
+    assert got == {name: "match" if name == "whole" else "differs" for name in copies}
