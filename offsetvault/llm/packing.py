@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -28,12 +29,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @functools.lru_cache(1)
-def vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file's content, and for each ID whether a sentence can end after it."""
+def vocabulary(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file's content and of ``special`` tokens, and for each ID whether a sentence can end after it."""
     tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     ends = np.zeros(max(tokens.values()) + 2, bool)
     ends[[i for t, i in tokens.items() if t.endswith((b".", b"!", b"?", b"\n"))]] = True
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}), ends
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens=dict(special)), ends
 
 
 def best_cuts(at: np.ndarray, penalty: np.ndarray, size: int) -> np.ndarray:
@@ -58,14 +59,14 @@ def best_cuts(at: np.ndarray, penalty: np.ndarray, size: int) -> np.ndarray:
     return np.array(cuts[::-1], np.int64)
 
 
-def _packed(ranks: bytes, size: int, separator: int, sentence: int, inner: int, grid: int):
+def _packed(ranks: bytes, special: tuple[tuple[str, int], ...], size: int, separator: int, sentence: int, inner: int, grid: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ends = vocabulary(ranks)
+        encoding, ends = vocabulary(ranks, special)
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for i, j, _, _ in blocks(batch.column("text")):
                 texts = batch.column("text").slice(i, j - i).to_pylist()
-                ids = [np.append(encoding.encode_to_numpy(t.decode("utf-8", "replace")), separator).astype("<u4") for t in texts]
+                ids = [np.append(encoding.encode_to_numpy(t.decode("utf-8", "replace"), allowed_special="all"), separator).astype("<u4") for t in texts]
                 lengths = np.array([len(x) for x in ids], np.int64)
                 stops = np.cumsum(lengths)
                 line = np.concatenate(ids)
@@ -101,14 +102,20 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: st
     ``grid``-th token elsewhere. Rows with equal or null IDs are documents of their own.
 
     ``ranks_path`` is a file of byte-level BPE ranks; by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    The added tokens of a .json file with the same name beside it, if there is one, have their own IDs wherever their text stands.
     """
     prepared(docs.sparkSession)
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_path, "rb") as f:
         ranks = f.read()
+    special, described = (), os.path.splitext(ranks_path)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as f:
+            special = tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
     source = docs.select(F.col(id_column).alias("id"), as_bytes(text_column).alias("text"))
     long = T.LongType()
     schema = T.StructType([source.schema["id"], *(T.StructField(n, T.BinaryType() if n == "ids" else long) for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset"))])
-    return source.mapInArrow(_packed(ranks, size, separator, sentence_penalty, inner_penalty, grid), schema).withColumnRenamed("id", id_column)
+    return source.mapInArrow(_packed(ranks, special, size, separator, sentence_penalty, inner_penalty, grid), schema).withColumnRenamed("id", id_column)
 
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,12 @@ from tokenizers import Tokenizer
 from offsetvault.llm.packing import best_cuts, pack_documents
 from tests.conftest import data_root
 
-# Made-up texts, with text that looks like a special token.
-ROWS = [(1, "A first text. It has two sentences."), (2, None), (3, ""), (4, "word " * 30_000), (5, "<|endoftext|> is text\n\n  été 😀"), (5, "again"), (None, "no ID"), (6, "x" * 5000)]
+# Made-up texts, some with the text of a special token.
+ROWS = [(1, "A first text. It has two sentences."), (2, None), (3, ""), (4, "word " * 30_000), (5, "<|endoftext|> is text\n\n  été 😀"), (5, "again"), (7, "one <|endoftext|><|endoftext|>\n two <|endoftext|"), (8, "<|endoftext|>" * 3000), (None, "no ID"), (6, "x" * 5000)]
 
 
 def check(rows, pieces, size):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = collections.Counter((i, (*tokenizer.encode(t or "", add_special_tokens=False).ids, 0)) for i, t in rows)
     line = sorted(pieces, key=lambda p: (p.sequence_id, p.offset))
     at = collections.Counter()
