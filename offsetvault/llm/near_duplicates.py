@@ -8,6 +8,7 @@ compare: inside their groups all pairs are then compared exactly.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -53,22 +54,39 @@ def _sets(gram: int):
     return scan
 
 
-def _paths(runs: int, limit: float):
-    """The nodes that each sketch passes in each run: a node splits by one sampled token, and by a second as often as
-    makes 1 / ``limit`` on average, so that similar sets meet at any depth."""
+def runs_needed(limit: float, recall: float, least: float) -> int:
+    """Runs until a pair at the limit has met with a probability of ``recall``, even if all its buckets are split to the full
+    depth. Averaged over how much two such sketches agree; below ``least`` they are not taken for a pair."""
+    agree = np.arange(SKETCH + 1) / SKETCH
+    chance = np.array([math.comb(SKETCH, k) * limit**k * (1 - limit) ** (SKETCH - k) for k in range(SKETCH + 1)])
+    meets, second = np.ones(SKETCH + 1), min(1 / limit - 1, 1)
+    for _ in range(DEPTH):
+        meets = agree * meets
+        meets = meets + second * meets * (1 - meets)
+    missed = np.where(agree >= least, 1 - meets, 1)
+    if chance[agree < least].sum() >= 1 - recall:
+        raise ValueError(f"sketches of {SKETCH} values cannot find pairs with a probability of {recall}")
+    runs = 1
+    while chance @ missed**runs > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _split(limit: float, runs: int = 0):
+    """The nodes below each row's node, or below the roots of all ``runs``: a node splits by one sampled token, and by a
+    second as often as makes 1 / ``limit`` on average, so that similar sets meet at any depth."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH).astype(np.uint64)
-            rows = np.tile(np.arange(len(sketch)), runs)
-            path = np.repeat(mix(np.arange(runs, dtype=np.uint64) + np.uint64(77)), len(sketch))[None]
-            for _ in range(DEPTH):
-                pick = mix(path[-1] + np.uint64(1))
-                both = np.flatnonzero((pick >> np.uint64(40)).astype(np.float64) / 2**24 < 1 / limit - 1)
-                rows, path = np.append(rows, rows[both]), np.concatenate([path, path[:, both]], 1)
-                token = np.append(pick % np.uint64(SKETCH), (pick[both] + np.uint64(1) + (pick[both] >> np.uint64(8)) % np.uint64(SKETCH - 1)) % np.uint64(SKETCH))
-                path = np.concatenate([path, mix(path[-1] * np.uint64(0x9E3779B97F4A7C15) + mix(sketch[rows, token.astype(np.int64)] * np.uint64(SKETCH) + token))[None]])
-            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows)), *(pa.array(p.view(np.int64)) for p in path[1:])], ["row", *(f"node{k}" for k in range(DEPTH))])
+            rows = np.tile(np.arange(len(sketch)), runs or 1)
+            node = np.repeat(mix(np.arange(runs, dtype=np.uint64) + np.uint64(77)), len(sketch)) if runs else batch.column("node").to_numpy().view(np.uint64)
+            pick = mix(node + np.uint64(1))
+            both = np.flatnonzero((pick >> np.uint64(40)).astype(np.float64) / 2**24 < 1 / limit - 1)
+            rows, node = np.append(rows, rows[both]), np.append(node, node[both])
+            token = np.append(pick % np.uint64(SKETCH), (pick[both] + np.uint64(1) + (pick[both] >> np.uint64(8)) % np.uint64(SKETCH - 1)) % np.uint64(SKETCH))
+            node = mix(node * np.uint64(0x9E3779B97F4A7C15) + mix(sketch[rows, token.astype(np.int64)] * np.uint64(SKETCH) + token))
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows)), pa.array(node.view(np.int64))], ["row", "node"])
 
     return walk
 
@@ -181,19 +199,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = stored(source.mapInArrow(_sets(gram), schema).withColumn("row", F.monotonically_increasing_id()), "near-sets")
     copies = stored(sets.where("key is not null").groupBy("key").agg(F.min("row").alias("row"), F.min("id").alias("set_id"), F.count("*").alias("size")), "near-copies")
 
-    meets = (limit + (1 / limit - 1) * limit * (1 - limit)) ** 2  # at a depth of two
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - meets))
+    least = limit - 4 * math.sqrt(limit * (1 - limit) / SKETCH)  # four standard deviations of a sketch below the limit
     one = sets.select("row", "sketch").join(copies.select("row", "size"), "row")
-    paths = stored(one.select("row", "sketch").mapInArrow(_paths(runs, limit), "row long, " + ", ".join(f"node{k} long" for k in range(DEPTH))), "near-paths")
-    buckets = paths.withColumn("group", F.lit(None).cast("long"))
-    for k in range(DEPTH - 1):
-        large = stored(paths.groupBy(f"node{k}").count().where(F.col("count") > bucket).select(F.col(f"node{k}").alias("large")), "near-large-nodes")
-        buckets = buckets.join(large, F.col(f"node{k}") == F.col("large"), "left").withColumn("group", F.coalesce("group", F.when(F.col("large").isNull(), F.col(f"node{k}")))).drop("large")
-    buckets = stored(buckets.select(F.coalesce("group", f"node{DEPTH - 1}").alias("group"), "row").distinct(), "near-buckets")
-    shared = stored(buckets.groupBy("group").count().where("count > 1").select("group"), "near-shared-buckets")
-    met = buckets.join(shared, "group").join(one, "row").select("group", "row", "size", F.col("sketch").alias("data"))
-    # Four standard deviations of a sketch below the limit.
-    near = components(compare_within(met, alike_sketches, limit - 4 * math.sqrt(limit * (1 - limit) / SKETCH)))
+    nodes = one.select("row", "sketch").mapInArrow(_split(limit, runs_needed(limit, recall, least)), "row long, node long")
+    buckets = []
+    for depth in range(1, DEPTH + 1):  # a set is in a node once, so rows are sets
+        nodes = stored(nodes, "near-nodes")
+        sizes = stored(nodes.groupBy("node").count().where("count > 1"), "near-node-sizes")
+        small = F.lit(True) if depth == DEPTH else F.col("count") <= bucket
+        buckets.append(nodes.join(sizes.where(small).select("node"), "node").select(F.col("node").alias("group"), "row"))
+        large = nodes.join(sizes.where(~small).select("node"), "node")
+        nodes = large.join(sets.select("row", "sketch"), "row").select("row", "sketch", "node").mapInArrow(_split(limit), "row long, node long")
+    met = functools.reduce(DataFrame.union, buckets).join(one, "row").select("group", "row", "size", F.col("sketch").alias("data"))
+    near = components(compare_within(met, alike_sketches, least))
 
     groups = near.union(near.select("root", "root").distinct()).toDF("row", "group")
     exact = groups.join(copies.select("row", "size"), "row").join(sets.select("row", F.col("grams").alias("data")), "row")

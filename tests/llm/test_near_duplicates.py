@@ -72,6 +72,16 @@ def test_made_up_rows(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, c, _ in want if i is None or i == c}
 
 
+def test_pairs_in_large_buckets_are_found(spark):
+    """Pairs exactly at the limit, though every bucket that two texts share is split as far as can be."""
+    rows = []
+    for i in range(3000):
+        words = [f"w{i}x{k}" for k in range(94)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-10] + [f"v{i}x{k}" for k in range(10)]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), bucket=1).where("id % 2 = 1 and class_id = id - 1").count()
+    assert got >= 0.998 * 3000
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (300, 300)], "row long, to long")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(1, 101)} | {(201, 200)}
