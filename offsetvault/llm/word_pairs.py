@@ -27,7 +27,7 @@ from offsetvault.llm.text import blocks, prepared
 NEVER = np.iinfo(np.int64).max
 #: A last letter of a word is a symbol of its own.
 LAST = 1 << 12
-#: Pieces of up to so many characters are remembered, and so many of them.
+#: Pieces of up to so many characters are remembered, and so many of them. Longer words are merged one by one.
 SHORT, REMEMBERED = 40, 1 << 18
 
 
@@ -78,6 +78,11 @@ class Vocabulary:
                         self.token.append(-1)
                 self.token[node] = token
         self.token = np.array(self.token)
+        self.letters = np.zeros(2 * LAST, np.int64)
+        for text, token in ids.items():
+            if self.made[token] < 0:
+                letter = text.removesuffix(self.suffix) if self.suffix else text
+                self.letters[ord(letter) + (LAST if letter != text else 0)] = token
         self.steps = np.array(sorted(tree))
         self.nodes = np.array([tree[s] for s in self.steps.tolist()])
 
@@ -127,8 +132,38 @@ class Vocabulary:
         starts = np.array(starts, np.int64)
         return token[starts], starts
 
+    def merged_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Exact encodings of short words, one merge in every word at a time: all tokens in order, and each one's word."""
+        tokens = self.letters[self.symbols(words)]
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+
+        def rank(at: np.ndarray) -> np.ndarray:
+            """The ranks of the pairs that start at these places; the last token of a word has none."""
+            after = np.minimum(at + 1, len(tokens) - 1)
+            slot, known = find(self.pair_keys, tokens[at] << 32 | tokens[after])
+            return np.where(known & (owner[at] == owner[after]) & (after > at), self.pair_ranks[slot], NEVER >> 32)
+
+        done, ranks = [], rank(np.arange(len(tokens)))
+        while len(tokens):
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            least = np.minimum.reduceat(ranks << 32 | np.arange(len(tokens)), first)  # of equal ranks the leftmost
+            merging = least >> 32 < NEVER >> 32
+            at = least[merging] & 0xFFFFFFFF
+            stay = np.repeat(merging, np.diff(np.append(first, len(tokens))))
+            done.append((tokens[~stay], owner[~stay]))
+            tokens[at] = self.results[least[merging] >> 32]
+            stay[at + 1] = False
+            at = np.cumsum(stay)[at] - 1
+            tokens, owner, ranks = tokens[stay], owner[stay], ranks[stay]
+            if len(at):
+                changed = np.append(at, at[at > 0] - 1)
+                ranks[changed] = rank(changed)
+        tokens, owner = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return tokens[order], owner[order]
+
     def merged(self, word: str) -> list[int]:
-        """A word's encoding by exact merging: the pair of the lowest rank first, of equal ones the leftmost."""
+        """A word's exact encoding, for words of any length: the pair of the lowest rank first, of equal ones the leftmost."""
         tokens = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]]
         before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
         heap: list[tuple[int, int, int, int]] = []
@@ -160,10 +195,14 @@ class Vocabulary:
         pairs, which = np.unique(tokens[inner] << 32 | tokens[inner + 1], return_inverse=True)
         wrong = np.unique(owner[inner[~self.stays_apart(pairs >> 32, pairs & 0xFFFFFFFF)[which]]])
         if len(wrong):
-            exact = [self.merged(words[w]) for w in wrong.tolist()]
-            right = ~np.isin(owner, wrong)
-            tokens = np.concatenate([tokens[right], *exact])
-            owner = np.concatenate([owner[right], np.repeat(wrong, [len(e) for e in exact])])
+            long = np.array([len(words[w]) > SHORT for w in wrong.tolist()])
+            short, of = self.merged_together([words[w] for w in wrong[~long].tolist()]) if not long.all() else (tokens[:0], owner[:0])
+            exact = [self.merged(words[w]) for w in wrong[long].tolist()]
+            right = np.ones(len(words), bool)
+            right[wrong] = False
+            right = right[owner]
+            tokens = np.concatenate([tokens[right], short, *exact])
+            owner = np.concatenate([owner[right], wrong[~long][of], np.repeat(wrong[long], [len(e) for e in exact])])
             order = np.argsort(owner, kind="stable")
             tokens, owner = tokens[order], owner[order]
         return tokens, owner
@@ -172,6 +211,10 @@ class Vocabulary:
         """Each piece's tokens as little-endian 32-bit numbers."""
         words, cuts, special = [], [0], {}
         for piece in pieces:
+            if piece.isascii() and piece.isalpha():
+                words.append(piece.lower())
+                cuts.append(len(words))
+                continue
             for part in self.special_text.split(piece) if self.special_text else [piece]:
                 if part in self.special:
                     special[len(words)] = self.special[part]
@@ -199,11 +242,11 @@ def _encoded(content: bytes):
             for i, j, _, _ in blocks(batch.column("text")):
                 split = pc.ascii_split_whitespace(batch.column("text").slice(i, j - i).cast(pa.string()))
                 coded = split.flatten().dictionary_encode()
-                pieces = coded.dictionary.to_pylist()
+                pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
                 new = [p for p in pieces if p not in known]
                 found = dict(zip(new, words.encode(new)))
                 ids = [known[p] if p in known else found[p] for p in pieces]
-                line = [ids[k] for k in coded.indices.to_pylist()]
+                line = list(map(ids.__getitem__, coded.indices.to_numpy().tolist()))
                 cuts = np.append(0, np.cumsum(split.value_lengths().to_numpy())).tolist()
                 if len(known) > REMEMBERED:
                     known.clear()
@@ -218,8 +261,8 @@ def _decoded(content: bytes):
         texts = vocabulary(content).texts
         for batch in batches:
             for i, j, data, offsets in blocks(batch.column("ids")):
-                tokens, cuts = [texts.get(t) for t in data.view("<u4").tolist()], (offsets // 4).tolist()
-                decoded = [b" ".join(t for t in tokens[a:b] if t is not None) for a, b in zip(cuts, cuts[1:])]
+                tokens, cuts = list(map(texts.get, data.view("<u4").tolist())), (offsets // 4).tolist()
+                decoded = [b" ".join(filter(None, tokens[a:b])) for a, b in zip(cuts, cuts[1:])]
                 rows = batch.slice(i, j - i)
                 yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("ids"), pa.array(decoded, pa.binary()).cast(pa.string())], ["id", "ids", "decoded"])
 
