@@ -8,12 +8,10 @@ are hashed, and the manifest is written last so a reader never sees objects it d
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from offsetvault.functions.paths import path_exists, qualified
 from offsetvault.functions.records import canonical_bytes, provenance_entries, record_size
 from offsetvault.operators import bins
 from offsetvault.operators.digest import ordered_digest
+from offsetvault.operators.objects import located, with_stored_hash
 
 SEGMENT_COLUMNS = ["topic", "partition", "start_offset", "end_offset", "record_count", "start_timestamp",
                    "end_timestamp", "min_ts", "max_ts"]
@@ -55,10 +54,11 @@ def segment_rows(rolled: DataFrame, keys: tuple[str, ...] = ("run",)) -> DataFra
 
 def stored_objects(spark: SparkSession, target: str, backup_id: str, bucket: str = "primary", hashes: bool = True) -> DataFrame:
     """The segment objects under ``target`` as a store lists them: bucket, object_key, size_bytes, last_modified and
-    the SHA-256 of the stored bytes. Without ``hashes`` no object is opened."""
+    the SHA-256 of the stored bytes, read as a stream. Without ``hashes`` no object is opened."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-             .load(f"{target}/segments"))
-    sha256 = [F.sha2("content", 256).alias("sha256")] if hashes else []
+             .load(f"{target}/segments").select("path", "length", "modificationTime"))
+    sha256 = [F.col("stored_sha256").alias("sha256")] if hashes else []
+    files = with_stored_hash(files) if hashes else files
     key = F.concat(F.lit(f"{backup_id}/"), F.regexp_extract("path", r"/(segments/topic=[^/]+/partition=[^/]+/segment=[^/]+/[^/]+)$", 1))
     return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("last_modified"), *sha256)
@@ -166,13 +166,10 @@ def verify_archive_content(spark: SparkSession, target: str) -> DataFrame:
 def _copier(source: str, replica: str):
     """Copies the objects named in a batch, byte by byte; a name appears only once its object is complete."""
 
-    def place(root: str, name: str) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(re.sub("^file:/+", "/", f"{root}/{name}"))
-
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, size in zip(batch.column("name").to_pylist(), batch.column("size_bytes").to_pylist()):
-                (here, old), (there, new) = place(source, name), place(replica, name)
+                (here, old), (there, new) = located(f"{source}/{name}"), located(f"{replica}/{name}")
                 if there.get_file_info(new).size == size:  # an earlier attempt of this task got so far
                     continue
                 folder, _, file = new.rpartition("/")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from offsetvault.functions.paths import refuse_existing
 from offsetvault.functions.records import provenance_columns, provenance_entries
 from offsetvault.operators import bins
+from offsetvault.operators import objects as OB
 from offsetvault.operators import payloads as PL
 from offsetvault.operators import restore as RS
 from offsetvault.operators.archive import manifest_rows, segment_records
@@ -68,6 +69,18 @@ def window_restore(spark: SparkSession, folder: str, out_dir: str | None = None,
     return written.select("request_id", "partition", "source_offset", "ts_ms", "offset")
 
 
+def restore_from_objects(spark: SparkSession, folder: str, out_dir: str | None = None, cluster: str = "source") -> DataFrame:
+    """Store every archive's segments as objects, then serve every restore request, full ones too, from these alone."""
+    t = Tables(spark, folder)
+    out = out_dir or fresh_dir(spark, "object-restore")
+    manifest = OB.store_segments(spark, t.log_records, t.archive_segments, f"{out}/archive", cluster)
+    columns = ["request_id", "backup_id", "source_topic", "target_topic", "window_start", "window_end"]
+    everything = t.restore_requests.filter(F.col("kind") == "full").withColumns(
+        {"window_start": F.lit(-(1 << 63)), "window_end": F.lit((1 << 63) - 1)})
+    windows = RS.plan_windows(t.restore_requests).select(*columns).unionByName(everything.select(*columns))
+    return OB.restore_objects(spark, manifest, windows, f"{out}/restored")
+
+
 #: A restored topic must not lose its old records to retention at once.
 KEEP_ALL = {"retention.ms": "-1", "retention.bytes": "-1"}
 
