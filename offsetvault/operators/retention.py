@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from offsetvault.operators.readings import TP, distinct_log
 
+#: The limit of a segment that no retention deletes.
+NEVER_MS = -(1 << 63)
 PLAN_COLUMNS = ["topic", "partition", "base_offset", "deleted"]
 
 
-def retention_plan(segments: DataFrame, offsets: DataFrame, now: int, retention_ms: int) -> DataFrame:
-    """Per segment of one reading whether retention deletes it.
+def retention_limits(segments: DataFrame, offsets: DataFrame, now: int) -> DataFrame:
+    """Adds ``limit_ms`` to each segment of one reading: a retention below it deletes the segment.
 
-    A segment is deletable when its indexed max time is known and older than the retention,
-    its end (the next base, or the high watermark for the last) is within the high watermark,
-    and it is not an empty last segment. Deletion stops at the first segment that is not
-    deletable, so one future timestamp keeps every later segment.
+    A segment can go when its indexed max time is known and older than the retention, its end (the next base, or the
+    high watermark for the last) is within the high watermark, and it is not an empty last segment. Deletion stops at the
+    first segment that stays, so the limit is the lowest age up to the segment, and one future timestamp keeps every
+    later segment.
     """
     w = Window.partitionBy(*TP).orderBy("base_offset")
     seg = (segments.select(*TP, "base_offset", "log_bytes", "index_max_ts").dropDuplicates()
@@ -28,17 +30,61 @@ def retention_plan(segments: DataFrame, offsets: DataFrame, now: int, retention_
            .withColumn("_next", F.lead("base_offset").over(w)))
     end = F.coalesce(F.col("_next"), F.col("high_watermark"))
     empty_last = F.col("_next").isNull() & (F.col("base_offset") >= F.col("high_watermark"))
-    deletable = (F.col("index_max_ts").isNotNull()
-                 & (F.lit(now) - F.col("index_max_ts") > F.lit(retention_ms))
-                 & (end <= F.col("high_watermark"))
-                 & ~F.coalesce(empty_last, F.lit(False)))
-    running = F.min(F.coalesce(deletable, F.lit(False)).cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (seg.withColumn("deleted", running == 1)
+    can_go = F.col("index_max_ts").isNotNull() & (end <= F.col("high_watermark")) & ~F.coalesce(empty_last, F.lit(False))
+    age = F.when(can_go, F.lit(now) - F.col("index_max_ts")).otherwise(F.lit(NEVER_MS))
+    return (seg.withColumn("limit_ms", F.min(age).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("next_base", end)
             .drop("_next"))
 
 
+def retention_plan(segments: DataFrame, offsets: DataFrame, now: int, retention_ms: int) -> DataFrame:
+    """Per segment of one reading whether retention deletes it (see ``retention_limits``)."""
+    limits = retention_limits(segments, offsets, now)
+    return limits.withColumn("deleted", F.col("limit_ms") > F.lit(retention_ms)).drop("limit_ms")
+
+
+def retention_stages(limits: DataFrame, live: DataFrame, segments: DataFrame, ranges: DataFrame,
+                     stages_ms: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Lower retention step by step: what each stage frees and whom it newly cuts off.
+
+    ``stages_ms`` descend; ``segments`` and ``ranges`` are those of the backups that must cover the deletions. One pass
+    over ``limits`` gives each segment the first stage that deletes it. Returns (topic, stage, removed_bytes, kept_bytes,
+    groups_hit, covered), with stage counting from 0, and the groups: (topic, stage, group_id).
+    """
+    count = len(stages_ms)
+    first = F.lit(count)
+    for n, retention in reversed(list(enumerate(stages_ms))):
+        first = F.when(F.col("limit_ms") > F.lit(retention), n).otherwise(first)
+    seg = limits.withColumn("_first", first)
+    # Per partition and stage: the first base that is kept then.
+    starts = [F.coalesce(F.min(F.when(F.col("_first") > n, F.col("base_offset"))), F.first("high_watermark")).alias(f"_start{n}") for n in range(count)]
+    sizes = [F.coalesce(F.sum(F.when(F.col("_first") == n, F.col("log_bytes"))), F.lit(0)).alias(f"_bytes{n}") for n in range(count + 1)]
+    parts = seg.groupBy(*TP).agg(F.first("log_start").alias("log_start"), F.min("_first").alias("_from"), *starts, *sizes)
+    stage = F.explode(F.array(*[F.struct(
+        F.lit(n).alias("stage"), F.col(f"_start{n}").alias("new_start"), F.col(f"_bytes{n}").alias("removed"),
+        sum((F.col(f"_bytes{m}") for m in range(n + 1, count + 1)), F.lit(0)).alias("kept")) for n in range(count)]))
+    per = parts.select(*TP, "log_start", "_from", stage.alias("s")).select(*TP, "log_start", "_from", "s.*")
+
+    held = manifest_span(segments, ranges)
+    safe = (F.col("_from") > F.col("stage")) | F.coalesce(
+        (F.col("archived_from") <= F.col("log_start")) & (F.col("archived_to") >= F.col("new_start") - 1) & ~F.col("has_gap"), F.lit(False))
+    totals = per.join(F.broadcast(held), TP, "left").groupBy("topic", "stage").agg(
+        F.sum("removed").cast("long").alias("removed_bytes"), F.sum("kept").cast("long").alias("kept_bytes"), F.bool_and(safe).alias("covered"))
+    groups = (live.filter("committed >= 0").join(F.broadcast(per.select(*TP, "stage", "new_start")), TP).filter(F.col("committed") < F.col("new_start"))
+              .groupBy("topic", "group_id").agg(F.min("stage").alias("stage")))
+    hit = groups.groupBy("topic", "stage").agg(F.count("*").alias("_hit"))
+    result = (totals.join(hit, ["topic", "stage"], "left")
+              .select("topic", "stage", "removed_bytes", "kept_bytes", F.coalesce("_hit", F.lit(0)).cast("long").alias("groups_hit"), "covered"))
+    return result, groups.select("topic", "stage", "group_id")
+
+
+def manifest_span(segments: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per partition: the archived offsets' ends, and whether a gap is recorded."""
+    gaps = ranges.filter(F.col("kind") == "gap").select(*TP).distinct().withColumn("_gap", F.lit(True))
+    return (segments.groupBy(*TP).agg(F.min("start_offset").alias("archived_from"), F.max("end_offset").alias("archived_to"))
+            .join(gaps, TP, "left").withColumn("has_gap", F.coalesce("_gap", F.lit(False))).drop("_gap"))
+
+
 def predicted_starts(plan: DataFrame) -> DataFrame:
     """Per partition: log start after retention (first kept base, else the high watermark)."""
     return plan.groupBy(*TP).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offsetvault.operators import archive as A
+from offsetvault.operators import repair as RP
 from offsetvault.operators import verify as V
 from offsetvault.operators.fingerprint import day_digests
 from offsetvault.operators.readings import in_range, reading
@@ -44,6 +45,12 @@ def validate_archive(spark: SparkSession, folder: str) -> DataFrame:
     return A.validate_archive(t.archive_segments, t.archive_ranges, t.store_objects, t.archive_topics)
 
 
+def repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each damaged or missing part of every archive can be recovered from."""
+    t = Tables(spark, folder)
+    return RP.repair_plan(t.archive_segments, t.archive_ranges, t.store_objects, reading(t.partition_offsets, "latest"))
+
+
 def replica_copy_plan(spark: SparkSession, folder: str) -> DataFrame:
     """What sealing has to copy: the objects of full backups that each replica still lacks."""
     t = Tables(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offsetvault.functions.records import DAY_MS
 from offsetvault.operators import archive as A
 from offsetvault.operators import retention as R
 from offsetvault.operators.readings import TP, reading
@@ -54,6 +55,19 @@ def retention_check(spark: SparkSession, folder: str, now: int = NOW_MS, retenti
                              reading(t.broker_segments, "earliest"), reading(t.broker_segments, "latest"))
 
 
+def retention_stages(spark: SparkSession, folder: str, now: int = NOW_MS, stages: tuple[int, ...] = (180, 90, 30),
+                     out_dir: str | None = None) -> DataFrame:
+    """Plan lowering each topic's retention in stages of so many days; writes the groups that each stage newly cuts off."""
+    t = Tables(spark, folder)
+    limits = R.retention_limits(reading(t.broker_segments, "earliest"), reading(t.partition_offsets, "earliest"), now)
+    full = F.col("backup_id").endswith("-full")
+    plan, groups = R.retention_stages(limits, R.latest_live(t.group_offsets), t.archive_segments.filter(full), t.archive_ranges.filter(full),
+                                      [d * DAY_MS for d in stages])
+    days = F.element_at(F.array(*map(F.lit, stages)), F.col("stage") + 1).alias("stage_days")
+    groups.select("topic", days, "group_id").write.mode("errorifexists").parquet(f"{out_dir or fresh_dir(spark, 'retention-stages')}/groups")
+    return plan.select("topic", days, "removed_bytes", "kept_bytes", "groups_hit", "covered")
+
+
 def backup_headroom(spark: SparkSession, folder: str, now: int = NOW_MS, retention_ms: int = RETENTION_MS) -> DataFrame:
     """Per partition of the latest reading: newest archived offset against the log start
     retention would leave next; behind when unarchived records would be deleted."""
@@ -118,6 +132,32 @@ SELECT topic, "partition", base_offset,
   bool_and(ok) OVER (PARTITION BY topic, "partition" ORDER BY base_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS deleted
 FROM g'''
 
+RETENTION_STAGES_SQL = f'''
+WITH stages AS (SELECT unnest([180, 90, 30]) AS stage_days),
+s AS (SELECT DISTINCT topic, "partition", base_offset, log_bytes, index_max_ts FROM (
+  SELECT *, min(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM broker_segments) WHERE observed_at = m),
+o AS (SELECT DISTINCT topic, "partition", log_start, high_watermark FROM (
+  SELECT *, min(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM partition_offsets) WHERE observed_at = m),
+f AS (SELECT s.*, log_start, high_watermark, lead(base_offset) OVER (PARTITION BY s.topic, s."partition" ORDER BY base_offset) AS nx
+  FROM s LEFT JOIN o USING (topic, "partition")),
+g AS (SELECT *, coalesce({NOW_MS} - index_max_ts > stage_days * 86400000::BIGINT AND coalesce(nx, high_watermark) <= high_watermark
+  AND NOT (nx IS NULL AND base_offset >= high_watermark), false) AS ok FROM f, stages),
+d AS (SELECT *, bool_and(ok) OVER (PARTITION BY stage_days, topic, "partition" ORDER BY base_offset ROWS UNBOUNDED PRECEDING) AS deleted FROM g),
+p AS (SELECT stage_days, topic, "partition", any_value(log_start) AS log_start, bool_or(deleted) AS any_deleted,
+  coalesce(min(base_offset) FILTER (WHERE NOT deleted), any_value(high_watermark)) AS new_start,
+  coalesce(sum(log_bytes) FILTER (WHERE deleted), 0) AS gone, coalesce(sum(log_bytes) FILTER (WHERE NOT deleted), 0) AS kept FROM d GROUP BY ALL),
+a AS (SELECT topic, "partition", min(start_offset) AS lo, max(end_offset) AS hi FROM archive_segments WHERE backup_id LIKE '%-full' GROUP BY ALL),
+c AS (SELECT p.*, NOT any_deleted OR coalesce(lo <= log_start AND hi >= new_start - 1, false) AND NOT EXISTS (SELECT 1 FROM archive_ranges r
+  WHERE r.kind = 'gap' AND r.backup_id LIKE '%-full' AND r.topic = p.topic AND r."partition" = p."partition") AS safe FROM p LEFT JOIN a USING (topic, "partition")),
+t AS (SELECT topic, stage_days, sum(gone) AS gone, sum(kept) AS kept, bool_and(safe) AS covered FROM c GROUP BY ALL),
+h AS (SELECT topic, group_id, max(stage_days) AS stage_days FROM (
+  SELECT DISTINCT group_id, topic, "partition", committed FROM (
+    SELECT *, max(observed_at) OVER (PARTITION BY group_id, topic, "partition") AS m FROM group_offsets WHERE source = 'live') WHERE observed_at = m)
+  JOIN p USING (topic, "partition") WHERE committed >= 0 AND committed < new_start GROUP BY topic, group_id)
+SELECT topic, stage_days, (gone - coalesce(lag(gone) OVER (PARTITION BY topic ORDER BY stage_days DESC), 0))::BIGINT AS removed_bytes,
+  kept::BIGINT AS kept_bytes, (SELECT count(*) FROM h WHERE h.topic = t.topic AND h.stage_days = t.stage_days) AS groups_hit, covered
+FROM t'''
+
 AMBIGUOUS_SEGMENTS_SQL = f'''
 WITH s AS (SELECT DISTINCT topic, "partition", base_offset, index_max_ts FROM (
   SELECT *, min(observed_at) OVER (PARTITION BY topic, "partition") AS m FROM broker_segments) WHERE observed_at = m),
