@@ -114,6 +114,18 @@ def with_previous_offset(df: DataFrame, order: str = "offset", value: str = "off
             .drop("_lag", "_carry"))
 
 
+def with_last_known(df: DataFrame, values: list[str], order: str = "offset", keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
+    """Fills nulls in ``values`` with the last value before them in the partition. Rows carry ``_bin`` by ``order``."""
+    kb = [*keys, "_bin"]
+    w = Window.partitionBy(*kb).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    summ = _summary(df, [F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"_end_{v}") for v in values], list(keys))
+    carry = summ.select(*kb, *[F.last(f"_end_{v}", ignorenulls=True).over(before).alias(f"_carry_{v}") for v in values])
+    inner = df.withColumns({v: F.last(v, ignorenulls=True).over(w) for v in values})
+    return (inner.join(carry, kb, "left").withColumns({v: F.coalesce(v, f"_carry_{v}") for v in values})
+            .drop(*[f"_carry_{v}" for v in values]))
+
+
 def with_running_sum_before(df: DataFrame, value: str, out: str, order: str = "offset",
                             keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
     """``out`` = sum of ``value`` over all earlier rows of the partition (0 for the first)."""
