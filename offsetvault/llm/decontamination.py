@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offsetvault.llm.text import as_bytes, blocks, free_name, gram_hashes, lists, prepared, span_hashes, spans, stored
+from offsetvault.llm.text import as_bytes, blocks, gram_hashes, lists, prepared, span_hashes, spans, stored, without
 
 #: Words are runs of ASCII digits, letters and all characters beyond ASCII.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -146,9 +146,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; see ``benchmark_hits``. Rows with null IDs stay."""
-    name = free_name(docs, "contaminated")
-    hits = benchmark_hits(docs, items, id_column, **options).where("n_hit > 0").select(F.col("id").alias(name)).distinct()
-    return docs.join(hits, docs[id_column] == hits[name], "left_anti")
+    hits = benchmark_hits(docs, items, id_column, **options).where("n_hit > 0").select("id").distinct()
+    return without(docs, id_column, stored(hits, "contaminated"))
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

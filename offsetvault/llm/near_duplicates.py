@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offsetvault.llm.decontamination import IN_WORD, LOWER
-from offsetvault.llm.text import as_bytes, blocks, free_name, gram_hashes, mix, prepared, span_hashes, spans, stored
+from offsetvault.llm.text import as_bytes, blocks, discard, gram_hashes, mix, prepared, span_hashes, spans, stored, suspected, without
 
 SKETCH = 64
 DEPTH = 4
@@ -28,7 +28,7 @@ _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(gram: int):
-    """Each text's set of word grams as sorted 32-bit hashes, a hash of the set, and its sketch."""
+    """Each text's set of word grams as sorted 32-bit hashes, a hash of the set, its sketch, and marks, the sketch's low bytes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,8 +48,9 @@ def _sets(gram: int):
                     keys.append(xxhash.xxh3_128_digest(sets[-1]) if len(own) else None)
                     wide = mix(own.astype(np.uint64))
                     sketch = [(wide * f >> np.uint64(32)).min() for f in _FACTORS] if len(own) else []
-                    sketches.append(np.array(sketch, np.uint32).tobytes())
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), pa.array(sets, pa.binary()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())], ["id", "grams", "key", "sketch"])
+                    sketches.append(np.array(sketch, np.uint32))
+                columns = [pa.array(c, pa.binary()) for c in (sets, keys, [x.tobytes() for x in sketches], [x.astype(np.uint8).tobytes() for x in sketches])]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), *columns], ["id", "grams", "key", "sketch", "marks"])
 
     return scan
 
@@ -92,7 +93,7 @@ def _split(limit: float, runs: int = 0):
 
 
 def alike_sketches(data: list[bytes], least: float) -> np.ndarray:
-    sketches = np.frombuffer(b"".join(data), np.uint32).reshape(len(data), -1)
+    sketches = np.frombuffer(b"".join(data), np.uint8).reshape(len(data), -1)
     return np.stack([(sketches == own).mean(1) >= least for own in sketches])
 
 
@@ -173,13 +174,14 @@ def components(edges: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("row", "root").cast("decimal(38,0)"))).first()
         if state == before:
             return edges
-        before = state
+        before, old = state, edges
         both = edges.union(edges.select("root", "row"))
         least = both.groupBy("row").agg(F.least("row", F.min("root")).alias("least"))
         up = both.join(least, "row").where("root > row").select(F.col("root").alias("row"), F.col("least").alias("root")).distinct()
         least = up.groupBy("row").agg(F.min("root").alias("least"))
         down = up.join(least, "row")
         edges = stored(down.select("row", F.col("least").alias("root")).union(down.where("root != least").select("root", "least")).distinct(), "near-edges")
+        discard(old)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", limit: float = 0.8, recall: float = 0.999, gram: int = 5, bucket: int = 256) -> DataFrame:
@@ -195,26 +197,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prepared(docs.sparkSession)
     source = docs.select(F.col(id_column).alias("id"), as_bytes(text_column).alias("text"))
-    schema = T.StructType([source.schema["id"], *(T.StructField(n, T.BinaryType()) for n in ("grams", "key", "sketch"))])
+    schema = T.StructType([source.schema["id"], *(T.StructField(n, T.BinaryType()) for n in ("grams", "key", "sketch", "marks"))])
     sets = stored(source.mapInArrow(_sets(gram), schema).withColumn("row", F.monotonically_increasing_id()), "near-sets")
     copies = stored(sets.where("key is not null").groupBy("key").agg(F.min("row").alias("row"), F.min("id").alias("set_id"), F.count("*").alias("size")), "near-copies")
 
     least = limit - 4 * math.sqrt(limit * (1 - limit) / SKETCH)  # four standard deviations of a sketch below the limit
-    one = sets.select("row", "sketch").join(copies.select("row", "size"), "row")
+    keys = stored(sets.select("id", "key"), "near-keys")
+    used = [sets, copies]
+    one = sets.join(copies.select("row", "size"), "row")
     nodes = one.select("row", "sketch").mapInArrow(_split(limit, runs_needed(limit, recall, least)), "row long, node long")
     buckets = []
     for depth in range(1, DEPTH + 1):  # a set is in a node once, so rows are sets
         nodes = stored(nodes, "near-nodes")
         sizes = stored(nodes.groupBy("node").count().where("count > 1"), "near-node-sizes")
+        used += [nodes, sizes]
         small = F.lit(True) if depth == DEPTH else F.col("count") <= bucket
         buckets.append(nodes.join(sizes.where(small).select("node"), "node").select(F.col("node").alias("group"), "row"))
-        large = nodes.join(sizes.where(~small).select("node"), "node")
-        nodes = large.join(sets.select("row", "sketch"), "row").select("row", "sketch", "node").mapInArrow(_split(limit), "row long, node long")
-    met = functools.reduce(DataFrame.union, buckets).join(one, "row").select("group", "row", "size", F.col("sketch").alias("data"))
+        if depth < DEPTH:
+            large = nodes.join(sizes.where(~small).select("node"), "node")
+            members = stored(large.select("row").distinct(), "near-large-members")
+            used.append(members)
+            sketches = sets.select("row", "sketch").where(suspected(F.col("row"), members))
+            nodes = large.join(sketches, "row").select("row", "sketch", "node").mapInArrow(_split(limit), "row long, node long")
+    met = functools.reduce(DataFrame.union, buckets).join(one.select("row", "size", F.col("marks").alias("data")), "row").select("group", "row", "size", "data")
     near = components(compare_within(met, alike_sketches, least))
 
-    groups = near.union(near.select("root", "root").distinct()).toDF("row", "group")
-    exact = groups.join(copies.select("row", "size"), "row").join(sets.select("row", F.col("grams").alias("data")), "row")
+    groups = stored(near.union(near.select("root", "root").distinct()).toDF("row", "group"), "near-groups")
+    grams = sets.select("row", F.col("grams").alias("data")).where(suspected(F.col("row"), groups.select("row")))
+    exact = groups.join(copies.select("row", "size"), "row").join(grams, "row")
     links = stored(compare_within(exact.select("group", "row", "size", "data"), alike_sets, limit), "near-links")
     classes = components(links)
     counts = links.groupBy("row").agg(F.sum("links").alias("links"))
@@ -222,16 +232,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = stored(placed, "near-placed")
     firsts = stored(placed.groupBy("root").agg(F.min("set_id").alias("class_id")), "near-classes")
     known = stored(placed.join(firsts, "root").select("key", "set_id", "class_id", (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "near-known")
-    found = sets.select("id", "key").join(known, "key", "left")
+    discard(*used, near, groups, links, classes, placed, firsts)
+    found = keys.join(known, "key", "left")
     return found.select("id", *(F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col(c)).alias(c) for c in ("set_id", "class_id")), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest ID. Rows with equal IDs stay or go together,
     and go only if all of them have a smaller ID in their class. Rows without an ID stay."""
-    name = free_name(docs, "duplicate")
-    goes = near_duplicates(docs, id_column, **options).groupBy("id").agg(F.min(F.col("class_id") < F.col("id")).alias("all")).where("all").select(F.col("id").alias(name))
-    return docs.join(stored(goes, "near-dropped"), F.col(id_column) == F.col(name), "left_anti")
+    goes = near_duplicates(docs, id_column, **options).groupBy("id").agg(F.min(F.col("class_id") < F.col("id")).alias("all")).where("all").select("id")
+    return without(docs, id_column, stored(goes, "near-dropped"))
 
 
 def near_duplicate_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offsetvault.session import fresh_dir, ship_package
@@ -14,6 +16,9 @@ from offsetvault.session import fresh_dir, ship_package
 #: Texts are worked on in runs of whole documents of about so many bytes, which bounds a task's memory.
 BLOCK_BYTES = 1 << 20
 
+#: The folders of working tables that this process has written.
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
 
 
@@ -30,7 +35,55 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` returned and that nothing reads any more, and the shuffle files behind them.
+
+    Spark removes shuffle files once the driver's garbage collector finds that no plan needs them, which can take hours.
+    """
+    jvm = tables[0].sparkSession._jvm
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        path.getFileSystem(tables[0].sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    jvm.System.gc()
+
+
+def suspected(column: Column, keys: DataFrame, most_bits: int = 1 << 28) -> Column:
+    """Whether ``column`` may be among the values of ``keys`` (one column): true for all that are, and for few others.
+
+    A table of bits goes to every task: 16 for each key, ``most_bits`` (32 MB) at most. With more keys it fills up, and
+    more other values are suspected.
+    """
+    bits = 1 << 15
+    count = keys.count()
+    while bits < min(16 * count, most_bits):
+        bits *= 2
+    slot = F.pmod(F.xxhash64(keys.columns[0]), F.lit(bits)) + 1  # built-in bitmaps count from 1, in buckets of 2**15 bits
+    buckets = keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")).collect()
+    table = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in buckets:
+        table[row.bucket - 1] = np.frombuffer(row.bitmap, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.pandas_udf("boolean")
+    def among(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy() % bits
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    # The planner would copy a deterministic filter to the other side of a join, which may have far more rows.
+    return among.asNondeterministic()(F.xxhash64(column))
+
+
+def without(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``df`` less the rows whose ``column`` is among the values of ``keys``. Only suspected rows are joined, so the others stay where they are."""
+    name = free_name(df, "gone")
+    maybe = suspected(F.col(column), keys)
+    rest = df.where(maybe).join(keys.toDF(name), F.col(column) == F.col(name), "left_anti")
+    return df.where(~maybe).union(rest)
 
 
 def prepared(spark: SparkSession) -> None:
