@@ -98,7 +98,7 @@ def provenance_columns(headers: Column) -> dict[str, Column]:
         "source_partition": le_signed(last_header(headers, "x-source-partition"), 4),
         "source_offset": le_signed(last_header(headers, "x-original-offset"), 8),
         "source_ts": le_signed(last_header(headers, "x-original-timestamp"), 8),
-        "source_cluster": F.decode(last_header(headers, "x-source-cluster"), "UTF-8"),
+        "source_cluster": F.make_valid_utf8(last_header(headers, "x-source-cluster").cast("string")),
     }
 
 

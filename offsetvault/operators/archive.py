@@ -331,17 +331,19 @@ def size_prune_plan(segments: DataFrame, keep_segments: int, cap: DataFrame | No
 
 def backup_coverage(log: DataFrame, segments: DataFrame, ranges: DataFrame, topics: DataFrame,
                     offsets: DataFrame, sparse: str = "alarm") -> DataFrame:
-    """Per backup partition of the reading: expected range, records left uncovered, overlaps.
+    """Per backup partition of the reading: expected range, records left uncovered, overlaps, and offsets beyond the range.
 
     The expected range starts at the log start, or at the backup's own first offset for a
     backup taken from an instant ('-since'), and ends at the high watermark - 1. In topics with
     ``sparse`` in their name, offsets that the log never held (transaction markers) may be missing.
     """
     seg = manifest_rows(segments)
-    first = seg.groupBy(*BK).agg(F.min("start_offset").alias("_first"))
+    first = seg.groupBy(*BK).agg(F.min("start_offset").alias("_first"), F.max("end_offset").alias("_last"))
     exp = (backup_partitions(topics, offsets).join(first, BK, "left")
            .select(*BK, F.when(F.col("backup_id").endswith("-since"), F.coalesce("_first", "log_start"))
-                   .otherwise(F.col("log_start")).alias("lo"), (F.col("high_watermark") - 1).alias("hi")))
+                   .otherwise(F.col("log_start")).alias("lo"), (F.col("high_watermark") - 1).alias("hi"), "_first", "_last"))
+    beyond = F.greatest(F.col("lo") - F.col("_first"), F.lit(0)) + F.greatest(F.col("_last") - F.col("hi"), F.lit(0))
+    exp = exp.withColumn("beyond", F.coalesce(beyond, F.lit(0))).drop("_first", "_last")
     holes = uncovered_ranges(seg, exp)
     gaps = F.col("topic").contains(sparse)
     missing = holes.where(~gaps).groupBy(*BK).agg(F.sum(F.col("end_offset") - F.col("start_offset") + 1).alias("records"))
@@ -352,7 +354,7 @@ def backup_coverage(log: DataFrame, segments: DataFrame, ranges: DataFrame, topi
     nranges = ranges.dropDuplicates().groupBy(*BK).agg(F.count("*").alias("ranges"))
     return (exp.join(lost, BK, "left").join(overlaps, BK, "left").join(nranges, BK, "left")
             .select(*BK, "lo", "hi", F.coalesce("records", F.lit(0)).alias("uncovered_records"),
-                    F.coalesce("overlaps", F.lit(0)).alias("overlaps"), F.coalesce("ranges", F.lit(0)).alias("ranges")))
+                    F.coalesce("overlaps", F.lit(0)).alias("overlaps"), F.coalesce("ranges", F.lit(0)).alias("ranges"), "beyond"))
 
 
 def backup_gates(coverage: DataFrame, segments: DataFrame, objects: DataFrame, topics: DataFrame,
@@ -360,7 +362,7 @@ def backup_gates(coverage: DataFrame, segments: DataFrame, objects: DataFrame, t
     """Hash-only checks per backup: coverage, captured configuration, stored objects, group snapshot."""
     backups = topics.select("backup_id").distinct()
     cov = coverage.groupBy("backup_id").agg(
-        F.bool_and((F.col("uncovered_records") == 0) & (F.col("overlaps") == 0) & (F.col("ranges") == 0)).alias("ok"),
+        F.bool_and((F.col("uncovered_records") == 0) & (F.col("overlaps") == 0) & (F.col("ranges") == 0) & (F.col("beyond") == 0)).alias("ok"),
         F.sum("uncovered_records").alias("n"), F.sum("ranges").alias("r"))
     g_cov = backups.join(cov, "backup_id", "left").select(
         "backup_id", F.lit("coverage").alias("gate"), F.coalesce("ok", F.lit(False)).alias("passed"),

@@ -8,11 +8,12 @@ inside ``mapInArrow`` with the registry's schemas shipped to the tasks; everythi
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import json
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,9 +135,29 @@ def decode_sample_check(restored: DataFrame, schemas: dict, n: int = 500,
     return rows.unionByName(empty)
 
 
-def canonical_schema(schema) -> F.Column:
-    """Schema text with keys sorted and no insignificant white space; text that isn't JSON stays as it is."""
-    return F.coalesce(F.to_json(F.try_parse_json(schema)), schema)
+def _number(digits: str) -> str:
+    """A mark and the shortest form of a number, alike for 100, 1E2 and 100.0."""
+    value = Decimal(digits)
+    return "\0" + (str(value.normalize(Context(prec=len(digits)))) if value else "0")
+
+
+def _members(pairs: list[tuple]) -> dict:
+    if len(found := dict(pairs)) < len(pairs):
+        raise ValueError("a name stands twice in one object")
+    return found
+
+
+def comparable_schema(text: str | None) -> str | None:
+    """JSON text with sorted names, without white space, and with equal numbers alike; other text stays as it is."""
+    try:
+        return text and json.dumps(json.loads(text, parse_int=_number, parse_float=_number, object_pairs_hook=_members), sort_keys=True)
+    except ValueError:
+        return text
+
+
+@F.pandas_udf(T.StringType())
+def canonical_schema(schema: pd.Series) -> pd.Series:
+    return schema.map(comparable_schema)
 
 
 def typed_schema(schema, schema_type) -> F.Column:
@@ -150,6 +171,8 @@ def used_schema_ids(log: DataFrame) -> DataFrame:
 
 def compare_schemas(used: DataFrame, registry: DataFrame) -> DataFrame:
     """Per used ID: present in source and target registries, with equal canonical schemas."""
+    ship_package(registry.sparkSession)
+
     def side(name: str, flag: str) -> DataFrame:
         return (registry.filter(F.col("registry") == name).dropDuplicates(["id"])
                 .select("id", canonical_schema(F.col("schema")).alias(f"{flag}_c"),
@@ -176,6 +199,7 @@ def schema_export(used: DataFrame, registry: DataFrame) -> DataFrame:
 def schema_migration(used: DataFrame, registry: DataFrame) -> DataFrame:
     """Per used ID: skip (target identical), conflict (target differs), unknown (not in the
     source), or import rows per source subject and version in (subject, version) order."""
+    ship_package(registry.sparkSession)
     src = registry.filter(F.col("registry") == "source").dropDuplicates(["id"]).select(
         "id", "subjects", typed_schema(F.col("schema"), F.col("schema_type")).alias("_sc"))
     tgt = registry.filter(F.col("registry") == "target").dropDuplicates(["id"]).select(

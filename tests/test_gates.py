@@ -166,3 +166,25 @@ def test_baseline_checks_follow_the_profile(spark, sf001, tmp_path):
     names = {r["name"] for r in spark.read.parquet(f"{out}/gates").collect()}
     assert {"source_order", "time_preserved", "inside_window", "differences_explained", "decode_samples",
             "groups_mapped"} <= names
+
+
+def test_segments_beyond_the_reading_fail_coverage(spark):
+    """Made-up archives of a partition that held offsets 7 and 8."""
+    from offsetvault.operators import archive as A
+
+    segments = spark.createDataFrame([("exact", "t", 0, "e/0", 7, 8), ("wide", "t", 0, "w/0", 5, 9)],
+                                     "backup_id string, topic string, partition int, object_key string, start_offset long, end_offset long")
+    topics = segments.select("backup_id", "topic")
+    offsets = spark.createDataFrame([("t", 0, 7, 9)], "topic string, partition int, log_start long, high_watermark long")
+    ranges = segments.select("backup_id", "topic", "partition", "start_offset").limit(0)
+    log = spark.createDataFrame([("t", 0, 7), ("t", 0, 8)], "topic string, partition int, offset long")
+    rows = A.backup_coverage(log, segments, ranges, topics, offsets).collect()
+    assert {r.backup_id: (r.uncovered_records, r.beyond) for r in rows} == {"exact": (0, 0), "wide": (0, 3)}
+
+
+def test_cluster_header_that_is_not_text(spark):
+    """A header corrupted for the test: its bytes are no UTF-8."""
+    from offsetvault.operators.restore import provenance_headers
+
+    row = spark.createDataFrame([("t", 0, 0, [("x-source-cluster", bytearray(b"a\xff"))])], "topic string, partition int, offset long, headers array<struct<key:string,value:binary>>")
+    assert provenance_headers(row).first().source_cluster == "a\ufffd"

@@ -217,6 +217,15 @@ def test_schemas_that_are_not_json_compare_by_text(spark):
     assert {(r.id, r.equal) for r in payloads.compare_schemas(used, registry).collect()} == {(1, False), (2, True)}
 
 
+def test_schema_numbers_compare_by_value():
+    from offsetvault.operators.payloads import comparable_schema
+
+    same = ['{"a": [100, 0]}', '{"a":[1E2,-0.0]}', '{"a": [100.00, 0e5]}']
+    assert len({comparable_schema(s) for s in same}) == 1
+    others = ['{"a": ["100", 0]}', '{"a": [100.01, 0]}', '{"a": [12345678901234567890123456789012345, 0]}', '{"a": [12345678901234567890123456789012346, 0]}', "message A {}"]
+    assert len({comparable_schema(s) for s in [same[0], *others]}) == 6 and comparable_schema(None) is None
+
+
 def test_log_of_a_table_keeps_events_without_a_time(spark):
     import os
 
