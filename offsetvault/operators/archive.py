@@ -251,6 +251,28 @@ def lock_coverage(objects: DataFrame, now: int, mode: str = "COMPLIANCE", bucket
                       ((F.col("objects") > 0) & (F.col("objects") == F.col("locked"))).alias("passed"))
 
 
+def captured_settings(topics: DataFrame) -> DataFrame:
+    """Every setting of a topic in each of its archives, checked against the archives made before and after.
+
+    'missing': both the nearest earlier and the nearest later archive that know the setting have it, this one doesn't.
+    'differs': both have the same value, this one another. 'unconfirmed': absent, but known on one side only, so the topic may
+    not have had it yet. Else 'ok'. The partition count is checked as a setting too, as restores recreate topics with it.
+    """
+    archives = topics.dropDuplicates(["backup_id", "topic"])
+    count = F.struct(F.lit("partitions").alias("name"), F.col("original_partition_count").cast("string").alias("value"))
+    held = (archives.select("backup_id", "topic", F.explode(F.concat("configurations", F.array(count))).alias("c"))
+            .groupBy("backup_id", "topic", F.col("c.name").alias("name")).agg(F.max("c.value").alias("value")))
+    every = archives.select("backup_id", "topic", "created_at").join(held.select("topic", "name").distinct(), "topic")
+    by_time = Window.partitionBy("topic", "name").orderBy("created_at", "backup_id")
+    before = F.last("value", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("value", ignorenulls=True).over(by_time.rowsBetween(1, Window.unboundedFollowing))
+    both = F.col("value_before").isNotNull() & F.col("value_after").isNotNull()
+    status = (F.when(F.col("value").isNull(), F.when(both, "missing").otherwise("unconfirmed"))
+              .when(both & (F.col("value_before") == F.col("value_after")) & (F.col("value") != F.col("value_before")), "differs").otherwise("ok"))
+    return (every.join(held, ["backup_id", "topic", "name"], "left").withColumns({"value_before": before, "value_after": after})
+            .select("backup_id", "topic", "name", "value", "value_before", "value_after", status.alias("status")))
+
+
 # Storage prices per tier as published: storage per GiB-month, writes and reads per 10,000
 # requests, retrieval per GiB, and the minimum storage duration in days.
 TIER_PRICES = [

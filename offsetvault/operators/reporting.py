@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offsetvault.operators.archive import manifest_rows
+
 ANSI = r"\x1b\[[0-9;]*m"
 #: What follows a gate's name; the first such place counts, since the detail may quote other gates.
 RESULT = r": (PASS|FAIL)(?=$| - )"
@@ -110,3 +112,32 @@ def request_delta(journal: DataFrame) -> DataFrame:
         (F.coalesce(F.sum(F.when(F.col("phase") == "after", F.col("n"))), F.lit(0))
          - F.coalesce(F.sum(F.when(F.col("phase") == "before", F.col("n"))), F.lit(0))).alias("delta"))
     return s.filter(F.col("delta") != 0).select("run_id", "bucket", "api", F.col("delta").cast("long"))
+
+
+#: Storage requests by billing class, and US dollars for 10,000 requests of each class.
+REQUEST_CLASSES = {
+    "write": ["putobject", "putobjectpart", "newmultipartupload", "completemultipartupload", "copyobject", "copyobjectpart",
+              "putobjectretention", "putobjecttagging"],
+    "list": ["listobjectsv1", "listobjectsv2", "listobjectversions", "listbuckets", "listmultipartuploads"],
+    "read": ["getobject", "headobject", "getobjectattributes", "getobjectretention", "headbucket", "getbucketlocation"],
+}
+REQUEST_PRICES = {"write": 0.05, "list": 0.05, "read": 0.004}
+#: US dollars for a gigabyte read out of the source cluster.
+DATA_OUT_PRICE = 0.05
+
+
+def archiving_charges(deltas: DataFrame, segments: DataFrame, prices: dict[str, float] = REQUEST_PRICES,
+                      data_out: float = DATA_OUT_PRICE) -> DataFrame:
+    """Charges of archiving for the first time: requests per run, bucket and class, and each archive's data read from the source.
+
+    ``deltas`` is from ``request_delta``; requests of no class are free. Counters that fell are subtracted.
+    """
+    billed = [F.when(F.col("api").isin(apis), F.lit(name)) for name, apis in REQUEST_CLASSES.items()]
+    price = F.coalesce(*[F.when(F.col("class") == name, F.lit(p)) for name, p in prices.items()])
+    requests = (deltas.withColumn("class", F.coalesce(*billed)).filter(F.col("class").isNotNull())
+                .groupBy("class", F.col("run_id").alias("source"), "bucket").agg(F.sum("delta").cast("double").alias("quantity"))
+                .withColumn("cost", F.col("quantity") / 10_000 * price))
+    read = (manifest_rows(segments).groupBy(F.col("backup_id").alias("source")).agg((F.sum("uncompressed_size") / 1e9).alias("quantity"))
+            .select(F.lit("data_out").alias("class"), "source", F.lit(None).cast("string").alias("bucket"), "quantity",
+                    (F.col("quantity") * data_out).alias("cost")))
+    return requests.unionByName(read)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offsetvault.operators.archive import manifest_rows
 from offsetvault.operators.readings import TP, distinct_log
 
 #: The limit of a segment that no retention deletes.
@@ -210,3 +211,44 @@ def required_group_gate(groups: DataFrame, required: str) -> DataFrame:
     n = groups.filter((F.col("source") == "snapshot") & (F.col("group_id") == required)).agg(F.count("*").alias("n"))
     return n.select(F.lit("backup").alias("phase"), F.lit("group_snapshot_has_required").alias("name"),
                     (F.col("n") > 0).alias("passed"), F.format_string(f"{required}: %d positions", "n").alias("detail"))
+
+
+def unchanged_topics(offsets: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per topic: whether the earliest and the latest reading hold the same partitions, watermarks and segments."""
+    def same(readings: DataFrame, columns: list[str], name: str) -> DataFrame:
+        first, last = readings.agg(F.min("observed_at"), F.max("observed_at")).first()
+        seen = F.col("observed_at")
+        return (readings.filter((seen == F.lit(first)) | (seen == F.lit(last))).groupBy(*TP, *columns)
+                .agg((F.bool_or(seen == F.lit(first)) & F.bool_or(seen == F.lit(last))).alias("_both"))
+                .groupBy("topic").agg(F.bool_and("_both").alias(name)))
+
+    marks = same(offsets, ["log_start", "high_watermark"], "_marks")
+    files = same(segments, ["base_offset", "log_bytes"], "_files")
+    return marks.join(files, "topic", "left").select("topic", (F.col("_marks") & F.coalesce("_files", F.lit(True))).alias("unchanged"))
+
+
+def preflight_gates(segments: DataFrame, objects: DataFrame, unchanged: DataFrame, log: DataFrame, now: int, retention_ms: int,
+                    margin_ms: int) -> DataFrame:
+    """What must hold for a topic's archive and its newest data before retention is lowered, one row per topic and gate.
+
+    anchor_intact: primary and replica hold the same manifest document. sealed_copy: the replica holds every segment with the
+    manifest's hash and size, locked beyond ``now``. unchanged: nothing moved since the first reading; a topic without readings
+    fails. newest_survives: the newest record not after ``now`` outlives the new retention by more than the margin.
+    """
+    seg = manifest_rows(segments)
+    named = seg.select("backup_id", "topic").distinct()
+    anchors = objects.filter(F.col("object_key").endswith("/manifest.json") & F.col("bucket").isin("primary", "replica")).distinct()
+    anchor = (anchors.groupBy(F.substring_index("object_key", "/manifest.json", 1).alias("backup_id"))
+              .agg((F.countDistinct("bucket") == 2).alias("_two"), (F.countDistinct("sha256", "size_bytes") == 1).alias("_same"))
+              .select("backup_id", (F.col("_two") & F.col("_same")).alias("anchor_intact")))
+    copy = objects.filter(F.col("bucket") == "replica").dropDuplicates(["object_key"]).select(
+        "object_key", F.col("sha256").alias("_sha"), "size_bytes", "lock_mode", "retain_until")
+    sound = ((F.lower("_sha") == F.lower("sha256")) & (F.coalesce("compressed_size", "size_bytes") == F.col("size_bytes"))
+             & (F.col("lock_mode") == "COMPLIANCE") & (F.unix_millis("retain_until") > F.lit(now)))
+    sealed = (seg.join(copy, "object_key", "left").groupBy("backup_id", "topic")
+              .agg(F.bool_and(F.coalesce(sound, F.lit(False))).alias("sealed_copy")))
+    newest = (log.filter(F.col("ts_ms") <= now).groupBy("topic")
+              .agg((F.max("ts_ms") > F.lit(now - retention_ms + margin_ms)).alias("newest_survives")))
+    wide = (named.join(anchor, "backup_id", "left").join(sealed, ["backup_id", "topic"], "left").join(unchanged, "topic", "left")
+            .join(newest, "topic", "left").na.fill(False))
+    return wide.unpivot(["backup_id", "topic"], ["anchor_intact", "sealed_copy", "unchanged", "newest_survives"], "gate", "passed")

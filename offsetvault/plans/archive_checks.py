@@ -94,6 +94,10 @@ def archive_cost(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_cost(Tables(spark, folder).archive_segments)
 
 
+def captured_settings(spark: SparkSession, folder: str) -> DataFrame:
+    return A.captured_settings(Tables(spark, folder).archive_topics)
+
+
 def archive_prune_age(spark: SparkSession, folder: str, cutoff: int = SINCE_MS, keep_segments: int = 3,
                       out_dir: str | None = None, pruned_at_ms: int = NOW_MS) -> DataFrame:
     """Plan and apply an age-based prune: writes the rewritten manifest first, then the pruned

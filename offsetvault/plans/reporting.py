@@ -35,6 +35,11 @@ def request_delta(spark: SparkSession, folder: str) -> DataFrame:
     return RP.request_delta(Tables(spark, folder).run_journal)
 
 
+def archiving_charges(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RP.archiving_charges(RP.request_delta(t.run_journal), t.archive_segments)
+
+
 JOURNAL = 'SELECT DISTINCT * FROM run_journal'
 
 GATE_RESULTS_SQL = f'''
@@ -72,3 +77,14 @@ e AS (SELECT run_id, phase, bucket, lower(unnest(map_keys(c))) AS api, unnest(ma
 s AS (SELECT run_id, bucket, api, coalesce(sum(n) FILTER (WHERE phase = 'after'), 0) - coalesce(sum(n) FILTER (WHERE phase = 'before'), 0) AS delta
   FROM e GROUP BY ALL)
 SELECT run_id, bucket, api, delta::BIGINT AS delta FROM s WHERE delta <> 0'''
+
+ARCHIVING_CHARGES_SQL = f'''
+WITH classes(class, api, price) AS (
+  SELECT 'write', unnest(['putobject', 'putobjectpart', 'newmultipartupload', 'completemultipartupload', 'copyobject', 'copyobjectpart',
+    'putobjectretention', 'putobjecttagging']), 0.05::DOUBLE
+  UNION ALL SELECT 'list', unnest(['listobjectsv1', 'listobjectsv2', 'listobjectversions', 'listbuckets', 'listmultipartuploads']), 0.05::DOUBLE
+  UNION ALL SELECT 'read', unnest(['getobject', 'headobject', 'getobjectattributes', 'getobjectretention', 'headbucket', 'getbucketlocation']), 0.004::DOUBLE)
+SELECT class, run_id AS source, bucket, sum(delta)::DOUBLE AS quantity, sum(delta)::DOUBLE / 10000 * any_value(price) AS cost
+FROM ({REQUEST_DELTAS_SQL}) JOIN classes USING (api) GROUP BY ALL
+UNION ALL SELECT 'data_out', backup_id, NULL, sum(uncompressed_size)::DOUBLE / 1e9, sum(uncompressed_size)::DOUBLE / 1e9 * 0.05
+FROM (SELECT DISTINCT * FROM archive_segments) GROUP BY backup_id'''

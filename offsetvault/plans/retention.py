@@ -80,6 +80,18 @@ def backup_headroom(spark: SparkSession, folder: str, now: int = NOW_MS, retenti
     return j.select(*TP, "newest_archived", "predicted_log_start", F.coalesce(behind, F.lit(True)).alias("behind"))
 
 
+def retention_preflight(spark: SparkSession, folder: str, now: int = NOW_MS, retention_ms: int = RETENTION_MS,
+                        margin_ms: int = MARGIN_MS, backup_suffix: str = "-full", out_dir: str | None = None) -> DataFrame:
+    """Prove the safety net before retention is lowered; the gates are written before anything may be changed."""
+    t = Tables(spark, folder)
+    full = t.archive_segments.filter(F.col("backup_id").endswith(backup_suffix))
+    gates = R.preflight_gates(full, t.store_objects, R.unchanged_topics(t.partition_offsets, t.broker_segments), t.log_records, now,
+                              retention_ms, margin_ms)
+    out = out_dir or fresh_dir(spark, "retention-preflight")
+    gates.write.mode("errorifexists").parquet(f"{out}/gates")
+    return spark.read.parquet(f"{out}/gates")
+
+
 def retention_gate(spark: SparkSession, folder: str, now: int = NOW_MS, retention_ms: int = RETENTION_MS,
                    margin_ms: int = MARGIN_MS, acknowledged: list[str] | None = None,
                    out_dir: str | None = None) -> DataFrame:
@@ -275,3 +287,22 @@ parts AS (SELECT DISTINCT topic, "partition" FROM (
 SELECT parts.topic, parts."partition", na AS newest_archived, pls AS predicted_log_start,
   coalesce(na IS NULL OR na + 1 < pls, true) AS behind
 FROM parts LEFT JOIN st USING (topic, "partition") LEFT JOIN n USING (topic, "partition")'''
+
+PREFLIGHT_GATES_SQL = f'''
+WITH s AS (SELECT DISTINCT * FROM archive_segments WHERE backup_id LIKE '%-full'), t AS (SELECT DISTINCT backup_id, topic FROM s),
+o AS (SELECT DISTINCT * FROM store_objects),
+w AS (SELECT topic, "partition", log_start, high_watermark, observed_at FROM partition_offsets),
+b AS (SELECT topic, "partition", base_offset, log_bytes, observed_at FROM broker_segments)
+SELECT backup_id, topic, 'anchor_intact' AS gate, EXISTS (SELECT 1 FROM o p JOIN o r USING (object_key, sha256, size_bytes)
+  WHERE object_key = backup_id || '/manifest.json' AND p.bucket = 'primary' AND r.bucket = 'replica') AS passed FROM t
+UNION ALL SELECT backup_id, topic, 'sealed_copy', bool_and(coalesce(lower(s.sha256) = lower(r.sha256) AND lock_mode = 'COMPLIANCE'
+  AND epoch_ms(retain_until) > {NOW_MS} AND (compressed_size IS NULL OR compressed_size = size_bytes), false))
+  FROM s LEFT JOIN (SELECT * FROM o WHERE bucket = 'replica') r USING (object_key) GROUP BY ALL
+UNION ALL SELECT backup_id, topic, 'unchanged', topic IN (SELECT topic FROM w) AND topic NOT IN (
+    SELECT topic FROM (SELECT DISTINCT * FROM w WHERE observed_at IN ((SELECT min(observed_at) FROM w), (SELECT max(observed_at) FROM w)))
+    GROUP BY topic, "partition", log_start, high_watermark HAVING count(*) < 2)
+  AND topic NOT IN (
+    SELECT topic FROM (SELECT DISTINCT * FROM b WHERE observed_at IN ((SELECT min(observed_at) FROM b), (SELECT max(observed_at) FROM b)))
+    GROUP BY topic, "partition", base_offset, log_bytes HAVING count(*) < 2) FROM t
+UNION ALL SELECT backup_id, topic, 'newest_survives', coalesce((SELECT max(ts_ms) FROM log_records l WHERE l.topic = t.topic AND ts_ms <= {NOW_MS})
+  > {NOW_MS - RETENTION_MS + MARGIN_MS}, false) FROM t'''

@@ -12,7 +12,7 @@ TABLES = (
     "log_records", "partition_offsets", "broker_segments", "archive_topics", "archive_segments",
     "archive_ranges", "store_objects", "group_offsets", "schema_registry", "restore_requests",
     "restored_records", "run_journal", "events", "restore_runs",
-    "restored_copies",
+    "restored_copies", "archived_records",
 )
 
 

@@ -10,6 +10,7 @@ CASES = [
     (RP.run_report, RP.RUN_VERDICTS_SQL),
     (RP.phase_timings, RP.LAST_PHASE_TIMINGS_SQL),
     (RP.request_delta, RP.REQUEST_DELTAS_SQL),
+    (RP.archiving_charges, RP.ARCHIVING_CHARGES_SQL),
 ]
 
 
