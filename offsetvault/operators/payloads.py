@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from offsetvault.functions.avro import decode_framed, readers
 from offsetvault.functions.binary import be32
 from offsetvault.functions.murmur2 import key_partition
-from offsetvault.functions.records import schema_id
+from offsetvault.functions.records import day_number, schema_id
 from offsetvault.operators import bins
 from offsetvault.session import ship_package
 
@@ -115,6 +115,21 @@ def decode_values(log: DataFrame, schemas: dict, topic_prefix: str) -> DataFrame
     return decode_readings(d, schemas)
 
 
+def device_days(readings: DataFrame) -> DataFrame:
+    """One row per device and UTC day of the reading's own time, from ``decode_values`` rows that decoded.
+
+    A device's readings count together across topics, partitions and schema versions; each task sums up its own before the
+    shuffle, so a device that sends a large share of all records costs no more than others.
+    """
+    latest = F.struct("readingTime", "topic", "partition", "offset")
+    return (readings.filter(F.col("error").isNull())
+            .groupBy("deviceId", F.date_from_unix_date(day_number(F.unix_millis("readingTime"))).alias("day"))
+            .agg(F.count("*").alias("readings"), F.avg("powerKw").alias("mean_power_kw"), F.max("tempC").alias("max_temp_c"),
+                 F.max_by(F.struct("status", "firmware"), latest).alias("last"))
+            .select("deviceId", "day", "readings", "mean_power_kw", "max_temp_c", F.col("last.status").alias("last_status"),
+                    F.col("last.firmware").alias("last_firmware")))
+
+
 def decode_sample_check(restored: DataFrame, schemas: dict, n: int = 500,
                         width: int = bins.DEFAULT_WIDTH) -> DataFrame:
     """A spread sample per restored partition: every ``max(1, count div n)``-th row in offset

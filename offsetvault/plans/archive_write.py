@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offsetvault.operators import archiving as AW
+from offsetvault.operators import compaction as CP
+from offsetvault.operators import objects as OB
 from offsetvault.operators.profile import offsets_for_time
 from offsetvault.operators.readings import TP, in_range, reading
 from offsetvault.plans.profile import SINCE_MS
@@ -89,3 +91,24 @@ def replicate_archive(spark: SparkSession, folder: str, out_dir: str | None = No
     archive_backup(spark, folder, out_dir=out, backup_id="backup-full", segment_max_bytes=segment_max_bytes)
     AW.replicate_archive(spark, f"{out}/backup-full", f"{out}/replica/backup-full")
     return AW.replicate_archive(spark, f"{out}/backup-full", f"{out}/replica/backup-full")
+
+
+def compact_archive(spark: SparkSession, folder: str, target_bytes: int = 60_000, out_dir: str | None = None) -> DataFrame:
+    """Store every archive's segments as objects, then merge adjoining ones up to about ``target_bytes`` of record bytes."""
+    t = Tables(spark, folder)
+    out = out_dir or fresh_dir(spark, "compaction")
+    OB.store_segments(spark, t.log_records, t.archive_segments, f"{out}/archive")
+    return CP.compact(spark, f"{out}/archive", t.archive_segments, target_bytes)
+
+
+MERGED_OBJECTS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM archive_segments),
+r AS (SELECT *, start_offset IS DISTINCT FROM lag(end_offset) OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset) + 1 AS fresh FROM s),
+n AS (SELECT *, sum(fresh::INTEGER) OVER (PARTITION BY backup_id, topic, "partition" ORDER BY start_offset) AS run FROM r),
+o AS (SELECT *, coalesce(sum(uncompressed_size) OVER (PARTITION BY backup_id, topic, "partition", run ORDER BY start_offset
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) // 60000 AS part FROM n),
+g AS (SELECT backup_id, topic, "partition", min(start_offset) AS start_offset, max(end_offset) AS end_offset, count(*) AS merged FROM o
+  GROUP BY backup_id, topic, "partition", run, part)
+SELECT g.*, count(l.ts_ms) AS record_count, min(l.ts_ms) AS min_ts, max(l.ts_ms) AS max_ts
+FROM g LEFT JOIN (SELECT DISTINCT topic, "partition", "offset", ts_ms FROM log_records) l
+  ON l.topic = g.topic AND l."partition" = g."partition" AND l."offset" BETWEEN g.start_offset AND g.end_offset GROUP BY ALL"""

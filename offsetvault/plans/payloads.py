@@ -28,6 +28,11 @@ def decode_values(spark: SparkSession, folder: str, topic_prefix: str = TELEMETR
     return PL.decode_values(t.log_records, PL.registry_schemas(t.schema_registry), topic_prefix)
 
 
+def device_days(spark: SparkSession, folder: str, topic_prefix: str = TELEMETRY_PREFIX) -> DataFrame:
+    """Daily summary of every device's readings, to keep when the raw history is only in the archive."""
+    return PL.device_days(decode_values(spark, folder, topic_prefix))
+
+
 def decode_sample_check(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
     t = Tables(spark, folder)
     return PL.decode_sample_check(t.restored_records, PL.registry_schemas(t.schema_registry), n)
