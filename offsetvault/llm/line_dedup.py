@@ -23,6 +23,9 @@ SPACE = b"\x20\t\n\v\f\r"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 #: The filters are split into segments of so many bits, merged apart from each other.
 SEGMENT_BITS = 1 << 19
+#: Bits of a filter for each line, and the smallest and largest filters. A task holds three of them, at most 384 MB.
+BITS_A_LINE = 16
+FILTER_BITS = 1 << 26, 1 << 30
 
 
 def line_keys(text: bytes, least: int) -> list[bytes | None]:
@@ -35,6 +38,11 @@ def line_keys(text: bytes, least: int) -> list[bytes | None]:
     return out
 
 
+def filter_size(lines: int) -> int:
+    """The bits that filters for so many lines need: with up to 67 million lines, under 2 % of the unique ones look repeated."""
+    return min(max(1 << (BITS_A_LINE * lines - 1).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+
+
 def _bits(keys: np.ndarray, size: int) -> np.ndarray:
     """The two bits of each key (rows of two 64-bit numbers), in one segment."""
     segment = keys[:, 0] % np.uint64(size // SEGMENT_BITS) * np.uint64(SEGMENT_BITS)
@@ -106,13 +114,13 @@ def repeated_keys(keys: DataFrame, filter_bits: int) -> DataFrame:
     return keys.mapInArrow(suspected, "id long, key binary")
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 26) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 20, min_docs: int = 3, filter_bits: int | None = None) -> DataFrame:
     r"""``docs`` with a new text and the columns n_lines and n_dropped (long; they replace columns of those names).
 
     A text is split at \n. A line's key is the line without outer ASCII white space, with A-Z in lower case. Lines whose
     key has ``min_chars`` characters and is in ``min_docs`` documents go, except in the document with the largest ID that
     has it, which keeps all of them. ``filter_bits`` (a multiple of 2**19) sets the size of the filters that are sent to
-    every task; when they fill up, more lines are shuffled and the result stays the same.
+    every task, by default from the number of lines; when they fill up, more lines are shuffled and the result stays the same.
 
     A null text counts as empty: one empty line. Rows with equal IDs count as one document. Rows with a null ID are left
     as they are and don't count. An empty table gives an empty one.
@@ -127,6 +135,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     source = docs.select(F.col(id_column).cast("long").alias("id"), as_bytes(text_column).alias("text"))
     keys = stored(source.where("id is not null").mapInArrow(keyed, "id long, keys array<binary>"), "line-keys")
+    if filter_bits is None:
+        filter_bits = filter_size(keys.agg(F.sum(F.size("keys"))).first()[0] or 0)
     suspects = stored(repeated_keys(keys, filter_bits).dropDuplicates(["key", "id"]), "line-suspects")
     last = suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")).where(F.col("n") >= min_docs)
     last = stored(last, "line-repeats")  # both sides of the join have an exchange of their own, so a very common line's rows can be split

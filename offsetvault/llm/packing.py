@@ -92,26 +92,25 @@ def _packed(ranks: bytes, special: tuple[tuple[str, int], ...], size: int, separ
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_column: str = "doc_id", text_column: str = "text", size: int = 1024,
-                   separator: int = 0, sentence_penalty: int = 2, inner_penalty: int = 12, grid: int = 16) -> DataFrame:
+                   separator: int = 0, sentence_penalty: int = 2, inner_penalty: int = 48, grid: int = 16) -> DataFrame:
     """The pieces of documents that make up the sequences, one row each.
 
     Columns: the ID; start, how many of the document's tokens come before; length; ids, the tokens as little-endian
     32-bit numbers; doc_tokens; sequence_id; offset, the place in the sequence. A document is its text's tokens and then
     ``separator``; a null text counts as empty. A sequence has at most ``size`` tokens. Cuts inside a document cost as
     much as so many tokens of padding: ``sentence_penalty`` at the end of a sentence, ``inner_penalty`` at every
-    ``grid``-th token elsewhere. Rows with equal or null IDs are documents of their own.
+    ``grid``-th token elsewhere. So a sentence is cut only where ending the sequence before it would waste more than that. Rows with equal or null IDs are documents of their own.
 
     ``ranks_path`` is a file of byte-level BPE ranks; by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
-    The added tokens of a .json file with the same name beside it, if there is one, have their own IDs wherever their text stands.
+    The added tokens of the .json file with the same name beside it have their own IDs wherever their text stands; without that
+    file nothing is packed, as such texts would silently get other IDs.
     """
     prepared(docs.sparkSession)
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks_path, "rb") as f:
         ranks = f.read()
-    special, described = (), os.path.splitext(ranks_path)[0] + ".json"
-    if os.path.exists(described):
-        with open(described, encoding="utf-8") as f:
-            special = tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as f:
+        special = tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
     source = docs.select(F.col(id_column).alias("id"), as_bytes(text_column).alias("text"))
     long = T.LongType()
     schema = T.StructType([source.schema["id"], *(T.StructField(n, T.BinaryType() if n == "ids" else long) for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset"))])

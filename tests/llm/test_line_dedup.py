@@ -3,9 +3,10 @@
 import collections
 import hashlib
 
+import numpy as np
 import pytest
 
-from offsetvault.llm.line_dedup import SPACE, drop_repeated_lines, line_dedup
+from offsetvault.llm.line_dedup import SPACE, _bits, drop_repeated_lines, filter_size, line_dedup
 from tests.conftest import data_root
 
 # Made-up texts, with line ends, cases and white space that the rule must see through.
@@ -51,6 +52,17 @@ def test_full_filter_changes_nothing(spark):
     assert result(drop_repeated_lines(df, filter_bits=1 << 19)) == brute(rows)
 
 
+@pytest.mark.parametrize("lines", [3_000_000, 6_000_000])
+def test_filters_grow_with_the_lines(lines):
+    """Unique random keys: a new one seldom finds both of its bits set, however many there are."""
+    size, rng = filter_size(lines), np.random.default_rng(1)
+    held, new = (_bits(rng.integers(0, 1 << 63, (n, 2)).astype(np.uint64), size) for n in (lines, 100_000))
+    full = np.zeros(size, bool)
+    full[held.ravel()] = True
+    assert full[new].all(1).mean() < 0.02
+    assert filter_size(0) == 1 << 26 and filter_size(10**12) == 1 << 30
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_tables(spark, folder):
     path = f"{data_root()}/{folder}"

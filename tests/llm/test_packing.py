@@ -44,6 +44,23 @@ def test_tables(spark, folder):
     assert tokens / (sequences * 1024) > 0.985
 
 
+def test_sentences_are_seldom_cut(spark):
+    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").select("doc_id", "text")
+    last = {}
+    for p in sorted(pack_documents(docs).collect(), key=lambda p: (p.sequence_id, p.offset)):
+        last[p.sequence_id] = p
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole = [p.start + p.length == p.doc_tokens or tokenizer.decode(np.frombuffer(p.ids, "<u4")[-1:].tolist()).endswith((".", "!", "?", "\n")) for p in last.values()]
+    assert sum(whole) > 0.8 * len(whole)
+
+
+def test_ranks_without_added_tokens_are_refused(spark, tmp_path):
+    ranks = tmp_path / "ranks.tiktoken"
+    ranks.write_bytes(b"YQ== 0\n")
+    with pytest.raises(FileNotFoundError):
+        pack_documents(spark.createDataFrame([(1, "a")], "doc_id long, text string"), str(ranks))
+
+
 def test_cuts_are_best():
     rng = np.random.default_rng(5)
     for _ in range(50):
