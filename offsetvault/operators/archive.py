@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offsetvault.functions.records import day_number
 from offsetvault.operators import bins
 from offsetvault.operators.readings import TP
 
@@ -331,8 +332,8 @@ def size_prune_plan(segments: DataFrame, keep_segments: int, cap: DataFrame | No
 
     Order: running max of end_timestamp within the partition in offset order, then partition,
     then start offset. The newest ``keep_segments`` of each partition are never dropped. ``cap``
-    gives max_total_bytes per backup_id; by default half of the backup's total. The order runs
-    across one backup's manifest rows (one per segment object, metadata), in one window.
+    gives max_total_bytes per backup_id; by default half of the backup's total. Bytes before a segment
+    are summed within its day and carried from the days before, so no task orders a backup's whole manifest.
     """
     seg = manifest_rows(segments).withColumn("_size", F.coalesce("compressed_size", F.lit(0)))
     wp = Window.partitionBy(*BK).orderBy("start_offset")
@@ -345,10 +346,16 @@ def size_prune_plan(segments: DataFrame, keep_segments: int, cap: DataFrame | No
     else:
         totals = totals.join(cap.select("backup_id", F.col("max_total_bytes").alias("_cap")), "backup_id")
     cand = seg.filter("_cand").join(totals, "backup_id")
-    wo = (Window.partitionBy("backup_id").orderBy("_age", "partition", "start_offset", "topic")
+    cand = cand.withColumn("_day", F.coalesce(day_number(F.col("_age")), F.lit(-(1 << 31))))
+    earlier = Window.partitionBy("backup_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (cand.groupBy("backup_id", "_day").agg(F.sum("_size").alias("_sum"))
+            .select("backup_id", "_day", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry")))
+    wo = (Window.partitionBy("backup_id", "_day").orderBy("_age", "partition", "start_offset", "topic")
           .rowsBetween(Window.unboundedPreceding, -1))
-    cand = cand.withColumn("_before", F.coalesce(F.sum("_size").over(wo), F.lit(0)))
-    return cand.filter(F.col("_total") - F.col("_before") > F.col("_cap")).drop("_size", "_age", "_cand", "_total", "_cap", "_before")
+    before = F.col("_carry") + F.coalesce(F.col("_own"), F.lit(0))
+    return (cand.withColumn("_own", F.sum("_size").over(wo)).join(days, ["backup_id", "_day"])
+            .filter(F.col("_total") - before > F.col("_cap"))
+            .drop("_size", "_age", "_cand", "_total", "_cap", "_day", "_own", "_carry"))
 
 
 def backup_coverage(log: DataFrame, segments: DataFrame, ranges: DataFrame, topics: DataFrame,

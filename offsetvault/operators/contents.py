@@ -39,11 +39,12 @@ def outside_stated_times(records: DataFrame, segments: DataFrame) -> DataFrame:
             .filter(~F.col("ts_ms").between(F.col("start_timestamp"), F.col("end_timestamp"))))
 
 
-def read_back_days(records: DataFrame) -> DataFrame:
-    """Day fingerprints of the records read back, one set for each backup."""
+def read_back_days(records: DataFrame, copies_once: bool = True) -> DataFrame:
+    """Day fingerprints of the records read back, one set for each backup. Unless ``copies_once``, a record stored twice
+    is hashed twice, so that its day differs from the source's."""
     own = canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"), F.col("key"), F.col("value"), F.col("headers"))
     rows = records.select(*BK, "offset", "ts_ms", day_number(F.col("ts_ms")).alias("day_num"), own.alias("cbytes"))
-    days = ordered_digest(rows, [*BK, "day_num"], ["offset"], "cbytes", "ts_ms", "offset", dedup_col="offset")
+    days = ordered_digest(rows, [*BK, "day_num"], ["offset"], "cbytes", "ts_ms", "offset", dedup_col="offset" if copies_once else None)
     return days.withColumn("day", F.date_from_unix_date("day_num")).drop("day_num")
 
 

@@ -92,6 +92,25 @@ def retention_preflight(spark: SparkSession, folder: str, now: int = NOW_MS, ret
     return spark.read.parquet(f"{out}/gates")
 
 
+def change_gates(t: Tables, starts: DataFrame, now: int, retention_ms: int, margin_ms: int,
+                 acknowledged: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    """Gates that need no archive: segments unambiguous, no partition emptied, affected consumers acknowledged.
+
+    ``starts`` predicts each partition's log start. Returns (topic, gate, passed) and the affected consumers.
+    """
+    topics = reading(t.partition_offsets, "earliest").select("topic").distinct()
+    amb = R.ambiguous_segments(reading(t.broker_segments, "earliest"), now, retention_ms, margin_ms)
+    unamb = topics.join(amb.groupBy("topic").agg(F.count("*").alias("_n")), "topic", "left") \
+        .select("topic", F.lit("unambiguous").alias("gate"), (F.coalesce("_n", F.lit(0)) == 0).alias("passed"))
+    emptied = starts.groupBy("topic").agg(F.bool_and(F.col("predicted_log_start") != F.col("high_watermark")).alias("passed")) \
+        .select("topic", F.lit("not_emptied").alias("gate"), "passed")
+    acks = ACKNOWLEDGED if acknowledged is None else acknowledged
+    impact = R.consumer_impact(R.latest_live(t.group_offsets), starts, acks)
+    acked = topics.join(impact.groupBy("topic").agg(F.bool_and("acknowledged").alias("_ok")), "topic", "left") \
+        .select("topic", F.lit("acknowledged").alias("gate"), F.coalesce("_ok", F.lit(True)).alias("passed"))
+    return unamb.unionByName(emptied).unionByName(acked), impact
+
+
 def retention_gate(spark: SparkSession, folder: str, now: int = NOW_MS, retention_ms: int = RETENTION_MS,
                    margin_ms: int = MARGIN_MS, acknowledged: list[str] | None = None,
                    out_dir: str | None = None) -> DataFrame:
@@ -114,17 +133,8 @@ def retention_gate(spark: SparkSession, folder: str, now: int = NOW_MS, retentio
                                                 & (F.coalesce("_lost", F.lit(0)) == 0)
                                                 & (F.coalesce("_ranges", F.lit(0)) == 0)).alias("passed"))
                .select("topic", F.lit("covered").alias("gate"), "passed"))
-    amb = R.ambiguous_segments(reading(t.broker_segments, "earliest"), now, retention_ms, margin_ms)
-    unamb = parts.select("topic").distinct().join(amb.groupBy("topic").agg(F.count("*").alias("_n")), "topic", "left") \
-        .select("topic", F.lit("unambiguous").alias("gate"), (F.coalesce("_n", F.lit(0)) == 0).alias("passed"))
-    emptied = starts.groupBy("topic").agg(F.bool_and(F.col("predicted_log_start") != F.col("high_watermark")).alias("passed")) \
-        .select("topic", F.lit("not_emptied").alias("gate"), "passed")
-    acks = ACKNOWLEDGED if acknowledged is None else acknowledged
-    impact = R.consumer_impact(R.latest_live(t.group_offsets), starts, acks)
-    acked = parts.select("topic").distinct().join(
-        impact.groupBy("topic").agg(F.bool_and("acknowledged").alias("_ok")), "topic", "left") \
-        .select("topic", F.lit("acknowledged").alias("gate"), F.coalesce("_ok", F.lit(True)).alias("passed"))
-    gates = covered.unionByName(unamb).unionByName(emptied).unionByName(acked)
+    changes, _ = change_gates(t, starts, now, retention_ms, margin_ms, acknowledged)
+    gates = covered.unionByName(changes)
     out = out_dir or fresh_dir(spark, "retention-gate")
     starts.write.mode("errorifexists").parquet(f"{out}/prediction")
     gates.write.mode("errorifexists").parquet(f"{out}/gates")
