@@ -65,6 +65,18 @@ def members(records: DataFrame, segments: DataFrame, start: str, end: str, keep_
     return joined.select(*[F.col(f"r.{c}") for c in rec_cols], *[F.col(f"s.{c}") for c in seg_cols])
 
 
+def in_spans(rows: DataFrame, spans: DataFrame, keys: list[str], column: str, start: str, end: str) -> DataFrame:
+    """Rows joined to every span of their keys whose inclusive ``[start, end]`` holds their ``column``.
+
+    As in ``members``, a row meets only the spans that share a slot with it, however many spans its keys have.
+    """
+    slots = explode_spans(spans, start, end)
+    levels = sorted(r[0] for r in slots.select("_level").distinct().collect())
+    placed = (rows.withColumn("_level", F.explode(F.array(*[F.lit(n) for n in levels or [0]])))
+              .withColumn("_slot", F.expr(f"shiftright(`{column}`, _level * {LEVEL_BITS})")))
+    return placed.join(slots, [*keys, "_level", "_slot"]).filter(F.col(column).between(F.col(start), F.col(end))).drop("_level", "_slot")
+
+
 def with_last_start(log: DataFrame, starts: DataFrame, start: str, columns: list[str],
                     width: int = DEFAULT_WIDTH) -> DataFrame:
     """De-duplicated log rows with the largest ``start`` of their partition at or below their offset, or null."""

@@ -1,9 +1,9 @@
 """Record payloads: decode framed Avro values, export readable rows, compare and migrate schemas,
 and turn a table into a keyed log.
 
-Decoding is per record by nature (Avro bodies are varint streams), so it runs in Arrow batches
-inside ``mapInArrow`` with the registry's schemas shipped to the tasks; everything around it
-(framing, sampling, joins, JSON of headers) stays in Spark expressions.
+Avro bodies are decoded in Arrow batches inside ``mapInArrow``, field by field for all records of a
+schema, with the registry's schemas shipped to the tasks; everything around it (framing, sampling,
+joins, JSON of headers) stays in Spark expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from decimal import Context, Decimal
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from offsetvault.functions.avro import decode_framed, readers
+from offsetvault.functions.avro import readers
+from offsetvault.functions.avro_columns import decode_batch, field, json_texts, plans
 from offsetvault.functions.binary import be32
 from offsetvault.functions.murmur2 import key_partition
 from offsetvault.functions.records import day_number, schema_id
@@ -44,27 +46,21 @@ def registry_schemas(registry: DataFrame, which: str = "source") -> dict[int, tu
 
 
 def _decoder(schemas: dict[int, tuple[str, str | None]], mode: str, out_schema: pa.Schema):
+    fields = {"decoded": None} if mode == "json" else {n: "frame" if n == "frame_len" else n for n, _ in READING_FIELDS}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = readers(schemas)
+        steps = plans(table)
         for batch in batches:
-            cols = {name: batch.column(name) for name in batch.schema.names if name != "value"}
-            values = batch.column("value").to_pylist()
-            sids = batch.column("schema_id").to_pylist()
-            decoded, errors = [], []
-            for v, s in zip(values, sids):
-                d, e = decode_framed(v, s, table)
-                decoded.append(d)
-                errors.append(e)
-            out = {k: c for k, c in cols.items()}
-            if mode == "json":
-                out["decoded"] = pa.array([None if d is None else json.dumps(d, ensure_ascii=False) for d in decoded],
-                                          pa.string())
-            else:
-                for name, _ in READING_FIELDS:
-                    src = "frame" if name == "frame_len" else name
-                    vals = [None if d is None else d.get(src) for d in decoded]
-                    out[name] = pa.array(vals, out_schema.field(name).type)
-            out["error"] = pa.array(errors, pa.string())
+            order, parts = [np.zeros(0, np.int64)], {name: [pa.nulls(0, out_schema.field(name).type)] for name in [*fields, "error"]}
+            for rows, decoded, errors in decode_batch(batch.column("value"), batch.column("schema_id"), table, steps):
+                order.append(rows)
+                parts["error"].append(errors)
+                for name, source in fields.items():
+                    parts[name].append(field(decoded, errors, source, out_schema.field(name).type) if source else json_texts(decoded, errors))
+            back = pa.array(np.argsort(np.concatenate(order)))
+            out = {name: batch.column(name) for name in batch.schema.names if name != "value"}
+            out |= {name: pa.concat_arrays(own).take(back) for name, own in parts.items()}
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
     return run

@@ -1,5 +1,7 @@
 """The offset-bin primitives against brute force on generated logs, over many bin widths."""
 
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -93,3 +95,16 @@ def test_starts_far_below_a_record_are_found(spark):
     starts = spark.createDataFrame([("t", 0, 2), ("t", 0, 7), ("t", 2, 0)], "topic string, partition int, base_offset long")
     got = {(r["partition"], r["offset"]): r["base_offset"] for r in assign_segments(log, starts).collect()}
     assert got == {(0, 1): None, (0, 7): 7, (0, 10**12): 7, (1, 3): None}
+
+
+def test_spans_meet_few_rows(spark):
+    """1,000 windows of one archive: brute force agrees, and a row is compared with few windows that don't hold it."""
+    rng = random.Random(3)
+    windows = [("b", f"r{i}", a, a + rng.choice([-1, 0, 40, 5_000])) for i in range(1_000) for a in [rng.randrange(-1_000_000, 1_000_000)]]
+    rows = [("b", t) for t in range(-1_000_000, 1_000_000, 1_777)] + [("other", 0), ("b", None)]
+    w, r = spark.createDataFrame(windows, "backup_id string, request_id string, lo long, hi long"), spark.createDataFrame(rows, "backup_id string, t long")
+    got = bins.in_spans(r, w, ["backup_id"], "t", "lo", "hi")
+    want = sorted((t, i) for b, t in rows if b == "b" and t is not None for _, i, lo, hi in windows if lo <= t <= hi)
+    assert sorted((x.t, x.request_id) for x in got.collect()) == want and got.columns == ["backup_id", "t", "request_id", "lo", "hi"]
+    slots = bins.explode_spans(w, "lo", "hi").groupBy("_level", "_slot").count().agg(F.max("count")).first()[0]
+    assert slots < 30
