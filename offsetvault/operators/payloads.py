@@ -129,15 +129,18 @@ def device_days(readings: DataFrame) -> DataFrame:
 def decode_sample_check(restored: DataFrame, schemas: dict, n: int = 500,
                         width: int = bins.DEFAULT_WIDTH) -> DataFrame:
     """A spread sample per restored partition: every ``max(1, count div n)``-th row in offset
-    order, at most ``n``, must decode and carry an event time equal to its timestamp."""
-    r = restored.select("topic", "partition", "offset", "ts_ms", "value").withColumn(
+    order, at most ``n``, must decode and carry an event time equal to its timestamp. Offsets are
+    chosen first, so only the sample's values are read out of the scan."""
+    r = restored.select("topic", "partition", "offset").withColumn(
         "_bin", bins.offset_bin(F.col("offset"), width))
     r = bins.dense_numbering(r, "offset", "_i", keys=("topic", "partition")).drop("_bin")
     counts = restored.groupBy("topic", "partition").agg(F.count("*").alias("_n"))
     step = F.greatest(F.lit(1), F.floor(F.col("_n") / F.lit(n)))
     sampled = (r.join(F.broadcast(counts), ["topic", "partition"])
                .filter((F.pmod(F.col("_i"), step) == 0) & (F.floor(F.col("_i") / step) < F.lit(n))))
-    d = decode_readings(sampled.select("topic", "partition", "offset", "ts_ms", "value"), schemas)
+    chosen = F.broadcast(sampled.select("topic", "partition", "offset"))  # at most ``n`` for each partition
+    values = restored.select("topic", "partition", "offset", "ts_ms", "value").join(chosen, ["topic", "partition", "offset"], "left_semi")
+    d = decode_readings(values, schemas)
     rows = d.select("topic", "partition", "offset", F.col("error").isNull().alias("decoded"),
                     F.coalesce(F.unix_millis("readingTime") == F.col("ts_ms"), F.lit(False)).alias("time_ok"))
     empty = (counts.join(rows.select("topic", "partition").distinct(), ["topic", "partition"], "left_anti")

@@ -13,9 +13,8 @@ from offsetvault.operators.readings import TP, distinct_log, in_range, reading
 
 def wire_frames(log: DataFrame) -> DataFrame:
     """Schema ID of each record's value framing, or a bad-magic flag."""
-    d = distinct_log(log, ["value"])
-    sid = schema_id(F.col("value"))
-    return d.select("topic", "partition", "offset", sid.alias("schema_id"), sid.isNull().alias("bad_magic"))
+    d = distinct_log(log.withColumn("schema_id", schema_id(F.col("value"))), ["schema_id"])
+    return d.select("topic", "partition", "offset", "schema_id", F.col("schema_id").isNull().alias("bad_magic"))
 
 
 def schema_usage(log: DataFrame) -> DataFrame:
@@ -74,14 +73,15 @@ def offset_breaks(log: DataFrame, restored: DataFrame | None = None,
 
 def partition_profile(log: DataFrame, offsets: DataFrame, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
     """Per partition of one reading: count, time bounds, breaks, late, non-CreateTime, bad magic."""
-    ranged = in_range(log.select(*TP, "offset", "ts_ms", "ts_type", "value"), offsets)
-    b = bins.with_order_carries(bins.binned(ranged, width, ["ts_ms", "ts_type", "value"]))
+    unframed = schema_id(F.col("value")).isNull().alias("unframed")
+    ranged = in_range(log.select(*TP, "offset", "ts_ms", "ts_type", unframed), offsets)
+    b = bins.with_order_carries(bins.binned(ranged, width, ["ts_ms", "ts_type", "unframed"]))
     stats = b.groupBy(*TP).agg(
         F.count("*").alias("count"), F.min("ts_ms").alias("min_ts"), F.max("ts_ms").alias("max_ts"),
         F.count_if(F.col("prev").isNotNull() & (F.col("offset") != F.col("prev") + 1)).alias("breaks"),
         F.count_if(F.col("ts_ms") < F.col("running_max")).alias("late"),
         F.count_if(F.col("ts_type") != 0).alias("not_create_time"),
-        F.count_if(schema_id(F.col("value")).isNull()).alias("bad_magic"))
+        F.count_if("unframed").alias("bad_magic"))
     rng = offsets.select(*TP, "log_start", "high_watermark")
     return (rng.join(stats, TP, "left").select(
         *TP, F.coalesce("count", F.lit(0)).alias("count"), "min_ts", "max_ts",

@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from offsetvault.plans import payloads
 from offsetvault.plans import profile as P
 from tests.conftest import assert_same
 
@@ -69,3 +72,10 @@ def test_late_records_report_largest_lateness(spark, sf001, tmp_path):
         if r["kind"] == "late":
             want[r["topic"]] = max(want.get(r["topic"], 0), r["lateness"])
     assert pad == want
+
+
+@pytest.mark.parametrize("query", [P.wire_frames, P.schema_usage, P.partition_profile, payloads.decode_sample_check])
+def test_no_shuffle_of_values(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert moved and not any(column.split("#")[0] == "value" for columns in moved for column in columns.split(", "))
