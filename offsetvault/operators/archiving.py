@@ -2,8 +2,8 @@
 
 A record's segment is ``floor(bytes of earlier records in the partition / segment_max_bytes)``;
 the running byte count is carried across offset bins, so rolling never needs a whole
-partition in one task. Each segment is written as one Parquet object, then the stored objects
-are hashed, and the manifest is written last so a reader never sees objects it does not list.
+partition in one task. Each segment is written as one Parquet object and hashed as stored, and
+the manifest is written last so a reader never sees objects it does not list.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.storagelevel import StorageLevel
-
 from offsetvault.functions.paths import path_exists, qualified
 from offsetvault.functions.records import canonical_bytes, provenance_entries, record_size
 from offsetvault.operators import bins
 from offsetvault.operators.digest import ordered_digest
-from offsetvault.operators.objects import located, with_stored_hash
+from offsetvault.operators.objects import with_stored_hash
+from offsetvault.operators.segment_files import located, read_segments, segment_files, segments_stored, write_objects
 
 SEGMENT_COLUMNS = ["topic", "partition", "start_offset", "end_offset", "record_count", "start_timestamp",
                    "end_timestamp", "min_ts", "max_ts"]
@@ -30,8 +29,9 @@ RECORD_COLUMNS = ["ts_ms", "ts_type", "key", "value", "headers"]
 
 def roll_segments(records: DataFrame, segment_max_bytes: int, width: int = bins.DEFAULT_WIDTH) -> DataFrame:
     """Each de-duplicated record with ``size`` and its segment number ``run`` within the partition."""
-    b = bins.binned(records, width, RECORD_COLUMNS)
-    b = b.withColumn("size", record_size(F.col("key"), F.col("value"), F.col("headers")))
+    # Sizes are taken before the exchange, so that summing them up doesn't shuffle the values once more.
+    sized = records.withColumn("size", record_size(F.col("key"), F.col("value"), F.col("headers")))
+    b = bins.binned(sized, width, [*RECORD_COLUMNS, "size"])
     b = bins.with_running_sum_before(b, "size", "_before")
     return b.withColumn("run", F.floor(F.col("_before") / F.lit(segment_max_bytes)).cast("long")).drop("_bin", "_before")
 
@@ -42,26 +42,14 @@ def with_segment_start(rolled: DataFrame) -> DataFrame:
     return rolled.withColumn("segment_start", F.min("offset").over(Window.partitionBy("topic", "partition", "run")))
 
 
-def segment_rows(rolled: DataFrame, keys: tuple[str, ...] = ("run",)) -> DataFrame:
-    """One manifest row per segment: offsets, count, first/last and min/max times, record bytes."""
-    return rolled.groupBy("topic", "partition", *keys).agg(
-        F.min("offset").alias("start_offset"), F.max("offset").alias("end_offset"),
-        F.count("*").alias("record_count"),
-        F.min_by("ts_ms", "offset").alias("start_timestamp"), F.max_by("ts_ms", "offset").alias("end_timestamp"),
-        F.min("ts_ms").alias("min_ts"), F.max("ts_ms").alias("max_ts"),
-        F.sum("size").alias("uncompressed_size"))
-
-
 def stored_objects(spark: SparkSession, target: str, backup_id: str, bucket: str = "primary", hashes: bool = True) -> DataFrame:
     """The segment objects under ``target`` as a store lists them: bucket, object_key, size_bytes, last_modified and
     the SHA-256 of the stored bytes, read as a stream. Without ``hashes`` no object is opened."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-             .load(f"{target}/segments").select("path", "length", "modificationTime"))
+    files = segment_files(segments_stored(spark, target), target)
     sha256 = [F.col("stored_sha256").alias("sha256")] if hashes else []
     files = with_stored_hash(files) if hashes else files
     key = F.concat(F.lit(f"{backup_id}/"), F.regexp_extract("path", r"/(segments/topic=[^/]+/partition=[^/]+/segment=[^/]+/[^/]+)$", 1))
-    return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").alias("last_modified"), *sha256)
+    return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), "size_bytes", "last_modified", *sha256)
 
 
 def _segment_number(object_key: str = "object_key") -> "F.Column":
@@ -80,38 +68,23 @@ def write_archive(spark: SparkSession, records: DataFrame, target: str, backup_i
     """
     if path_exists(spark, target):
         raise FileExistsError(f"archive target {target} is not empty")
-    rolled = roll_segments(records, segment_max_bytes)
-    # One exchange: objects are written from this partitioning, and content hashes are taken from
-    # the same sorted rows.
-    placed = (rolled.repartition("topic", "partition", "run").sortWithinPartitions("topic", "partition", "run", "offset")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    stored = placed.select(
-        "topic", "partition", F.col("run").alias("segment"),
-        "offset", "ts_ms", "ts_type", "key", "value",
-        F.concat("headers", provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"),
-                                               F.lit(cluster))).alias("headers"))
-    (stored.write.option("compression", "zstd").option("maxRecordsPerFile", 0).partitionBy("topic", "partition", "segment")
-     .parquet(f"{target}/segments"))
     topics.write.parquet(f"{target}/topics")
     groups.write.parquet(f"{target}/consumer-groups-snapshot")
-    objects = stored_objects(spark, target, backup_id).select(
-        F.regexp_extract("object_key", r"/topic=([^/]+)/partition=", 1).alias("topic"),
-        F.regexp_extract("object_key", r"/partition=(-?[0-9]+)/", 1).cast("int").alias("partition"),
-        _segment_number().alias("run"), "object_key", "size_bytes", "sha256")
-    fp = placed.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
-                                                     F.col("key"), F.col("value"), F.col("headers")))
-    hashes = ordered_digest(fp, ["topic", "partition", "run"], ["offset"], "cbytes", "ts_ms", "offset",
-                            presorted=True).select("topic", "partition", "run", F.col("sha256").alias("content_sha256"))
-    seg = segment_rows(placed.select("topic", "partition", "offset", "ts_ms", "size", "run"))
+    # One exchange: tasks write the objects from this partitioning and hash the same sorted rows.
+    placed = (roll_segments(records, segment_max_bytes).withColumnRenamed("run", "segment")
+              .repartition("topic", "partition", "segment").sortWithinPartitions("topic", "partition", "segment", "offset"))
+    record = [F.col(c) for c in ("partition", "offset", "ts_ms")]
+    stored = placed.select(
+        "topic", "partition", "segment", "offset", "ts_ms", "ts_type", "key", "value",
+        F.concat("headers", provenance_entries(*record, F.lit(cluster))).alias("headers"), "size",
+        canonical_bytes(*record, F.col("key"), F.col("value"), F.col("headers")).alias("cbytes"))
     created = F.lit(created_at_ms).cast("long") if created_at_ms is not None else F.unix_millis(F.current_timestamp())
-    manifest = (seg.join(objects, ["topic", "partition", "run"], "left")
-                .join(hashes, ["topic", "partition", "run"], "left")
-                .select(F.lit(backup_id).alias("backup_id"), "topic", "partition", "object_key",
-                        *SEGMENT_COLUMNS[2:], F.col("uncompressed_size").cast("long"),
-                        F.col("size_bytes").alias("compressed_size"), "sha256", "content_sha256",
-                        F.timestamp_millis(created).alias("uploaded_at")))
-    manifest.write.parquet(f"{target}/manifest")
-    placed.unpersist()
+    # The manifest's job writes the objects; its rows appear when all of them are complete.
+    (write_objects(stored, f"{target}/segments", ["topic", "partition", "segment"])
+     .select(F.lit(backup_id).alias("backup_id"), "topic", "partition",
+             F.concat(F.lit(f"{backup_id}/segments/"), "name").alias("object_key"), *SEGMENT_COLUMNS[2:], "uncompressed_size",
+             F.col("size_bytes").alias("compressed_size"), "sha256", "content_sha256", F.timestamp_millis(created).alias("uploaded_at"))
+     .write.parquet(f"{target}/manifest"))
     return spark.read.parquet(f"{target}/manifest")
 
 
@@ -132,9 +105,10 @@ def captured_topics(topics: DataFrame, offsets: DataFrame, backup_id: str, overr
                     .alias("configurations")))
 
 
-def stored_records(spark: SparkSession, target: str) -> DataFrame:
-    """Records of an archive written by ``write_archive``, with their segment numbers."""
-    return spark.read.parquet(f"{target}/segments")
+def stored_records(spark: SparkSession, target: str, skip_damaged: bool = False) -> DataFrame:
+    """Records of an archive written by ``write_archive``, with their segment numbers. With ``skip_damaged``, what can't be read
+    of an object is left out."""
+    return read_segments(segments_stored(spark, target), target, skip_damaged)
 
 
 def verify_archive_content(spark: SparkSession, target: str) -> DataFrame:
@@ -142,13 +116,14 @@ def verify_archive_content(spark: SparkSession, target: str) -> DataFrame:
 
     Status is 'ok', 'missing' (no stored rows), or 'count_mismatch', 'offset_mismatch',
     'hash_mismatch' in that order. Rows whose segment the manifest lacks are reported as
-    'unlisted'. One exchange per check: the ordered hash of each segment's rows.
+    'unlisted'. A segment's rows are read, sorted and hashed in one task, so no record is shuffled.
     """
     manifest = spark.read.parquet(f"{target}/manifest")
     rows = stored_records(spark, target).withColumnRenamed("segment", "run")
     fp = rows.withColumn("cbytes", canonical_bytes(F.col("partition"), F.col("offset"), F.col("ts_ms"),
                                                    F.col("key"), F.col("value"), F.col("headers")))
-    got = ordered_digest(fp, ["topic", "partition", "run"], ["offset"], "cbytes", "ts_ms", "offset")
+    fp = fp.select("topic", "partition", "run", "offset", "ts_ms", "cbytes").sortWithinPartitions("topic", "partition", "run", "offset")
+    got = ordered_digest(fp, ["topic", "partition", "run"], ["offset"], "cbytes", "ts_ms", "offset", presorted=True)
     m = manifest.withColumn("run", _segment_number()).alias("m")
     g = got.alias("g")
     j = m.join(g, (F.col("m.topic") == F.col("g.topic")) & (F.col("m.partition") == F.col("g.partition"))
