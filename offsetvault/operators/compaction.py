@@ -92,10 +92,10 @@ def compact(spark: SparkSession, archive: str, segments: DataFrame, target_bytes
     total = joined.select(F.explode("parts.size_bytes").alias("n")).agg(F.sum("n")).first()[0]
     if total:
         tasks = max(spark.sparkContext.defaultParallelism, -(-total // OB.TASK_BYTES))
-        (joined.select("object", "parts.path").repartition(tasks, "object").mapInArrow(_merged, MERGED).sortWithinPartitions("object", "offset")
-         .write.option("compression", "zstd").option("maxRecordsPerFile", 0).partitionBy("object").parquet(f"{work}/segments"))
+        merged = joined.select("object", "parts.path").repartition(tasks, "object").mapInArrow(_merged, MERGED).sortWithinPartitions("object", "offset")
+        OB.written_objects(merged, f"{work}/segments").write.parquet(f"{work}/objects")
         key = F.concat_ws("/", "backup_id", F.lit(f"merged-{version}"), "object")
-        new = joined.join(OB.written_objects(spark, f"{work}/segments"), "object").withColumn("object_key", key)
+        new = joined.join(spark.read.parquet(f"{work}/objects"), "object").withColumn("object_key", key)
         objects = objects.unionByName(new.select(*place, *STORED))
     objects.join(ranges.drop("merged"), place).write.parquet(f"{archive}/manifests/{version}")
     current = current_manifest(spark, archive)
