@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offsetvault.operators import contents as C
 from offsetvault.operators import retention as R
 from offsetvault.operators.archive import BK
+from offsetvault.operators.archiving import stored_records
 from offsetvault.operators.fingerprint import day_digests
 from offsetvault.operators.readings import TP, distinct_log, in_range, reading
 from offsetvault.plans.archive_write import SEGMENT_MAX_BYTES, archive_backup
@@ -49,9 +50,7 @@ def lower_retention(spark: SparkSession, folder: str, archive: str, out: str, no
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    # The schema is given, so that no damaged object is opened to find it.
-    stored = (spark.read.schema(t.log_records.schema).option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True)
-              .parquet(f"{archive}/segments").select(backup, "*"))
+    stored = stored_records(spark, archive, skip_damaged=True).select(backup, "*")
     days = written(C.read_back_days(stored, copies_once=False), "read_back")
     source = day_digests(in_range(t.log_records, offsets))
     differing = written(C.differing_days(offsets.select(backup, *TP), source, days).select(*BK, "day", "source", "stored"), "differing_days")
