@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from offsetvault.functions.paths import is_folder, path_exists
 from offsetvault.functions.records import provenance_entries
 from offsetvault.operators import bins
-from offsetvault.operators.archiving import RECORD_COLUMNS, roll_segments, segment_rows, with_segment_start
+from offsetvault.operators.archiving import RECORD_COLUMNS, SEGMENT_COLUMNS, roll_segments, with_segment_start
+from offsetvault.operators.segment_files import SEGMENT, read_segments, write_objects
 
 KEY = ["topic", "partition", "offset"]
 
@@ -51,11 +52,8 @@ def _already_archived(spark: SparkSession, archive: str, records: DataFrame, bat
                .select("topic", "partition", "start_offset", "end_offset"))
     near = bins.in_hull(records.select(*KEY), earlier, KEY[:2], "offset", "start_offset", "end_offset")
     touched = (bins.members(bins.binned(near, bins.DEFAULT_WIDTH, []), earlier, "start_offset", "end_offset")
-               .select("topic", "partition", "start_offset").distinct().collect())
-    if not touched:
-        return None
-    folders = [f"{archive}/segments/topic={t}/partition={p}/segment={start}" for t, p, start in touched]
-    return spark.read.option("basePath", f"{archive}/segments").parquet(*folders).select(*KEY)
+               .select("topic", "partition", F.col("start_offset").alias("segment")).distinct())
+    return read_segments(touched, archive).select(*KEY)
 
 
 def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source"):
@@ -63,28 +61,18 @@ def archive_batch(archive: str, segment_max_bytes: int, cluster: str = "source")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = batch.select(*KEY, *RECORD_COLUMNS).dropDuplicates(KEY).persist()
-        try:
-            if records.isEmpty():
-                return
-            held = _already_archived(spark, archive, records, batch_id)
-            fresh = records if held is None else records.join(held, KEY, "left_anti")
-            rolled = with_segment_start(roll_segments(fresh, segment_max_bytes)).persist()
-            stored = rolled.select(
-                "topic", "partition", F.col("segment_start").alias("segment"), "offset", "ts_ms", "ts_type", "key",
-                "value", F.concat("headers", provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"),
-                                                                F.lit(cluster))).alias("headers"))
-            (stored.repartition("topic", "partition", "segment").sortWithinPartitions("topic", "partition", "segment", "offset")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-             .partitionBy("topic", "partition", "segment").parquet(f"{archive}/segments"))
-            manifest = segment_rows(rolled.select("topic", "partition", "offset", "ts_ms", "size", "segment_start"),
-                                    keys=("segment_start",)).drop("segment_start")
-            (manifest.withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{archive}/manifest"))
-            rolled.unpersist()
-        finally:
-            records.unpersist()
+        records = batch.select(*KEY, *RECORD_COLUMNS)
+        if records.isEmpty():
+            return
+        held = _already_archived(spark, archive, records, batch_id)
+        fresh = records if held is None else records.join(held, KEY, "left_anti")
+        # Tasks hold whole segments already, as these were numbered by their first offsets there.
+        rolled = (with_segment_start(roll_segments(fresh, segment_max_bytes)).withColumnRenamed("segment_start", "segment")
+                  .sortWithinPartitions("topic", "partition", "segment", "offset"))
+        origin = provenance_entries(F.col("partition"), F.col("offset"), F.col("ts_ms"), F.lit(cluster))
+        written = write_objects(rolled.withColumn("headers", F.concat("headers", origin)), f"{archive}/segments", SEGMENT)
+        (written.select(*KEY[:2], *SEGMENT_COLUMNS[2:], "uncompressed_size", F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{archive}/manifest"))
 
     return run
 
@@ -99,6 +87,5 @@ def run_incremental_archive(spark: SparkSession, stream: DataFrame, archive: str
 
 def archived_records(spark: SparkSession, archive: str) -> DataFrame:
     """Records of published segments, as the log held them plus provenance headers."""
-    seg = spark.read.parquet(f"{archive}/segments").withColumnRenamed("segment", "start_offset")
-    m = spark.read.parquet(f"{archive}/manifest").select("topic", "partition", "start_offset")
-    return seg.join(m, ["topic", "partition", "start_offset"], "left_semi").drop("start_offset")
+    published = spark.read.parquet(f"{archive}/manifest").select("topic", "partition", F.col("start_offset").alias("segment"))
+    return read_segments(published.distinct(), archive).drop("segment")
