@@ -4,6 +4,7 @@ import collections
 import hashlib
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,25 @@ def test_only_needed_objects_are_opened(spark, tmp_path):
     with pytest.raises(ValueError, match="b/2 .damaged"):
         restore(25 * 60_000, 51 * 60_000, "two")
     assert restore(None, None, "three") == {}
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_requests_share_the_objects_that_they_read(spark, tmp_path, monkeypatch, large):
+    """Made-up records: small objects are opened once for all requests, large ones are streamed for each."""
+    log = spark.range(40).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), (F.col("id") * 10).alias("ts_ms"),
+                                 F.lit(0).alias("ts_type"), F.lit(None).cast("binary").alias("key"), F.lit(b"v").alias("value"),
+                                 F.array().cast("array<struct<key:string,value:binary>>").alias("headers"))
+    segments = spark.range(4).select(F.lit("b").alias("backup_id"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.concat(F.lit("b/"), "id").alias("object_key"),
+                                     (F.col("id") * 10).alias("start_offset"), (F.col("id") * 10 + 9).alias("end_offset"))
+    manifest = OB.store_segments(spark, log, segments, str(tmp_path / "archive"))
+    windows = spark.createDataFrame([(f"q{i}", "b", "t", f"new{i}", 50 * i, 250) for i in range(3)],
+                                    "request_id string, backup_id string, source_topic string, target_topic string, window_start long, window_end long")
+    rows = OB.numbered_objects(OB.needed_objects(manifest, windows)).orderBy("object_key", "request_id").toArrow()
+    opened, found = [], OB.located
+    monkeypatch.setattr(OB, "located", lambda path: opened.append(path) or found(path))
+    if large:
+        monkeypatch.setattr(OB, "BATCH_BYTES", 0)
+    got = pa.Table.from_batches(OB._restored(iter(rows.combine_chunks().to_batches()))).to_pylist()
+    assert len(opened) == (8 if large else 3) and len(set(opened)) == 3
+    for i in range(3):
+        assert [(r["offset"], r["source_offset"]) for r in got if r["topic"] == f"new{i}"] == list(enumerate(range(5 * i, 26)))
