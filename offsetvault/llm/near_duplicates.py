@@ -184,6 +184,12 @@ def components(edges: DataFrame) -> DataFrame:
         discard(old)
 
 
+def shared_nodes(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(node, row, count) for the rows of ``nodes`` whose node is in ``sizes`` (node, count). Most nodes hold a single row:
+    these are told by a table of bits and stay where they are, and only the others are joined."""
+    return nodes.where(suspected(F.col("node"), sizes.select("node"))).join(sizes, "node").select("node", "row", "count")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", limit: float = 0.8, recall: float = 0.999, gram: int = 5, bucket: int = 256) -> DataFrame:
     """For each row of ``docs``: id, set_id, class_id and n_links (long).
 
@@ -210,11 +216,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     for depth in range(1, DEPTH + 1):  # a set is in a node once, so rows are sets
         nodes = stored(nodes, "near-nodes")
         sizes = stored(nodes.groupBy("node").count().where("count > 1"), "near-node-sizes")
-        used += [nodes, sizes]
+        shared = stored(shared_nodes(nodes, sizes), "near-shared-nodes")
+        discard(nodes, sizes)
+        used.append(shared)
         small = F.lit(True) if depth == DEPTH else F.col("count") <= bucket
-        buckets.append(nodes.join(sizes.where(small).select("node"), "node").select(F.col("node").alias("group"), "row"))
+        buckets.append(shared.where(small).select(F.col("node").alias("group"), "row"))
         if depth < DEPTH:
-            large = nodes.join(sizes.where(~small).select("node"), "node")
+            large = shared.where(~small)
             members = stored(large.select("row").distinct(), "near-large-members")
             used.append(members)
             sketches = sets.select("row", "sketch").where(suspected(F.col("row"), members))

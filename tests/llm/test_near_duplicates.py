@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from offsetvault.llm.near_duplicates import components, keep_one_of_each, near_duplicates
+from offsetvault.llm.near_duplicates import components, keep_one_of_each, near_duplicates, shared_nodes
 from tests.conftest import data_root
 
 
@@ -82,6 +82,14 @@ def test_pairs_in_large_buckets_are_found(spark):
     assert got >= 0.998 * 3000
 
 
+def test_rows_alone_in_their_node_are_not_joined(spark):
+    nodes = spark.range(20_000).selectExpr("id AS row", "IF(id < 30, id % 10, id) AS node").localCheckpoint()
+    shared = shared_nodes(nodes, nodes.groupBy("node").count().where("count > 1").localCheckpoint())
+    assert {tuple(r) for r in shared.collect()} == {(i % 10, i, 3) for i in range(30)}
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("ArrowEvalPython")  # rows are dropped before the join
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (300, 300)], "row long, to long")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(1, 101)} | {(201, 200)}
