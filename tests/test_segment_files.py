@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from offsetvault.operators import segment_files as S
@@ -32,6 +33,21 @@ def test_objects_and_their_facts(spark, tmp_path):
         assert sorted(back.select("topic", F.col("segment").cast("long"), "offset", "value").collect()) == want
 
 
+def test_small_objects_are_not_read_back(tmp_path, monkeypatch):
+    """Made-up records of four segments: only the last one may go on in a further batch, so it alone is hashed from its file."""
+    read, own = [], S.stored_hash
+    monkeypatch.setattr(S, "stored_hash", lambda system, name: read.append(name) or own(system, name))
+    numbers = pa.array(range(40), pa.int64())
+    batch = pa.RecordBatch.from_pydict({"segment": pa.array([i // 10 for i in range(40)], pa.int64()), **{c: numbers for c in S.STORED_COLUMNS}})
+    facts = ["segment", *(f.split()[0] for f in S.FACTS.split(", "))]
+    kinds = [pa.int64(), *(pa.string() if f.endswith("string") else pa.int64() for f in S.FACTS.split(", "))]
+    rows = pa.Table.from_batches(S._writer(str(tmp_path), ["segment"], pa.schema(list(zip(facts, kinds))))(iter([batch]))).to_pylist()
+    assert len(read) == 1 and [r["start_offset"] for r in rows] == [0, 10, 20, 30]
+    for r in rows:
+        stored = (tmp_path / r["name"]).read_bytes()
+        assert (len(stored), hashlib.sha256(stored).hexdigest()) == (r["size_bytes"], r["sha256"])
+
+
 def test_damaged_objects(spark, tmp_path):
     S.write_objects(records(spark, 30, 10).coalesce(1), f"{tmp_path}/segments", S.SEGMENT).collect()
     (tmp_path / "segments/topic=a%25b c/partition=3/segment=1" / S.FILE).write_bytes(b"damage made up for the test")
