@@ -142,9 +142,10 @@ def _copier(source: str, replica: str):
     """Copies the objects named in a batch, byte by byte; a name appears only once its object is complete."""
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (here, old_root), (there, new_root) = located(source), located(replica)
         for batch in batches:
             for name, size in zip(batch.column("name").to_pylist(), batch.column("size_bytes").to_pylist()):
-                (here, old), (there, new) = located(f"{source}/{name}"), located(f"{replica}/{name}")
+                old, new = f"{old_root}/{name}", f"{new_root}/{name}"
                 if there.get_file_info(new).size == size:  # an earlier attempt of this task got so far
                     continue
                 folder, _, file = new.rpartition("/")
