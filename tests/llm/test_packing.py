@@ -2,6 +2,8 @@
 
 import collections
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -73,3 +75,20 @@ def test_cuts_are_best():
         steps = np.diff(np.append(0, cuts))
         assert steps.max() <= 10 and cuts[-1] == at[-1]
         assert (10 - steps).sum() + sum(penalty[at.tolist().index(c)] for c in cuts) == cost[int(at[-1])]
+
+
+def test_workers_give_memory_back():
+    """Small objects among large made-up batches, as in a Python worker that goes on to other tasks, don't keep freed memory."""
+    code = """
+import os, pyarrow as pa
+from offsetvault.llm.text import blocks
+held = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+texts, before = pa.array([b"x" * 1000] * 2000, pa.binary()), held()
+parts = [bytes(50_000) for _ in range(4000)]
+last = parts.pop()
+del parts
+for _ in blocks(texts):
+    pass
+print(held() - before)
+"""
+    assert int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout) < 50
